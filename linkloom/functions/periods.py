@@ -32,5 +32,9 @@ def week_start(instant: Column) -> Column:
     return F.date_from_unix_date(day - F.pmod(day + _EPOCH_WEEKDAY, F.lit(7)))
 
 
+def shifted(instant: Column, span: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def lags_by_more_than(later: Column, earlier: Column, span: timedelta) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier) > micros(span)
+    return later > shifted(earlier, span)

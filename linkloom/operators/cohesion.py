@@ -1,0 +1,95 @@
+"""How tightly pages are knit together, with links taken in either direction."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.network import EdgeLayout, Network, at_both_ends, degrees, with_loops
+
+
+def count_triangles(pairs: DataFrame) -> DataFrame:
+    """Each node's ``neighbours``, ``triangles`` and local ``clustering`` coefficient."""
+    with Network.from_pairs(pairs) as network:
+        return network.scratch.keep(network_clustering(network, network.neighbours()).drop("id"))
+
+
+def network_clustering(network: Network, neighbours: DataFrame) -> DataFrame:
+    """Find each triangle once, from its corner with the fewest neighbours.
+
+    A node lists only the neighbours that outdo it in degree. No list is then longer than the
+    square root of twice the edges, and those of the hubs are the shortest.
+    """
+    scratch = network.scratch
+    sizes = scratch.save(degrees(neighbours))
+    couples = at_both_ends(neighbours.where("src < dst"), sizes)
+    upward = scratch.save(
+        couples.selectExpr(
+            "if(src_degree <= dst_degree, src, dst) AS src",
+            "if(src_degree <= dst_degree, dst, src) AS dst",
+        )
+    )
+    lists = upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
+    triangles = at_both_ends(upward, scratch.save(lists)).select(
+        "src", "dst", F.explode(F.array_intersect("src_above", "dst_above")).alias("apex")
+    )
+    counts = triangles.select(F.explode(F.array("src", "dst", "apex")).alias("id")).groupBy("id").count()
+    nodes = (
+        network.titled(sizes.join(counts, "id", "left"), "left")
+        .selectExpr("id", "title", "degree AS neighbours", "count AS triangles")
+        .fillna(0, ["neighbours", "triangles"])
+    )
+    clustering = "coalesce(try_divide(2d * triangles, neighbours * (neighbours - 1d)), 0d)"
+    return nodes.withColumn("clustering", F.expr(clustering))
+
+
+def find_core_numbers(pairs: DataFrame) -> DataFrame:
+    """Each node's ``core_number``: the largest k for which it lies in the k-core.
+
+    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
+    moves (Montresor, De Pellegrini and Miorandi, 2013). A node keeps a tally of its neighbours per
+    estimate, so only changes are sent, and a hub's tally stays as short as its core number.
+    """
+    with Network.from_pairs(pairs) as network:
+        scratch, neighbours = network.scratch, network.neighbours()
+        sizes = scratch.save(degrees(neighbours))
+        layout = network.layout(with_loops(neighbours, sizes))
+        start = sizes.selectExpr(
+            "id",
+            "degree AS core",
+            "0L AS announced",
+            "array(named_struct('level', 0L, 'nodes', degree)) AS tally",
+        )
+        cores = scratch.settle(
+            start, lambda state: _lower_estimates(layout, state), F.expr("core <> announced")
+        )
+        core_number = F.coalesce("core", F.lit(0)).cast("int").alias("core_number")
+        return scratch.keep(network.titled(cores, "left").select("title", core_number))
+
+
+def _lower_estimates(layout: EdgeLayout, state: DataFrame) -> DataFrame:
+    """Move each changed node from its announced level to its new one in its neighbours' tallies."""
+    move = "array(named_struct('level', core, 'nodes', 1L), named_struct('level', announced, 'nodes', -1L))"
+    entries = (
+        layout.send(state)
+        .where("src = id OR core <> announced")
+        .selectExpr("id", "if(src = id, core, NULL) AS own", f"inline(if(src = id, tally, {move}))")
+    )
+    levels = entries.groupBy("id", F.least("level", "own").alias("level")).agg(
+        F.sum("nodes").alias("nodes"), F.max("own").alias("own")
+    )
+    occupied = F.when(F.col("nodes") != 0, F.struct("level", "nodes"))
+    tallies = levels.groupBy("id").agg(
+        F.max("own").alias("announced"),
+        F.sort_array(F.collect_list(occupied), asc=False).alias("tally"),
+    )
+    return tallies.withColumn("core", F.least("announced", _h_index("tally")))
+
+
+def _h_index(tally: str) -> Column:
+    """The largest h with at least h nodes at level h or above, from a tally in falling order."""
+    return F.expr(
+        f"""aggregate({tally}, named_struct('seen', 0L, 'h', 0L), (so_far, entry) -> named_struct(
+              'seen', so_far.seen + entry.nodes,
+              'h', greatest(so_far.h, least(entry.level, so_far.seen + entry.nodes)))).h"""
+    )

@@ -127,6 +127,10 @@ class Network:
     def layout(self, edges: DataFrame) -> EdgeLayout:
         return EdgeLayout(edges, self.scratch)
 
+    def constant(self, *columns: str, value: float = 1.0) -> DataFrame:
+        """Every node's ``id`` with the same value in each of the columns."""
+        return self.nodes.select("id", *(F.lit(value).alias(column) for column in columns))
+
     def links_between_pages(self) -> DataFrame:
         """The edges without self-links."""
         return self.edges.select("src", "dst").where("src <> dst")
@@ -139,6 +143,10 @@ class Network:
         """Replace ``title`` by ``id``, dropping the titles that are no node."""
         return titled.join(self.nodes.select("title", "id"), "title").drop("title")
 
+    def entry_pages(self, topic_pages: DataFrame) -> DataFrame:
+        """The distinct ``topic, id`` of the listed pages that are nodes."""
+        return self.identify(topic_pages.select("topic", "title").dropna().distinct())
+
     def titled(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``title`` to rows with an ``id``; a left join also lists the nodes without one."""
         return self.nodes.select("id", "title").join(values, "id", how)
@@ -148,12 +156,16 @@ class Network:
         names = self.nodes.select(F.col("id").alias(id_column), F.col("title").alias(title_column))
         return salted_join(rows, names, id_column)
 
-    def name_groups(self, members: DataFrame, name: str) -> DataFrame:
-        """Call each ``label`` group of nodes by its first title, and add its size."""
+    def name_groups(
+        self, members: DataFrame, name: str, facts: DataFrame | None = None
+    ) -> DataFrame:
+        """Call each ``label`` group of nodes by its first title; add its size and any ``facts``."""
         members = self.scratch.save(self.titled(members))
         groups = members.groupBy("label").agg(
             F.min("title").alias(name), F.count("*").alias(f"{name}_size")
         )
+        if facts is not None:
+            groups = groups.join(facts, "label", "left")
         return salted_join(members, groups, "label")
 
 
@@ -174,6 +186,15 @@ def both_ways(edges: DataFrame, direction: str | None = None) -> DataFrame:
     )
 
 
+def with_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add an edge from each ``id`` to itself, with nulls in the edges' other columns.
+
+    A node then receives its own state along with its messages, so a step reads the state only
+    once and several steps can share one plan.
+    """
+    return edges.unionByName(nodes.selectExpr("id AS src", "id AS dst"), allowMissingColumns=True)
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """The ``degree`` of each ``id`` that edges start from."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))

@@ -50,11 +50,13 @@ def sum_inbound(contributions: DataFrame) -> DataFrame:
 
 def merge_inbound(graph: DataFrame, inbound: DataFrame) -> DataFrame:
     """Add ``inbound`` to the graph. Unlinked pages stay, and targets without a page get a row."""
-    return graph.join(inbound, "title", "full").select(
-        "title",
-        F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
-        F.coalesce("links", no_links()).alias("links"),
-        F.coalesce("inbound", F.lit(0.0)).alias("inbound"),
+    return _with_links(inbound, graph).withColumn("inbound", F.coalesce("inbound", F.lit(0.0)))
+
+
+def _with_links(values: DataFrame, graph: DataFrame) -> DataFrame:
+    merged = graph.select("title", "out_degree", "links").join(values, "title", "full")
+    return merged.withColumns(
+        {"out_degree": F.coalesce("out_degree", F.lit(0)), "links": F.coalesce("links", no_links())}
     )
 
 
@@ -101,8 +103,7 @@ class Surfer:
     @classmethod
     def uniform(cls, network: Network, shares: DataFrame, damping: float) -> Surfer:
         """The surfer of plain PageRank, who restarts at every node alike."""
-        base = network.nodes.select("id", F.lit(1.0).alias("rank"))
-        return cls(network.layout(shares), base, {"rank": damping})
+        return cls(network.layout(shares), network.constant("rank"), {"rank": damping})
 
     def update(self, ranks: DataFrame) -> DataFrame:
         followed = self._moves.send(ranks).select(*self._key, *self._followed)
@@ -133,6 +134,13 @@ def rank_network(network: Network, iterations: int, damping: float = DAMPING) ->
     return network.nodes.drop("rank", "inbound").join(ranks, "id")
 
 
+def advance_graph(graph: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
+    """``pagerank`` with the links put back, so that the result is a graph again."""
+    if iterations == 1:
+        return pagerank_step(graph, damping)
+    return _with_links(pagerank(graph, iterations, damping), graph).select(*GRAPH_COLUMNS)
+
+
 def rank_pages(lines: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """From a dump to its ordered ranking."""
     return sort_ranking(quantize_ranks(pagerank(build_link_graph(lines), iterations, damping)))

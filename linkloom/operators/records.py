@@ -12,6 +12,11 @@ from linkloom.runtime.scratch import materialize
 from linkloom.runtime.skew import salted_join
 
 
+def links_as_text(rows: DataFrame, column: str = "links") -> DataFrame:
+    """Join a list of titles with the record separator, for readers that have no list type."""
+    return rows.withColumn(column, records.joined_links(column))
+
+
 def unpack_values(keyed: DataFrame) -> DataFrame:
     """Add the ``rank``, ``out_degree`` and ``links`` packed in ``value``, or else a ``problem``.
 

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.runtime import files
 
@@ -120,3 +120,13 @@ class Scratch:
                 state = saved = self.save(state, replacing=saved)
             state = step(state)
         return state
+
+    def settle(
+        self, state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Column
+    ) -> DataFrame:
+        """Apply ``step`` until no row is ``moving``; further steps must then change nothing."""
+        saved = None
+        while True:
+            state = saved = self.save(self.iterate(state, step, STEPS_PER_SAVE), replacing=saved)
+            if state.where(moving).isEmpty():
+                return state

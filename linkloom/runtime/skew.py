@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # One task handles this many rows of a key faster than the key could be split.
 MIN_HOT_ROWS = 50_000
+# The same for a join that pairs a key's rows with each other, where work grows with the square.
+MIN_HOT_PAIRED_ROWS = 1_000
 
 SALT = "_salt"
 
@@ -32,18 +34,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the keys that hold over half of an even partition's rows.
-
-        There can be at most two per partition, which bounds what is collected.
-        """
-        most = 2 * shuffle_partitions(rows)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-        large = sizes.where(F.col("size") > MIN_HOT_ROWS).orderBy(F.desc("size")).take(most)
-        if not large:
+        """Find the keys that hold over half of an even partition's rows."""
+        sizes = _largest_keys(rows, keys, MIN_HOT_ROWS)
+        if not sizes:
             return cls()
-        fair_size = max(MIN_HOT_ROWS, rows.count() / most)
-        hashes = tuple(key.hash for key in large if key.size > fair_size)
-        return cls(hashes, math.ceil(large[0].size / fair_size))
+        fair_size = max(MIN_HOT_ROWS, rows.count() / (2 * shuffle_partitions(rows)))
+        hashes = tuple(key for key, size in sizes.items() if size > fair_size)
+        return cls(hashes, math.ceil(max(sizes.values()) / fair_size))
+
+    @classmethod
+    def find_paired(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find the keys to spread over all partitions when their rows meet as many others."""
+        return cls(tuple(_largest_keys(rows, keys, MIN_HOT_PAIRED_ROWS)), shuffle_partitions(rows))
 
     def join_columns(self, keys: Sequence[str]) -> list[str]:
         return [*keys, SALT] if self.hashes else list(keys)
@@ -64,6 +66,12 @@ class HotKeys:
         return F.when(F.xxhash64(*keys).isin(*self.hashes), self.pieces).otherwise(1)
 
 
+def _largest_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
+    """Row counts by key hash, for two keys per partition at most; no more than that can be hot."""
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > above)
+    return dict(sizes.orderBy(F.desc("count")).take(2 * shuffle_partitions(rows)))
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,

@@ -22,7 +22,7 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 def read_dumps(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read one dump per corpus as ``corpus, line``."""
     if not paths:
-        raise ValueError("at least one corpus is required")
+        return spark.createDataFrame([], "corpus STRING, line STRING")
     dumps = [
         read_dump(spark, path).select(F.lit(corpus).alias("corpus"), "line")
         for corpus, path in paths.items()

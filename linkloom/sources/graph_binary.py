@@ -41,6 +41,12 @@ def read_graph_binary(spark: SparkSession, path: str, file_format: str = "parque
     return strict_graph(unpack_values(keyed), F.concat_ws(" -> ", "title", "value"))
 
 
+def save_graph(graph: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a snapshot and return the graph as it loads from there."""
+    folder = write_graph_binary(graph, path, file_format)
+    return read_graph_binary(graph.sparkSession, folder, file_format)
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")

@@ -40,3 +40,9 @@ def stream_files(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream. The path is a pattern, since only that may match a single file."""
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
