@@ -14,6 +14,9 @@ from linkloom.sources.versions import Versions
 
 FORMATS = ("parquet", "sequencefile")
 
+_SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+_TEXT = "org.apache.hadoop.io.Text"
+
 
 def write_graph_binary(graph: DataFrame, path: str, file_format: str = "parquet") -> str:
     """Save the graph as the current snapshot at ``path``; return the folder with its part files.
@@ -58,4 +61,5 @@ def _sequence_file_writer(graph: DataFrame) -> Callable[[str], None]:
     packed = records.packed_value(F.col("rank"), F.col("out_degree"), links)
     failure = F.raise_error(F.format_string("the links of %s can't be packed as text", "title"))
     value = F.when(records.links_survive_packing(links), packed).otherwise(failure)
-    return graph.select("title", value).rdd.map(tuple).saveAsSequenceFile
+    keyed = graph.select("title", value).rdd.map(tuple)
+    return lambda folder: keyed.saveAsHadoopFile(folder, _SEQUENCE_FILE_FORMAT, _TEXT, _TEXT)

@@ -21,6 +21,8 @@ _PAGE_SCHEMA = (
 class DumpGraphStream(UpsertJob):
     """Each corpus's link graph, from dump lines that arrive in any order."""
 
+    input_table = "dump_lines"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._graph = self.table(

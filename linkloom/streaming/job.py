@@ -18,6 +18,8 @@ class StreamJob(ABC):
     Started again on that folder, it goes on where it stopped without losing or doubling input.
     """
 
+    input_table = "page_edits"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
