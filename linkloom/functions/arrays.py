@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, but later filters read it instead of being pushed below and repeating it."""
+    return F.explode(F.array(value))
+
+
 def pair_up(rows: DataFrame, items: str) -> DataFrame:
     """Replace an array column by each of its elements ``a`` with each later element ``b``.
 

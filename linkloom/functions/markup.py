@@ -24,7 +24,8 @@ HEADING_PATTERN = r"==([^=|:]+)(?===)"
 
 # What trimming removes: the space and every character below it.
 BLANKS = "".join(map(chr, range(ord(" ") + 1)))
-LAST_CAPITALIZED_CODE_POINT = 0xFFFF
+# Only first characters in this range are upper-cased; those below it are capitals already.
+CAPITALIZED_FROM, CAPITALIZED_BELOW = "a", "\U00010000"
 
 
 def page_title(line: Column) -> Column:
@@ -41,8 +42,13 @@ def title_status(title: Column) -> Column:
 
 
 def raw_links(text: Column) -> Column:
-    """The text of every link, in page order."""
-    return F.regexp_extract_all(text, F.lit(LINK_PATTERN), 1)
+    """The text of every link, in page order.
+
+    Where a link never closes, no later one does. Matching that rest as a whole keeps a page full of
+    opening brackets from taking quadratic time.
+    """
+    link_or_rest = F.lit(rf"{LINK_PATTERN}|\[\[.*")
+    return F.array_remove(F.regexp_extract_all(text, link_or_rest, 1), "")
 
 
 def has_namespace(text: Column) -> Column:
@@ -63,9 +69,8 @@ def without_label(link: Column) -> Column:
 
 def capitalized(text: Column) -> Column:
     """Upper-case the first character only, unless it lies above U+FFFF."""
-    first = F.substring(text, 1, 1)
-    raised = F.concat(F.upper(first), F.substr(text, F.lit(2)))
-    return F.when(F.ascii(first) > LAST_CAPITALIZED_CODE_POINT, text).otherwise(raised)
+    raised = F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))
+    return F.when((text >= CAPITALIZED_FROM) & (text < CAPITALIZED_BELOW), raised).otherwise(text)
 
 
 def trimmed(text: Column) -> Column:

@@ -52,4 +52,6 @@ def field_links(fields: Column) -> Column:
 
 def links_survive_packing(links: Column) -> Column:
     """False if a link is empty or would be mistaken for a separator."""
-    return F.array_remove(value_fields(joined_links(links)), "") == links
+    has_pipe = F.array_join(links, "").contains(FIELD_SEPARATOR[0])
+    splits_alike = F.when(has_pipe, value_fields(joined_links(links)) == links).otherwise(True)
+    return splits_alike & ~F.array_contains(links, "")

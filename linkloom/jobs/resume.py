@@ -46,7 +46,7 @@ def resumable_ranks(
     resumed_from = found.number if found else 0
 
     with Network.from_graph(graph) as network:
-        surfer = Surfer.uniform(network, network.edges, damping)
+        surfer = Surfer.uniform(network, damping)
         start = network.nodes.select("id", "rank")
         load = spark.read.schema(start.schema).parquet
         ranks = load(found.path) if found else start

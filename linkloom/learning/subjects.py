@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING
-from linkloom.operators.network import Network, with_shares
+from linkloom.operators.network import Network
 from linkloom.operators.ranking import Surfer, check_settings
 
 
@@ -24,7 +24,7 @@ def spread_subjects(
         scratch = network.scratch
         known = verdicts.where("NOT held_out AND subject IS NOT NULL").select("title", "subject")
         base = scratch.save(network.identify(known).withColumn("visits", F.lit(1.0)))
-        moves = network.layout(with_shares(network.neighbours()))
+        moves = network.moves(network.neighbours())
         surfer = Surfer(moves, base, {"visits": damping}, by=["subject"])
         # Comparing at single precision keeps ties from depending on the order of summing.
         most_first = F.struct(-F.col("visits").cast("float"), "subject")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.chance import uniform
-from linkloom.operators.network import Network, with_loops, with_shares
+from linkloom.operators.network import Network, with_loops
 from linkloom.operators.ranking import check_settings
 
 
@@ -23,7 +23,7 @@ def page_vectors(
         raise ValueError(f"dimensions must be at least 1, got {dimensions}")
     axes = [f"x{axis}" for axis in range(dimensions)]
     with Network.from_pairs(pairs) as network:
-        layout = network.layout(with_shares(with_loops(network.neighbours(), network.nodes)))
+        layout = network.moves(with_loops(network.neighbours(), network.nodes))
         sums = [F.expr(f"sum(sqrt(share) * {axis}) AS {axis}") for axis in axes]
 
         def smooth(vectors: DataFrame) -> DataFrame:

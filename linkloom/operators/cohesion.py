@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.network import EdgeLayout, Network, at_both_ends, degrees, with_loops
+from linkloom.runtime.scratch import Scratch
+
+RECOUNTS_PER_PHASE = 3
+WATCHED_LEVELS = 6
 
 
 def count_triangles(pairs: DataFrame) -> DataFrame:
@@ -46,50 +52,60 @@ def network_clustering(network: Network, neighbours: DataFrame) -> DataFrame:
 def find_core_numbers(pairs: DataFrame) -> DataFrame:
     """Each node's ``core_number``: the largest k for which it lies in the k-core.
 
-    Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
-    moves (Montresor, De Pellegrini and Miorandi, 2013). A node keeps a tally of its neighbours per
-    estimate, so only changes are sent, and a hub's tally stays as short as its core number.
+    Estimates start at the degree, and fall while a node has fewer neighbours at its level than that
+    level asks for (Montresor, De Pellegrini and Miorandi, 2013). A few full recounts make the large
+    falls. The many small ones that follow are tracked with counters, so only changes are sent.
     """
     with Network.from_pairs(pairs) as network:
         scratch, neighbours = network.scratch, network.neighbours()
-        sizes = scratch.save(degrees(neighbours))
-        layout = network.layout(with_loops(neighbours, sizes))
-        start = sizes.selectExpr(
-            "id",
-            "degree AS core",
-            "0L AS announced",
-            "array(named_struct('level', 0L, 'nodes', degree)) AS tally",
-        )
-        cores = scratch.settle(
-            start, lambda state: _lower_estimates(layout, state), F.expr("core <> announced")
-        )
+        recount = partial(_recount, network.layout(neighbours))
+        cores = degrees(neighbours).toDF("id", "core")
+        while True:
+            ceilings = scratch.iterate(cores.select("id", "core"), recount, RECOUNTS_PER_PHASE)
+            cores = _follow_small_falls(neighbours, scratch.save(ceilings))
+            if cores.where(F.col("core") <= F.col("ceiling") - WATCHED_LEVELS).isEmpty():
+                break
         core_number = F.coalesce("core", F.lit(0)).cast("int").alias("core_number")
         return scratch.keep(network.titled(cores, "left").select("title", core_number))
 
 
-def _lower_estimates(layout: EdgeLayout, state: DataFrame) -> DataFrame:
-    """Move each changed node from its announced level to its new one in its neighbours' tallies."""
-    move = "array(named_struct('level', core, 'nodes', 1L), named_struct('level', announced, 'nodes', -1L))"
-    entries = (
-        layout.send(state)
-        .where("src = id OR core <> announced")
-        .selectExpr("id", "if(src = id, core, NULL) AS own", f"inline(if(src = id, tally, {move}))")
-    )
-    levels = entries.groupBy("id", F.least("level", "own").alias("level")).agg(
-        F.sum("nodes").alias("nodes"), F.max("own").alias("own")
-    )
-    occupied = F.when(F.col("nodes") != 0, F.struct("level", "nodes"))
-    tallies = levels.groupBy("id").agg(
-        F.max("own").alias("announced"),
-        F.sort_array(F.collect_list(occupied), asc=False).alias("tally"),
-    )
-    return tallies.withColumn("core", F.least("announced", _h_index("tally")))
+def _recount(layout: EdgeLayout, cores: DataFrame) -> DataFrame:
+    """The h-index of each node's neighbours. Its window has a row per level, not per neighbour."""
+    levels = layout.send(cores).groupBy("id", "core").count()
+    at_or_above = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
+    supported = levels.select("id", F.least("core", at_or_above).alias("core"))
+    return supported.groupBy("id").agg(F.max("core").alias("core"))
 
 
-def _h_index(tally: str) -> Column:
-    """The largest h with at least h nodes at level h or above, from a tally in falling order."""
-    return F.expr(
-        f"""aggregate({tally}, named_struct('seen', 0L, 'h', 0L), (so_far, entry) -> named_struct(
-              'seen', so_far.seen + entry.nodes,
-              'h', greatest(so_far.h, least(entry.level, so_far.seen + entry.nodes)))).h"""
-    )
+def _follow_small_falls(neighbours: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Lower estimates until none moves, but by no more than ``WATCHED_LEVELS`` below ``ceiling``.
+
+    A node counts its neighbours at or above each watched level. A neighbour that falls reports its
+    old and new estimate, and is taken out of the counts in between.
+    """
+    counters = {f"support_{fall}": fall for fall in range(WATCHED_LEVELS)}
+    own = ["max(if(src = id, ceiling, 0)) AS ceiling", "max(if(src = id, core, 0)) AS reported"]
+    counts = [
+        f"sum(if(src = id, {counter}, int(core >= dst_core - {fall})"
+        f" - int(reported >= dst_core - {fall}))) AS {counter}"
+        for counter, fall in counters.items()
+    ]
+    holds = " ".join(f"WHEN {name} >= ceiling - {fall} THEN {fall}" for name, fall in counters.items())
+    core = F.expr(f"ceiling - CASE {holds} ELSE {WATCHED_LEVELS} END")
+    moved = F.col("core") != F.col("reported")
+    with Scratch(neighbours.sparkSession) as scratch:
+        watched = at_both_ends(neighbours, ceilings).where(f"src_core > dst_core - {WATCHED_LEVELS}")
+        layout = EdgeLayout(scratch.save(with_loops(watched.drop("src_core"), ceilings)), scratch)
+
+        def report(state: DataFrame) -> DataFrame:
+            heard = layout.send(state).where(moved | F.expr("src = id"))
+            return heard.groupBy("id").agg(*map(F.expr, own + counts)).withColumn("core", core)
+
+        start = ceilings.selectExpr(
+            "id",
+            "core",
+            "core AS ceiling",
+            f"-{WATCHED_LEVELS}L AS reported",
+            *(f"0L AS {counter}" for counter in counters),
+        )
+        return scratch.keep(scratch.settle(start, report, moved).select("id", "core", "ceiling"))

@@ -53,13 +53,14 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
             .limit(1)
         )
         searches = F.explode(F.lit(["in", "out", "attached"])).alias("search")
-        reached, _ = breadth_first(
+        levels = breadth_first(
             network.layout(both_ways(network.links_between_pages(), "forward")),
             labels.join(largest, "label", "semi").select(searches, "id"),
             "search",
             network.scratch,
             follow=F.expr("search = 'attached' OR forward = (search = 'out')"),
         )
+        reached = network.scratch.together(levels)
         zones = reached.groupBy("id").agg(
             F.when(F.min("depth") == 0, "core")
             .when(F.bool_or(F.col("search") == "in"), "in")

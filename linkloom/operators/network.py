@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import complete_pairs, graph_edges, graph_nodes
 from linkloom.runtime.scratch import Scratch
-from linkloom.runtime.skew import SALT, HotKeys, salted_join, shuffle_partitions
+from linkloom.runtime.skew import SALT, HotKeys, salted_join, spread_by
 
 # Among a hundred billion titles, about 540 are expected to share their 64-bit hash.
 MAX_CLASHING_TITLES = 10_000
@@ -66,13 +66,11 @@ class EdgeLayout:
     over several partitions, and only that source's values are copied to each.
     """
 
-    def __init__(self, edges: DataFrame, scratch: Scratch):
-        self._hot = HotKeys.find(edges, ["src"])
+    def __init__(self, edges: DataFrame, scratch: Scratch, hot: HotKeys | None = None):
+        self._hot = hot or HotKeys.find(edges, ["src"])
         self._on = self._hot.join_columns(["src"])
-        split = self._hot.split(edges, ["src"])
-        self._edges = scratch.cache(
-            split.repartition(shuffle_partitions(edges), *self._on).sortWithinPartitions(*self._on)
-        )
+        placed = spread_by(self._hot.split(edges, ["src"]), *self._on)
+        self._edges = scratch.cache(placed.sortWithinPartitions(*self._on))
 
     def send(self, values: DataFrame) -> DataFrame:
         """Copy each row of ``values`` along the edges that leave its ``id``.
@@ -127,6 +125,12 @@ class Network:
     def layout(self, edges: DataFrame) -> EdgeLayout:
         return EdgeLayout(edges, self.scratch)
 
+    def moves(self, edges: DataFrame | None = None, weight: Column | None = None) -> EdgeLayout:
+        """Lay out these edges, or the network's own, with the ``share`` that each carries."""
+        edges = self.edges if edges is None else edges
+        hot = HotKeys.find(edges, ["src"])
+        return EdgeLayout(with_shares(edges, weight, hot), self.scratch, hot)
+
     def constant(self, *columns: str, value: float = 1.0) -> DataFrame:
         """Every node's ``id`` with the same value in each of the columns."""
         return self.nodes.select("id", *(F.lit(value).alias(column) for column in columns))
@@ -209,8 +213,11 @@ def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     return edges
 
 
-def with_shares(edges: DataFrame, weight: Column | None = None) -> DataFrame:
+def with_shares(
+    edges: DataFrame, weight: Column | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Give each edge its ``share`` of its source's weight; by default all edges weigh the same."""
     weighted = edges.select("src", "dst", (F.lit(1) if weight is None else weight).alias("weight"))
     totals = weighted.groupBy("src").agg(F.sum("weight").alias("total"))
-    return salted_join(weighted, totals, "src").selectExpr("src", "dst", "weight / total AS share")
+    joined = salted_join(weighted, totals, "src", hot=hot)
+    return joined.selectExpr("src", "dst", "weight / total AS share")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
+from linkloom.functions.arrays import computed_once
 
 
 def extract_titles(lines: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def trim_links(links: DataFrame) -> DataFrame:
 
 
 def drop_empty_links(links: DataFrame) -> DataFrame:
-    return links.where(F.col("link") != "")
+    return _rewrite(links, computed_once).where(F.col("link") != "")
 
 
 def _rewrite(links: DataFrame, rule: Callable[[Column], Column]) -> DataFrame:

@@ -30,7 +30,7 @@ def trace_rank_mass(graph: DataFrame, iterations: int = 10, damping: float = DAM
     """For each update: all rank, the rank about to be lost, and how much the ranks moved."""
     check_settings(iterations, damping)
     with Network.from_graph(graph) as network:
-        surfer = Surfer.uniform(network, network.edges, damping)
+        surfer = Surfer.uniform(network, damping)
         state, states = network.nodes.selectExpr("id", "rank", "out_degree = 0 AS dangling"), []
         for iteration in range(1, iterations + 1):
             previous = state.selectExpr("id", "rank AS previous", "dangling")

@@ -101,9 +101,13 @@ class Surfer:
         self._sums = [F.sum(rank).alias(rank) for rank in damping]
 
     @classmethod
-    def uniform(cls, network: Network, shares: DataFrame, damping: float) -> Surfer:
-        """The surfer of plain PageRank, who restarts at every node alike."""
-        return cls(network.layout(shares), network.constant("rank"), {"rank": damping})
+    def uniform(cls, network: Network, damping: float, moves: EdgeLayout | None = None) -> Surfer:
+        """The surfer of plain PageRank, who restarts at every node alike.
+
+        Without ``moves``, the network's edges must already have their shares.
+        """
+        moves = moves or network.layout(network.edges)
+        return cls(moves, network.constant("rank"), {"rank": damping})
 
     def update(self, ranks: DataFrame) -> DataFrame:
         followed = self._moves.send(ranks).select(*self._key, *self._followed)
@@ -128,7 +132,7 @@ def pagerank(
 def rank_network(network: Network, iterations: int, damping: float = DAMPING) -> DataFrame:
     """The nodes of a network made from a graph, with their ``rank`` after the updates."""
     check_settings(iterations, damping)
-    surfer = Surfer.uniform(network, network.edges, damping)
+    surfer = Surfer.uniform(network, damping)
     first = apply_damping(network.nodes, damping).select("id", "rank")
     ranks = network.scratch.iterate(first, surfer.update, iterations - 1)
     return network.nodes.drop("rank", "inbound").join(ranks, "id")

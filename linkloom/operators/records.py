@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import records
+from linkloom.functions.arrays import computed_once
 from linkloom.functions.markup import after_first
 from linkloom.operators.graph import GRAPH_COLUMNS
 from linkloom.runtime.scratch import materialize
@@ -23,12 +24,15 @@ def unpack_values(keyed: DataFrame) -> DataFrame:
     The stored count is trusted even where it differs from the number of links.
     """
     fields = F.col("fields")
-    unpacked = keyed.withColumn("fields", records.value_fields(F.col("value"))).withColumns(
-        {
-            "rank": records.field_rank(fields),
-            "out_degree": records.field_count(fields),
-            "links": records.field_links(fields),
-        }
+    typed = F.struct(
+        records.field_rank(fields).alias("rank"),
+        records.field_count(fields).alias("out_degree"),
+        records.field_links(fields).alias("links"),
+    )
+    unpacked = (
+        keyed.withColumn("fields", records.value_fields(F.col("value")))
+        .withColumn("typed", computed_once(typed))
+        .select(*keyed.columns, "fields", "typed.*")
     )
     count = F.col("out_degree")
     problem = (

@@ -9,7 +9,7 @@ from linkloom.functions.arrays import pair_up
 from linkloom.operators.network import Network, at_both_ends, both_ways
 from linkloom.runtime.ordering import first_per_group, with_position
 from linkloom.runtime.scratch import Scratch
-from linkloom.runtime.skew import HotKeys, salted_join
+from linkloom.runtime.skew import HotKeys, salted_join, spread_by
 
 # A source with more targets than this is a list page, whose targets are never paired one by one.
 MAX_PAIRED_TARGETS = 200
@@ -36,7 +36,8 @@ def most_cocited(
         links = scratch.save(_with_count(scratch.save(cited.drop("count")), "src"))
         is_list = F.col("count") > max_paired_targets
         targets = F.sort_array(F.collect_list("dst")).alias("targets")
-        couples = pair_up(links.where(~is_list).groupBy("src").agg(targets), "targets")
+        ordinary = spread_by(links.where(~is_list), "src")
+        couples = pair_up(ordinary.groupBy("src").agg(targets), "targets")
         counts = couples.groupBy("a", "b").count().toDF("src", "dst", "shared")
         listings = links.where(is_list).selectExpr("dst AS id", "src AS item")
         if listings.isEmpty():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
+from linkloom.functions.arrays import computed_once
 from linkloom.operators.graph import article_links, build_link_graph, graph_edges, graph_nodes
 from linkloom.operators.pages import article_lines, extract_links
 from linkloom.runtime.ordering import first_per_group, with_position
@@ -119,11 +120,9 @@ def find_near_misses(graph: DataFrame) -> DataFrame:
 
 
 def _resolved_links(links: DataFrame) -> DataFrame:
-    """The raw links that give a ``target``.
-
-    Exploding drops the others; a filter would be pushed down and clean every link twice.
-    """
-    return links.withColumn("target", F.explode(markup.link_targets(F.array("link"))))
+    """The raw links that give a ``target``."""
+    target = computed_once(markup.link_target(F.col("link")))
+    return links.withColumn("target", target).where(F.col("target").isNotNull())
 
 
 def index_anchor_texts(lines: DataFrame, k: int = 5) -> DataFrame:

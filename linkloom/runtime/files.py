@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds ``path`` and the path as its object."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -25,6 +25,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The full, encoded addresses of the files and folders that a path or pattern names."""
+    system, located = locate(spark, pattern)
+    return [entry.getPath().toUri().toString() for entry in system.globStatus(located) or []]
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file; fails if it is already there."""
     system, located = locate(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +86,14 @@ class Scratch:
         self._saved.append((table, path))
         return table
 
+    def together(self, tables: Sequence[DataFrame]) -> DataFrame:
+        """The union of tables that ``save`` returned, as one scan however many there are."""
+        wanted = {id(table) for table in tables}
+        paths = [path for saved, path in self._saved if id(saved) in wanted]
+        if len(paths) != len(tables):
+            raise ValueError("only distinct tables that this job still holds can be read together")
+        return self.spark.read.schema(tables[0].schema).parquet(*paths)
+
     def free(self, table: DataFrame | None) -> None:
         """Remove the files of a table that ``save`` returned; any other table is left alone."""
         for index, (saved, path) in enumerate(self._saved):
@@ -104,6 +112,7 @@ class Scratch:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Hold ``rows`` on the executors until the block ends. Lost blocks are recomputed."""
         self._cached.append(rows.persist())
+        rows.write.format("noop").mode("append").save()
         return rows
 
     def keep(self, result: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition over all shuffle partitions, which adaptive execution then leaves as they are."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys that would overload a task, and the pieces to cut each one into."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +12,30 @@ from pyspark.sql import functions as F
 from linkloom.runtime import files
 
 _PARTITION_PREFIX = "corpus="
+# An address may start with file:/ or with file:///.
+_SCHEME_SLASHES = ":/+"
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, a folder or a pattern as one row per ``line``."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
 
 
 def read_dumps(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read one dump per corpus as ``corpus, line``."""
-    if not paths:
-        return spark.createDataFrame([], "corpus STRING, line STRING")
-    dumps = [
-        read_dump(spark, path).select(F.lit(corpus).alias("corpus"), "line")
+    """Read one dump per corpus as ``corpus, line``, in one scan however many corpora there are."""
+    roots = [
+        (corpus, re.sub(_SCHEME_SLASHES, ":", uri) + "/")
         for corpus, path in paths.items()
+        for uri in files.matching_uris(spark, path)
     ]
-    return reduce(DataFrame.union, dumps)
+    names, prefixes = (F.lit([root[at] for root in roots]).cast("array<string>") for at in (0, 1))
+    address = F.concat(F.regexp_replace("_metadata.file_path", _SCHEME_SLASHES, ":"), F.lit("/"))
+    owners = F.filter(names, lambda _, index: F.col("address").startswith(prefixes[index]))
+    return (
+        spark.read.text(sorted(set(paths.values())), recursiveFileLookup=True)
+        .select(address.alias("address"), F.col("value").alias("line"))
+        .select(F.explode(owners).alias("corpus"), "line")
+    )
 
 
 def corpus_folders(spark: SparkSession, root: str) -> dict[str, str]:

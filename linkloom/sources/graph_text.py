@@ -37,10 +37,10 @@ def write_graph_text(graph: DataFrame, path: str) -> DataFrame:
 
 
 def _writing_problem() -> Column:
-    links = F.col("links")
-    links_break = records.joined_links(links).rlike("[\r\n]") | ~records.links_survive_packing(links)
+    text = records.joined_links("links")
+    has_line_end = text.contains("\r") | text.contains("\n")
     return (
         F.when((F.col("title") == "") | F.col("title").rlike("[\t\r\n]"), "unwritable_title")
         .when(~records.is_finite(F.col("rank")), "unwritable_rank")
-        .when(links_break, "unwritable_link")
+        .when(has_line_end | ~records.links_survive_packing(F.col("links")), "unwritable_link")
     )

@@ -68,7 +68,7 @@ class UpsertTable:
 
     def _combine(self, live: Sequence[Version], changes: DataFrame | None = None) -> DataFrame:
         if not live:
-            return self._spark.createDataFrame([], self._schema)
+            return self._spark.read.schema(self._schema).parquet()
         *later, full = live
         table = self._spark.read.schema(self._schema).parquet(full.path)
         if later:

@@ -14,24 +14,23 @@ from linkloom.operators.edits import valid_edits
 from linkloom.runtime.scratch import materialize
 from linkloom.runtime.skew import salted_join
 from linkloom.sources.upserts import REMOVED
-from linkloom.streaming.job import UpsertJob
+from linkloom.streaming.edit_log import EditLog
+from linkloom.streaming.job import StreamJob
 
 MAX_DELAY = timedelta(hours=24)
 
 
-class NewLinkStream(UpsertJob):
-    """Logs the links that timely edits add, and sets edits received over a day late aside.
-
-    The log is partitioned by day and takes the place of streaming state: a batch recomputes only
-    the stretch of time that it touches. A repeated batch logs copies, which readers drop.
-    """
-
-    _LOG_SCHEMA = "edit_id BIGINT, edited_at TIMESTAMP, title STRING, target STRING, day INT"
+class NewLinkStream(StreamJob):
+    """Logs the links that timely edits add, and sets edits received over a day late aside."""
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         super().__init__(spark, folder)
         self._graph = graph
-        self._log = f"{folder}/new_links"
+        self._log = EditLog(
+            spark,
+            f"{folder}/new_links",
+            "edit_id BIGINT, edited_at TIMESTAMP, title STRING, target STRING",
+        )
         self._set_aside = self.table(
             "set_aside",
             "edit_id BIGINT, edited_at TIMESTAMP, received_at TIMESTAMP,"
@@ -51,22 +50,13 @@ class NewLinkStream(UpsertJob):
         edits = materialize(rows.distinct())
         self._set_aside.upsert(edits.where(too_late), batch)
         additions = materialize(campaigns.new_links(edits.where(~too_late), self._graph))
-        by_day = additions.withColumn("day", periods.epoch_day(F.col("edited_at")))
-        by_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._log)
+        self._log.append(additions)
         self.revise(additions, batch)
 
     def set_aside(self) -> DataFrame:
         """The edits that came too late to count, each once."""
         return self._set_aside.read()
 
-    def logged_during(self, spans: DataFrame) -> DataFrame:
-        """The logged additions of all days from the spans' first ``since`` to their last ``until``."""
-        first, last = spans.select(
-            periods.epoch_day(F.min("since")), periods.epoch_day(F.max("until"))
-        ).first()
-        log = self.spark.read.schema(self._LOG_SCHEMA).parquet(self._log)
-        return log.where(F.col("day").between(F.lit(first), F.lit(last))).drop("day")
-
 
 class TrendingTargetsStream(NewLinkStream):
     """The ten targets that most pages newly link to, per day-long window starting every six hours."""
@@ -84,7 +74,7 @@ class TrendingTargetsStream(NewLinkStream):
         start = F.col("window_start")
         end = periods.shifted(start, campaigns.TREND_WINDOW)
         spans = touched.select(start.alias("since"), end.alias("until"))
-        windowed = campaigns.in_trend_windows(self.logged_during(spans))
+        windowed = campaigns.in_trend_windows(self._log.during(spans))
         # There are four windows per day, whatever the size of the feed.
         affected = windowed.join(F.broadcast(touched), "window_start", "semi")
         self._trends.upsert(campaigns.trending_targets(affected), batch)
@@ -117,7 +107,7 @@ class LinkBurstStream(NewLinkStream):
             .select("target", "first_at", "last_at")
         )
         spans = materialize(_spans(arrived.union(old)))
-        logged = salted_join(self.logged_during(spans), spans, "target")
+        logged = salted_join(self._log.during(spans), spans, "target")
         within = logged.where("edited_at BETWEEN since AND until").select(*additions.columns)
         changes = campaigns.link_bursts(within.distinct()).join(
             old.drop("last_at"), ["target", "first_at"], "full"

@@ -11,14 +11,14 @@ from linkloom.operators.edits import last_edits, valid_edits
 from linkloom.operators.graph import article_links
 from linkloom.runtime.scratch import materialize
 from linkloom.sources.upserts import REMOVED
-from linkloom.streaming.job import UpsertJob
+from linkloom.streaming.job import StreamJob
 
 _PAGE_SCHEMA = (
     "title STRING, edit_id BIGINT, edited_at TIMESTAMP, is_deleted BOOLEAN, links ARRAY<STRING>"
 )
 
 
-class DumpGraphStream(UpsertJob):
+class DumpGraphStream(StreamJob):
     """Each corpus's link graph, from dump lines that arrive in any order."""
 
     input_table = "dump_lines"
@@ -46,7 +46,7 @@ class DumpGraphStream(UpsertJob):
         return self._graph.read()
 
 
-class LatestPagesStream(UpsertJob):
+class LatestPagesStream(StreamJob):
     """Each edited page's last edit. A deleted page keeps its row, so no late save revives it."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,7 +63,7 @@ class LatestPagesStream(UpsertJob):
         return self._pages.read().withColumn("out_degree", F.size("links"))
 
 
-class LiveRanksStream(UpsertJob):
+class LiveRanksStream(StreamJob):
     """Every node's in-degree and one-update rank, starting from a stored graph.
 
     A batch takes back what the old versions of its pages gave and adds what the new ones give, so

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.upserts import UpsertTable
@@ -25,43 +25,38 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's query and sink, still without a checkpoint or a trigger."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job, whose changed rows make up each batch."""
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Apply a batch, numbered from 1, to the tables. After a failure it comes again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's saved output as it stands."""
 
+    def table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval such as ``1 minute``, or else until the input runs out."""
+        """Run a batch ``every`` interval, such as ``1 minute``, or else until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        return (
+            self.transform(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._on_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-
-class UpsertJob(StreamJob):
-    """A job that applies each batch of its query's output to upsert tables."""
-
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch, numbered from 1. After a failure the same batch comes again."""
-
-    def table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Saving the batch runs the stateful part exactly once, however often ``apply`` reads it."""
+        """Saving the batch runs its stateful part once, however often ``apply`` reads it."""
         with Scratch(self.spark) as scratch:
             self.apply(scratch.save(rows), batch_id + 1)

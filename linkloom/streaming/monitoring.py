@@ -6,22 +6,29 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from linkloom.functions import periods
 from linkloom.operators.edits import valid_edits
-from linkloom.streaming.job import StreamJob, UpsertJob
+from linkloom.runtime.scratch import materialize
+from linkloom.runtime.skew import salted_join
+from linkloom.streaming.edit_log import EditLog
+from linkloom.streaming.job import StreamJob
 
 HOUR = timedelta(hours=1)
 
 
-class HourlyActivityStream(UpsertJob):
+class HourlyActivityStream(StreamJob):
     """Saves, deletes, pages, links and late arrivals per UTC hour of editing, however late."""
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = HOUR):
         super().__init__(spark, folder)
         self._late_after = late_after
+        self._log = EditLog(
+            spark,
+            f"{folder}/edits",
+            "edit_id BIGINT, edited_at TIMESTAMP, hour_start TIMESTAMP, title STRING,"
+            " is_deleted BOOLEAN, link_count INT, is_late BOOLEAN",
+        )
         self._hours = self.table(
             "hours",
             "hour_start TIMESTAMP, saves BIGINT, deletes BIGINT,"
@@ -30,65 +37,64 @@ class HourlyActivityStream(UpsertJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """A stream can't count distinct values, so an edit becomes two facts, each let through once.
-
-        One says that the edit was made, the other that its page was edited in that hour.
-        """
-        edited_at = F.col("edited_at")
-        facts = valid_edits(stream).select(
+        edited_at, received_at = F.col("edited_at"), F.col("received_at")
+        return valid_edits(stream).select(
+            "edit_id",
+            edited_at,
             periods.period_start(edited_at, HOUR).alias("hour_start"),
-            F.expr("stack(2, edit_id, string(NULL), bigint(NULL), title) AS (edit_id, title)"),
+            "title",
             "is_deleted",
             F.size("links").alias("link_count"),
-            periods.lags_by_more_than(F.col("received_at"), edited_at, self._late_after).alias("late"),
-        )
-        is_edit = F.col("edit_id").isNotNull()
-        return (
-            facts.dropDuplicates(["hour_start", "edit_id", "title"])
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(is_edit & ~F.col("is_deleted")).alias("saves"),
-                F.count_if(is_edit & F.col("is_deleted")).alias("deletes"),
-                F.count("title").alias("page_count"),
-                F.sum(F.when(is_edit, F.col("link_count"))).alias("link_count"),
-                F.count_if(is_edit & F.col("late")).alias("late_edits"),
-            )
+            periods.lags_by_more_than(received_at, edited_at, self._late_after).alias("is_late"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._hours.upsert(rows, batch)
+        """Distinct pages don't add up over batches, so the touched hours are counted anew."""
+        self._log.append(rows)
+        touched = materialize(rows.select("hour_start").distinct())
+        logged = self._log.during(touched.selectExpr("hour_start AS since", "hour_start AS until"))
+        # There are 24 hours per day, whatever the size of the feed.
+        edits = logged.join(F.broadcast(touched), "hour_start", "semi").distinct()
+        hours = edits.groupBy("hour_start").agg(
+            F.count_if(~F.col("is_deleted")).alias("saves"),
+            F.count_if("is_deleted").alias("deletes"),
+            F.count_distinct("title").alias("page_count"),
+            F.sum("link_count").alias("link_count"),
+            F.count_if("is_late").alias("late_edits"),
+        )
+        self._hours.upsert(hours, batch)
 
     def result(self) -> DataFrame:
         return self._hours.read()
 
 
 class PageAlertStream(StreamJob):
-    """One alert per edit that deletes a highly ranked page or strips over half of its stored links."""
-
-    _SCHEMA = (
-        "edit_id BIGINT, edited_at TIMESTAMP, title STRING, stored_rank DOUBLE,"
-        " alert STRING, stored_links INT, kept_links INT"
-    )
+    """An alert for each edit that deletes a highly ranked page or strips most of its links."""
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame, min_rank: float = 1.0):
         super().__init__(spark, folder)
-        self._alerts = f"{folder}/alerts"
         self._watched = graph.where(F.col("rank") >= min_rank).selectExpr(
             "title", "rank AS stored_rank", "out_degree AS stored_links", "links AS stored"
         )
+        self._alerts = self.table(
+            "alerts",
+            "edit_id BIGINT, edited_at TIMESTAMP, title STRING, stored_rank DOUBLE,"
+            " alert STRING, stored_links INT, kept_links INT",
+            ["edit_id"],
+        )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return valid_edits(stream)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Repeats are dropped last, so that the state holds the alerts and not all edits."""
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Only alerts that the table lacks are written, so an edit delivered again raises none."""
         alerts = (
-            valid_edits(stream)
-            .join(self._watched, "title")
+            salted_join(materialize(rows.distinct()), self._watched, "title")
             .withColumn("kept_links", F.size(F.array_intersect("links", "stored")))
             .where("is_deleted OR 2 * kept_links < stored_links")
             .withColumn("alert", F.when(F.col("is_deleted"), "deleted").otherwise("stripped"))
-            .select(*StructType.fromDDL(self._SCHEMA).names)
-            .dropDuplicates(["edit_id"])
         )
-        return alerts.writeStream.format("parquet").option("path", self._alerts)
+        self._alerts.upsert(alerts.join(self._alerts.read(), "edit_id", "anti"), batch)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self._alerts)
+        return self._alerts.read()

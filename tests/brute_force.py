@@ -14,9 +14,10 @@ def distances(starts: Iterable[str], step: Mapping[str, set[str]]) -> dict[str,
     found = dict.fromkeys(starts, 0)
     queue = list(found)
     for node in queue:
-        for other in step[node] - found.keys():
-            found[other] = found[node] + 1
-            queue.append(other)
+        for other in step[node]:
+            if other not in found:
+                found[other] = found[node] + 1
+                queue.append(other)
     return found
 
 
