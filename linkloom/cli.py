@@ -50,7 +50,9 @@ def _rank(spark: SparkSession, top: int, **settings) -> None:
         print(f"{count} titles don't fit a text record; see {UNWRITABLE_FOLDER} in the report")
 
 
-def _rank_corpora(spark: SparkSession, dumps: Sequence[tuple[str, str]], top: int, **settings) -> None:
+def _rank_corpora(
+    spark: SparkSession, dumps: Sequence[tuple[str, str]], top: int, **settings
+) -> None:
     """Rank several dumps independently, write their reports and show each one's highest pages."""
     if len(dict(dumps)) < len(dumps):
         raise ValueError("each corpus may be named only once")
@@ -70,10 +72,13 @@ def _ingest(spark: SparkSession, **paths: str) -> None:
 
 def _merge_edits(spark: SparkSession, graph_path: str, feed_path: str) -> None:
     """Apply a Parquet change feed to a saved graph."""
-    refresh.merge_edits(read_graph_binary(spark, graph_path), spark.read.parquet(feed_path), graph_path)
+    graph, feed = read_graph_binary(spark, graph_path), spark.read.parquet(feed_path)
+    refresh.merge_edits(graph, feed, graph_path)
 
 
-def _rerank(spark: SparkSession, graph_path: str, feed_path: str, output_path: str, **settings) -> None:
+def _rerank(
+    spark: SparkSession, graph_path: str, feed_path: str, output_path: str, **settings
+) -> None:
     """Apply a change feed to a saved graph, continue its ranks, and write how each page moved."""
     files.require_apart(spark, output_path, graph_path, feed_path)
     graph, feed = read_graph_binary(spark, graph_path), spark.read.parquet(feed_path)
@@ -93,7 +98,9 @@ def _score_spam(spark: SparkSession, pairs_path: str, trained_path: str, output_
     _replace(score_with_saved_model(spark.read.parquet(pairs_path), trained_path), output_path)
 
 
-def _learn_subjects(spark: SparkSession, pairs_path: str, verdicts_path: str, output_path: str) -> None:
+def _learn_subjects(
+    spark: SparkSession, pairs_path: str, verdicts_path: str, output_path: str
+) -> None:
     """Give every page of a link table a subject; write the subjects and their quality."""
     files.require_apart(spark, output_path, pairs_path, verdicts_path)
     subjects = learn_subjects(*map(spark.read.parquet, (pairs_path, verdicts_path)), output_path)
@@ -108,7 +115,12 @@ def _suggest_links(spark: SparkSession, graph_path: str, feed_path: str, output_
 
 
 def _stream(
-    spark: SparkSession, job: str, input_path: str, output_path: str, graph: str | None, every: str | None
+    spark: SparkSession,
+    job: str,
+    input_path: str,
+    output_path: str,
+    graph: str | None,
+    every: str | None,
 ) -> None:
     """Run a streaming job over a folder in which Parquet files arrive."""
     files.require_apart(spark, output_path, input_path)
@@ -161,7 +173,7 @@ ARGUMENTS = {
     "--iterations": {**_ITERATIONS, "default": argparse.SUPPRESS},
     "--damping": {"type": float, "default": DAMPING, "help": "chance of following a link"},
     "--text-mode": {"action": "store_true", "help": "pass every graph through text records"},
-    "--parts": {"action": "store_false", "dest": "single_file", "help": "write several ordered files"},
+    "--parts": {"action": "store_false", "dest": "single_file", "help": "write ordered parts"},
     "--top": {"type": int, "default": 10, "help": "number of pages to show"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--from-format": {"choices": FORMATS, "default": "parquet"},
@@ -211,11 +223,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     settings = vars(parser.parse_args(argv))
+    run, partitions = settings.pop("run"), settings.pop("partitions")
     try:
         check_settings(settings.get("iterations", 1), settings.get("damping", DAMPING))
+        spark = build_session()
+        if partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        with Scratch(spark):
+            run(spark, **settings)
     except ValueError as refusal:
         parser.error(str(refusal))
-    run, partitions = settings.pop("run"), settings.pop("partitions")
-    spark = build_session(settings=partitions and {"spark.sql.shuffle.partitions": str(partitions)})
-    with Scratch(spark):
-        run(spark, **settings)

@@ -156,4 +156,4 @@ def has_redirect_mark(text: Column) -> Column:
 
 def folded(title: Column) -> Column:
     """A title without its differences of case, underscores and spacing."""
-    return F.lower(F.trim(F.regexp_replace(title, "[ _\t ]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(title, "[ _\t\u00a0]+", " ")))

@@ -13,7 +13,9 @@ from linkloom.sources.graph_binary import read_graph_binary, save_graph
 from linkloom.sources.graph_text import read_graph_records, read_graph_text, write_graph_text
 
 
-def export_text(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> None:
+def export_text(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
+) -> None:
     """Write a saved graph as text records, and the rows that don't fit one to a quarantine."""
     _check_paths(spark, input_path, output_path, quarantine_path)
     rejected = write_graph_text(read_graph_binary(spark, input_path), output_path)
@@ -21,7 +23,11 @@ def export_text(spark: SparkSession, input_path: str, output_path: str, quaranti
 
 
 def import_text(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Save a text graph's valid records as a typed graph, and its malformed lines to a quarantine.
 
@@ -66,6 +72,8 @@ def convert_snapshot(
     return save_graph(read_graph_binary(spark, input_path, from_format), output_path, to_format)
 
 
-def _check_paths(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> None:
+def _check_paths(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
+) -> None:
     files.require_apart(spark, output_path, input_path, quarantine_path)
     files.require_apart(spark, quarantine_path, input_path)

@@ -35,7 +35,9 @@ def account_for_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines, titles and bytes that the two tables hold per corpus and status."""
     read = spark.read.schema(LINE_SCHEMA).parquet
     lines = read(f"{path}/{ARTICLES}").unionByName(read(f"{path}/{QUARANTINE}"))
-    return lines.groupBy("corpus", "status").agg(
+    # Spark reads an empty partition value back as null.
+    named = lines.fillna({"corpus": ""})
+    return named.groupBy("corpus", "status").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("title").alias("title_count"),
         F.sum(F.octet_length("line")).alias("byte_count"),
@@ -54,5 +56,5 @@ def _replace_corpora(lines: DataFrame, table: str, corpora: Collection[str]) ->
             emptied.pop(corpus, None)
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("corpus").parquet(table)
-    for corpus, folder in emptied.items():
-        lines.where(F.col("corpus") == corpus).drop("corpus").write.mode("overwrite").parquet(folder)
+    for folder in emptied.values():
+        lines.drop("corpus").limit(0).write.mode("overwrite").parquet(folder)

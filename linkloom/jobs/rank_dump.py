@@ -67,9 +67,9 @@ def _rank_through_text(
     for iteration in range(1, iterations + 1):
         previous, folder = folder, scratch.new_path()
         updated = pagerank_step(read_graph_text(scratch.spark, previous), damping)
-        refused = write_graph_text(updated, folder)
+        refused = write_graph_text(updated, folder).select("title", "problem")
         if iteration == 1:
-            unwritable = scratch.keep(unwritable.union(refused.select("title", "problem")).distinct())
+            unwritable = scratch.keep(unwritable.union(refused).distinct())
         scratch.discard(previous)
     ranks = graph_ranks(read_graph_text(scratch.spark, folder))
     return RankedDump(scratch.keep(quantize_ranks(ranks)), unwritable)

@@ -28,7 +28,7 @@ def refresh_ranks(
     iterations: int = 5,
     damping: float = DAMPING,
 ) -> DataFrame:
-    """Apply the edits, continue from the stored ranks and save the graph; return how pages moved."""
+    """Apply the edits, continue the stored ranks and save the graph; return how pages moved."""
     check_settings(iterations, damping)
     with Scratch(graph.sparkSession) as scratch:
         merged = scratch.save(apply_edits(graph, feed).drop("outcome"))

@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.cohesion import network_clustering
 from linkloom.operators.link_counts import count_mutual_links
 from linkloom.operators.network import Network, both_ways
+from linkloom.operators.triangles import network_triangles
 from linkloom.runtime.ordering import with_position
 from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.skew import salted_join
@@ -20,7 +20,7 @@ from linkloom.runtime.skew import salted_join
 TRAITS = {
     "out_size": "log1p(out_links)",
     "in_size": "log1p(in_links)",
-    "returned": "nvl(returned_share, 0)",
+    "returned": "coalesce(returned_share, 0)",
     "clustering": "clustering",
     "triangle_size": "log1p(triangles)",
 }
@@ -32,7 +32,7 @@ UNINFORMED_SCORE = 0.5
 def link_features(pairs: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every node. A farm shows as dense, mutual links among small pages."""
     with Network.from_pairs(pairs) as network:
-        knit = network_clustering(network, network.neighbours())
+        knit = network_triangles(network)
         own = network.scratch.save(
             knit.join(count_mutual_links(network.edges, node="id"), "id").selectExpr(
                 "id", "title", *(f"{formula} AS {trait}" for trait, formula in TRAITS.items())
@@ -54,8 +54,9 @@ def link_features(pairs: DataFrame) -> DataFrame:
 def train_spam_model(features: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to the verdicts not held out; ``None`` unless both kinds occur."""
     known = verdicts.where("NOT held_out AND is_spam IS NOT NULL")
+    labels = known.selectExpr("title", "double(is_spam) AS label")
     with Scratch(features.sparkSession) as scratch:
-        examples = scratch.save(features.join(known.selectExpr("title", "double(is_spam) AS label"), "title"))
+        examples = scratch.save(features.join(labels, "title"))
         if examples.select("label").distinct().count() < 2:
             return None
         stages = [

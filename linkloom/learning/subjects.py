@@ -13,11 +13,12 @@ from linkloom.operators.ranking import Surfer, check_settings
 def spread_subjects(
     pairs: DataFrame, verdicts: DataFrame, iterations: int = 5, damping: float = DAMPING
 ) -> DataFrame:
-    """Each node's ``subject`` and the ``confidence`` in it, by label spreading (Zhou and others, 2004).
+    """Each node's ``subject`` and the ``confidence`` in it.
 
-    One surfer per subject restarts at the pages known to have it and follows links both ways. A
-    node takes the subject that visits it most, and the confidence is that subject's share of its
-    visits. A node that none reaches takes the commonest subject, with confidence 0.
+    This is label spreading (Zhou and others, 2004): one surfer per subject restarts at the pages
+    known to have it and follows links both ways. A node takes the subject that visits it most, and
+    the confidence is that subject's share of its visits. A node that no surfer reaches takes the
+    commonest subject, with confidence 0.
     """
     check_settings(iterations, damping)
     with Network.from_pairs(pairs) as network:
@@ -48,8 +49,8 @@ def spread_subjects(
 
 def subject_quality(subjects: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row: the share of the held-out pages that got their subject."""
-    held_out = verdicts.where("held_out AND subject IS NOT NULL").selectExpr("title", "subject AS truth")
-    return subjects.join(held_out, "title").selectExpr(
+    held_out = verdicts.where("held_out AND subject IS NOT NULL")
+    return subjects.join(held_out.selectExpr("title", "subject AS truth"), "title").selectExpr(
         "count(*) AS held_out_pages", "avg(int(subject = truth)) AS accuracy"
     )
 

@@ -13,10 +13,11 @@ from linkloom.operators.ranking import check_settings
 def page_vectors(
     pairs: DataFrame, dimensions: int = 32, iterations: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Each node's ``embedding`` of length one, by iterated random projection (Chen and others, 2019).
+    """Each node's ``embedding`` of length one.
 
-    Vectors start at random, and each becomes the rescaled sum of itself and its neighbours a few
-    times. A node's weight falls with the root of its degree, so hubs don't pull all pages together.
+    This is iterated random projection (Chen and others, 2019): vectors start at random, and each
+    becomes the rescaled sum of itself and its neighbours a few times. A node's weight falls with
+    the root of its degree, so that hubs don't pull all pages together.
     """
     check_settings(iterations)
     if dimensions < 1:

@@ -67,6 +67,10 @@ def link_bursts(additions: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     return (
         salted_join(pages, bursts, slot)
         .groupBy("target", "burst")
-        .agg(*span, F.sum("edit_count").alias("edit_count"), F.count_distinct("title").alias("page_count"))
+        .agg(
+            *span,
+            F.sum("edit_count").alias("edit_count"),
+            F.count_distinct("title").alias("page_count"),
+        )
         .drop("burst")
     )

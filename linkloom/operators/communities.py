@@ -38,8 +38,7 @@ def find_communities(pairs: DataFrame, sweeps: int = 5, min_gain: float = 0.03)
             moved = salted_join(members, labels.toDF("label", "joined"), "label", "left")
             relabelled = moved.select("id", F.coalesce("joined", "label").alias("label"))
             members = scratch.save(relabelled, replacing=members)
-        named = network.name_groups(members, "community")
-        return scratch.keep(named.select("title", "community", "community_size"))
+        return scratch.keep(network.name_groups(members, "community"))
 
 
 def _modularity(ties: DataFrame, total_weight: int) -> float:
@@ -58,12 +57,8 @@ def _move_nodes(ties: DataFrame, total_weight: int, sweeps: int) -> DataFrame:
     """Start every node alone and let it move ``sweeps`` times; returns ``id, label``."""
     with Scratch(ties.sparkSession) as scratch:
         nodes = scratch.save(ties.groupBy("src").sum("weight").toDF("id", "volume"))
-        layout = EdgeLayout(
-            salted_join(
-                with_loops(ties.where("src <> dst"), nodes), nodes.toDF("dst", "volume"), "dst"
-            ),
-            scratch,
-        )
+        heard = with_loops(ties.where("src <> dst"), nodes)
+        layout = EdgeLayout(salted_join(heard, nodes.toDF("dst", "volume"), "dst"), scratch)
         state = nodes.withColumn("label", F.col("id"))
         for sweep in range(sweeps):
             state = scratch.save(_sweep(layout, state, total_weight, sweep), replacing=state)
@@ -79,7 +74,7 @@ def _sweep(layout: EdgeLayout, state: DataFrame, total_weight: int, sweep: int)
         layout.send(offers)
         .where(F.expr("src = id") | may_move)
         .groupBy("id", "volume", "label", "total")
-        .agg(F.expr("nvl(sum(weight), 0) AS weight"), F.expr("bool_or(src = id) AS is_own"))
+        .agg(F.expr("coalesce(sum(weight), 0) AS weight"), F.expr("bool_or(src = id) AS is_own"))
     )
     others = F.expr("total - if(is_own, volume, 0)")
     gain = F.col("weight") - F.col("volume") / total_weight * others

@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.network import EdgeLayout, Network, at_both_ends, both_ways, with_loops
+from linkloom.operators.flooding import Flood
+from linkloom.operators.network import Network, at_both_ends, both_ways
 from linkloom.operators.paths import breadth_first
 from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch
 from linkloom.runtime.skew import salted_join
 
-# Labels that still move after this many links are in a long chain, where shortcuts pay off.
-HOPS_BEFORE_SHORTCUTS = 15
-
-_LOWEST_LONG = -(2**63)
-
 
 def label_weak_components(pairs: DataFrame) -> DataFrame:
     """Each node's ``component``, named by its first title, when links count in both directions."""
     with Network.from_pairs(pairs) as network:
         merged = _merge_connected(network.links_between_pages(), network.scratch)
         named = network.name_groups(_with_own_label(network, merged), "component")
-        return network.scratch.keep(named.select("title", "component", "component_size"))
+        return network.scratch.keep(named)
 
 
 def label_strong_components(pairs: DataFrame) -> DataFrame:
@@ -38,7 +30,7 @@ def label_strong_components(pairs: DataFrame) -> DataFrame:
             .agg(F.expr("bool_and(src_label = dst_label) AS traps_rank"))
         )
         named = network.name_groups(labels, "component", closed).fillna({"traps_rank": False})
-        return network.scratch.keep(named.select("title", "component", "component_size", "traps_rank"))
+        return network.scratch.keep(named)
 
 
 def label_bow_tie(pairs: DataFrame) -> DataFrame:
@@ -72,65 +64,6 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
         return network.scratch.keep(placed.fillna({"zone": "apart"}))
 
 
-class _Flood:
-    """Spreads the lowest node label along edges, with one shuffle per link.
-
-    ``ways`` maps each label column to the condition under which it crosses an edge, in terms of
-    ``forward``. A node's label is its id with some bits flipped, chosen so that the best-connected
-    node has the lowest. The giant component of a wiki is therefore found by the first flood.
-    """
-
-    def __init__(self, edges: DataFrame, ways: Mapping[str, str], scratch: Scratch):
-        two_way = both_ways(edges, "forward")
-        passages = F.expr("double(count_if(forward)) * count_if(NOT forward) AS passages")
-        nodes = scratch.save(two_way.groupBy(F.col("src").alias("id")).agg(passages))
-        self._flips = nodes.orderBy(F.desc("passages"), "id").first().id ^ _LOWEST_LONG
-        self._layout = EdgeLayout(with_loops(two_way, nodes), scratch)
-        self._ways = ways
-        self._scratch = scratch
-        own = F.col("id").bitwiseXOR(self._flips)
-        self._start = nodes.select("id", *map(own.alias, ways), F.lit(True).alias("changed"))
-
-    def after(self, hops: int) -> DataFrame:
-        """For each ``id`` and way, the node with the lowest label within that many links."""
-        return self._as_ids(self._scratch.iterate(self._start, self._hop, hops))
-
-    def to_the_end(self) -> DataFrame:
-        """For each ``id`` and way, the node with the lowest label at any distance."""
-        scratch, state, hops = self._scratch, self._start, 0
-        while True:
-            state = scratch.save(scratch.iterate(state, self._hop, STEPS_PER_SAVE), replacing=state)
-            hops += STEPS_PER_SAVE
-            if state.where("changed").isEmpty():
-                return self._as_ids(state)
-            if hops >= HOPS_BEFORE_SHORTCUTS:
-                for way in self._ways:
-                    state = scratch.save(self._shortcut(state, way), replacing=state)
-
-    def _hop(self, state: DataFrame) -> DataFrame:
-        lowest = {
-            way: F.min(F.when(F.expr(f"src = id OR {crosses}"), F.col(way)))
-            for way, crosses in self._ways.items()
-        }
-        fell = [low < F.expr(f"min(if(src = id, {way}, NULL))") for way, low in lowest.items()]
-        return (
-            self._layout.send(state)
-            .where("changed OR src = id")
-            .groupBy("id")
-            .agg(*(low.alias(way) for way, low in lowest.items()), reduce(or_, fell).alias("changed"))
-        )
-
-    def _shortcut(self, state: DataFrame, way: str) -> DataFrame:
-        """Whatever reaches the node that gave a label also reaches those who took it."""
-        givers = state.select(F.col("id").bitwiseXOR(self._flips).alias(way), F.col(way).alias("lower"))
-        changed = F.col("changed") | (F.col("lower") < F.col(way))
-        jumped = salted_join(state, givers, way).withColumns({"changed": changed, way: F.col("lower")})
-        return jumped.drop("lower")
-
-    def _as_ids(self, state: DataFrame) -> DataFrame:
-        return state.select("id", *(F.col(way).bitwiseXOR(self._flips).alias(way) for way in self._ways))
-
-
 def _merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the ends of the edges one ``label`` per connected group.
 
@@ -140,7 +73,7 @@ def _merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     if edges.isEmpty():
         return edges.toDF("id", "label")
     with Scratch(scratch.spark) as level:
-        merged = level.keep(_Flood(edges, {"label": "true"}, level).after(STEPS_PER_SAVE))
+        merged = level.keep(Flood(edges, {"label": F.lit(True)}, level).after(STEPS_PER_SAVE))
     between = (
         at_both_ends(edges, merged)
         .where("src_label <> dst_label")
@@ -160,10 +93,10 @@ def _strong_labels(network: Network) -> DataFrame:
     """
     edges = network.links_between_pages()
     found = edges.limit(0).toDF("id", "label")
-    ways = {"upstream": "forward", "downstream": "NOT forward"}
+    ways = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
     while not edges.isEmpty():
         with Scratch(edges.sparkSession) as level:
-            lowest = level.keep(_Flood(edges, ways, level).to_the_end())
+            lowest = level.keep(Flood(edges, ways, level).to_the_end())
         found = found.union(lowest.where("upstream = downstream").select("id", "upstream"))
         undecided = at_both_ends(edges, lowest.where("upstream <> downstream")).where(
             "src_upstream = dst_upstream AND src_downstream = dst_downstream"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import complete_pairs, graph_edges, graph_nodes
 from linkloom.runtime.scratch import Scratch
-from linkloom.runtime.skew import SALT, HotKeys, salted_join, spread_by
+from linkloom.runtime.skew import SALT, HotKeys, partitions_for, salted_join, shuffle_partitions
 
 # Among a hundred billion titles, about 540 are expected to share their 64-bit hash.
 MAX_CLASHING_TITLES = 10_000
@@ -69,7 +69,8 @@ class EdgeLayout:
     def __init__(self, edges: DataFrame, scratch: Scratch, hot: HotKeys | None = None):
         self._hot = hot or HotKeys.find(edges, ["src"])
         self._on = self._hot.join_columns(["src"])
-        placed = spread_by(self._hot.split(edges, ["src"]), *self._on)
+        self._partitions = partitions_for(edges)
+        placed = self._hot.split(edges, ["src"]).repartition(self._partitions, *self._on)
         self._edges = scratch.cache(placed.sortWithinPartitions(*self._on))
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -78,6 +79,9 @@ class EdgeLayout:
         In the result ``id`` is the receiver and ``src`` the sender; edge columns come along.
         """
         sent = self._hot.replicate(values.withColumnRenamed("id", "src"), ["src"])
+        if self._partitions != shuffle_partitions(values):
+            # Left to itself, Spark would move the edges to match the values.
+            sent = sent.repartition(self._partitions, *self._on)
         delivered = self._edges.join(sent.hint("merge"), self._on)
         return delivered.drop(SALT).withColumnRenamed("dst", "id")
 
@@ -163,31 +167,38 @@ class Network:
     def name_groups(
         self, members: DataFrame, name: str, facts: DataFrame | None = None
     ) -> DataFrame:
-        """Call each ``label`` group of nodes by its first title; add its size and any ``facts``."""
+        """Each ``title`` with its ``label`` group's first title, its size and any ``facts``."""
         members = self.scratch.save(self.titled(members))
         groups = members.groupBy("label").agg(
             F.min("title").alias(name), F.count("*").alias(f"{name}_size")
         )
         if facts is not None:
             groups = groups.join(facts, "label", "left")
-        return salted_join(members, groups, "label")
+        return salted_join(members, groups, "label").drop("label", "id")
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def turned_unless(edges: DataFrame, in_order: Column, *kept: Column | str) -> DataFrame:
+    """``src``, ``dst`` and the ``kept`` columns, with the ends swapped unless ``in_order``."""
+    src, dst = F.col("src"), F.col("dst")
+    return edges.select(
+        F.when(in_order, src).otherwise(dst).alias("src"),
+        F.when(in_order, dst).otherwise(src).alias("dst"),
+        *kept,
+    )
+
+
 def both_ways(edges: DataFrame, direction: str | None = None) -> DataFrame:
     """Each edge and its reverse. ``direction`` names a column that is true for the original."""
-    others = [column for column in edges.columns if column not in ("src", "dst")]
-    doubled = edges.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_forward"))
     forward = F.col("_forward")
-    return doubled.select(
-        F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("src"),
-        F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("dst"),
-        *others,
-        *([forward.alias(direction)] if direction else []),
-    )
+    kept = [F.col(column) for column in edges.columns if column not in ("src", "dst")]
+    if direction:
+        kept.append(forward.alias(direction))
+    doubled = edges.withColumn("_forward", F.explode(F.lit([True, False])))
+    return turned_unless(doubled, forward, *kept)
 
 
 def with_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:

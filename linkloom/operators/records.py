@@ -82,7 +82,7 @@ def first_record_per_title(valid: DataFrame) -> DataFrame:
 
 
 def find_record_problems(lines: DataFrame) -> DataFrame:
-    """The malformed and the suspect lines, each with its other columns and its first ``problem``."""
+    """The other columns of each malformed or suspect ``line``, with its first ``problem``."""
     place = [column for column in lines.columns if column != "line"]
     link_count = F.size("links")
     suspicion = F.when(F.col("out_degree") != link_count, "count_mismatch").when(

@@ -16,14 +16,15 @@ def follow_redirects(lines: DataFrame) -> DataFrame:
     with Scratch(lines.sparkSession) as scratch:
         pages = scratch.save(_pages_with_redirect_flag(lines))
         ends = _chain_ends(pages, scratch)
-        existing = pages.select(F.col("title").alias("reached"), F.lit("ok").alias("status"))
+        existing = pages.selectExpr("title AS reached", "true AS has_page")
         ended = F.col("ended")
+        status = F.when(~ended, "loop").when(F.col("has_page"), "ok").otherwise("broken")
         return scratch.keep(
             salted_join(ends, existing, "reached", "left").select(
                 "title",
                 F.when(ended, F.col("reached")).alias("final_title"),
                 F.when(ended, F.col("hops").cast("int")).alias("hops"),
-                F.when(ended, F.coalesce("status", F.lit("broken"))).otherwise("loop").alias("status"),
+                status.alias("status"),
             )
         )
 
@@ -34,8 +35,9 @@ def fold_redirects(lines: DataFrame) -> DataFrame:
         pages = scratch.save(_pages_with_redirect_flag(lines))
         ends = _chain_ends(pages, scratch).selectExpr("title AS link", "reached", "ended")
         articles = pages.where("NOT is_redirect")
+        written = articles.select("title", F.explode("links").alias("link"))
         links = (
-            salted_join(articles.select("title", F.explode("links").alias("link")), ends, "link", "left")
+            salted_join(written, ends, "link", "left")
             .where("ended IS NOT FALSE")
             .select("title", F.coalesce("reached", "link").alias("link"))
         )

@@ -1,129 +1,55 @@
-"""Pages that are linked together, and pages that link alike."""
+"""Pages with nearly the same targets, such as template families and link farms."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.arrays import pair_up
-from linkloom.operators.network import Network, at_both_ends, both_ways
-from linkloom.runtime.ordering import first_per_group, with_position
-from linkloom.runtime.scratch import Scratch
-from linkloom.runtime.skew import HotKeys, salted_join, spread_by
+from linkloom.operators import sets
+from linkloom.operators.network import Network
+from linkloom.runtime.scratch import materialize
+from linkloom.runtime.skew import HotKeys, salted_join
 
-# A source with more targets than this is a list page, whose targets are never paired one by one.
-MAX_PAIRED_TARGETS = 200
-
-_MIN_SHARED_SOURCES = 2
 # Keeps the pruning rules on the safe side of floating-point error.
 _SLACK = 1e-9
 
 
-def most_cocited(
-    pairs: DataFrame, k: int = 5, max_paired_targets: int = MAX_PAIRED_TARGETS
-) -> DataFrame:
-    """For each page, the ``k`` pages that most other pages, and at least two, link to with it.
-
-    The counts are exact for any ``max_paired_targets``, which only divides the work. Ordinary
-    sources pair their targets up, list pages are looked up for those pairs, and pairs that only
-    list pages share are found between whole classes of targets.
-    """
-    with Network.from_pairs(pairs) as network:
-        scratch = network.scratch
-        cited = _with_count(network.links_between_pages(), "dst").where(
-            F.col("count") >= _MIN_SHARED_SOURCES
-        )
-        links = scratch.save(_with_count(scratch.save(cited.drop("count")), "src"))
-        is_list = F.col("count") > max_paired_targets
-        targets = F.sort_array(F.collect_list("dst")).alias("targets")
-        ordinary = spread_by(links.where(~is_list), "src")
-        couples = pair_up(ordinary.groupBy("src").agg(targets), "targets")
-        counts = couples.groupBy("a", "b").count().toDF("src", "dst", "shared")
-        listings = links.where(is_list).selectExpr("dst AS id", "src AS item")
-        if listings.isEmpty():
-            related = both_ways(counts.where(F.col("shared") >= _MIN_SHARED_SOURCES))
-        else:
-            related = _add_list_pages(network, scratch.save(counts), listings, k)
-        named = network.with_title(scratch.save(related), "dst", "related_title")
-        first = first_per_group(named, ["src"], [F.desc("shared"), "related_title"], k)
-        return scratch.keep(
-            network.titled(first.withColumnRenamed("src", "id")).selectExpr(
-                "title", "position", "related_title", "shared AS shared_sources"
-            )
-        )
-
-
-def _add_list_pages(network: Network, counts: DataFrame, listings: DataFrame, k: int) -> DataFrame:
-    """Complete the ordinary sources' counts; returns ``src, dst, shared`` for each ``src``."""
-    classes = _equal_sets(listings, network.scratch)
-    both_listed = at_both_ends(counts.select("src", "dst"), classes.select("id", "size"))
-    totals = (
-        counts.union(_count_shared(network.scratch.save(_smaller_first(both_listed)), listings))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= _MIN_SHARED_SOURCES)
-    )
-    candidates = both_ways(totals).union(_best_by_lists_alone(network, classes, listings, k))
-    return candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
-
-
-def _best_by_lists_alone(
-    network: Network, classes: DataFrame, listings: DataFrame, k: int
-) -> DataFrame:
-    """Each target's best ``k`` partners if only list pages counted.
-
-    Targets on the same lists form a class and have the same partners, of which ``k + 1`` are enough
-    to serve every member. Two classes that share two lists share one that is the longest of
-    neither, so a class's longest list is left out of the search.
-    """
-    scratch = network.scratch
-    members = scratch.save(network.titled(classes.where(F.col("size") >= _MIN_SHARED_SOURCES)))
-    searched = _rarest_first(listings, members, scratch).where("position < size")
-    met = _sharing_an_item(searched, searched).select("src", "dst").distinct()
-    overlaps = _count_shared(scratch.save(met), listings).where(F.col("shared") >= _MIN_SHARED_SOURCES)
-    within = members.where("id = label").select("id", "label", "size")
-    partners = scratch.save(both_ways(overlaps).union(within).toDF("owner", "label", "shared"))
-    leading = first_per_group(members, ["label"], ["title"], k + 1).select("label", "id", "title")
-    best = first_per_group(
-        salted_join(partners, leading, "label"), ["owner"], [F.desc("shared"), "title"], k + 1
-    )
-    offers = best.selectExpr("owner AS label", "id AS dst", "shared")
-    served = salted_join(members.selectExpr("label", "id AS src"), offers, "label")
-    return served.where("src <> dst").select("src", "dst", "shared")
-
-
 def similar_link_sets(pairs: DataFrame, threshold: float = 0.8, min_targets: int = 5) -> DataFrame:
-    """All pairs of pages whose sets of targets have a Jaccard ``similarity`` of the threshold or more.
+    """The pairs of pages whose targets have a Jaccard ``similarity`` of ``threshold`` or more.
 
     Equal sets are searched once. Two similar sets must share one of their rarest few targets (Xiao
-    and others, 2008), so only those are matched and much-linked targets bring no candidates.
+    and others, 2008), so only those are matched. No pair is missed, and a much-linked target brings
+    no candidates unless a page has nothing rarer.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, got {threshold}")
     with Network.from_pairs(pairs) as network:
-        scratch = network.scratch
         targets = network.edges.selectExpr("src AS id", "dst AS item")
-        pages = _equal_sets(targets, scratch).where(F.col("size") >= min_targets)
-        candidates = scratch.save(_prefix_matches(_rarest_first(targets, pages, scratch), threshold))
+        pages = sets.equal_sets(targets).where(F.col("size") >= min_targets)
+        candidates = materialize(_prefix_matches(sets.rarest_first(targets, pages), threshold))
         similar = (
-            _count_shared(candidates, targets)
+            sets.count_shared(candidates, targets)
             .selectExpr("src", "dst", "shared / (sizes - shared) AS similarity")
             .where(F.col("similarity") >= threshold)
         )
-        copies = pages.where("id <> label").selectExpr("label AS src", "label AS dst", "1d").distinct()
-        members = scratch.save(network.titled(pages).select("label", "title"))
-        return scratch.keep(_pairs_of_members(scratch.save(similar.union(copies)), members, scratch))
+        with_copies = pages.where("id <> label").select("label").distinct()
+        classes = materialize(similar.union(with_copies.select("label", "label", F.lit(1.0))))
+        members = materialize(network.titled(pages).select("label", "title"))
+        return network.scratch.keep(_pairs_of_members(classes, members))
 
 
 def _prefix_matches(ordered: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets that their sizes and their first shared item don't rule out."""
+    """The pairs of sets that their sizes and their first shared item don't rule out.
+
+    An item's ``rest`` counts it and the commoner ones: the most that two sets can share from there.
+    """
     bound = threshold - _SLACK
     overlap_share = bound / (1 + bound)
     ordered = ordered.withColumn("rest", F.col("size") - F.col("position") + 1)
     smaller = ordered.where(F.col("rest") >= 2 * overlap_share * F.col("size"))
     larger = ordered.where(F.col("rest") >= bound * F.col("size"))
     return (
-        _sharing_an_item(smaller, larger)
+        sets.sharing_an_item(smaller, larger)
         .withColumn("sizes", F.col("src_size") + F.col("dst_size"))
         .where(F.least("src_rest", "dst_rest") >= overlap_share * F.col("sizes"))
         .select("src", "dst", "sizes")
@@ -131,61 +57,12 @@ def _prefix_matches(ordered: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _pairs_of_members(similar: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn pairs of classes into the pairs of pages that the report lists."""
-    halves = scratch.save(salted_join(similar, members.toDF("src", "one"), "src"))
+def _pairs_of_members(classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of classes into the result's pairs of pages; all tasks share a large class."""
+    halves = materialize(salted_join(classes, members.toDF("src", "one"), "src"))
     hot = HotKeys.find_paired(halves, ["dst"])
     return (
         salted_join(halves, members.toDF("dst", "other"), "dst", hot=hot)
         .where("src <> dst OR one < other")
         .selectExpr("least(one, other) AS title_a", "greatest(one, other) AS title_b", "similarity")
     )
-
-
-def _with_count(rows: DataFrame, key: str) -> DataFrame:
-    return salted_join(rows, rows.groupBy(key).count(), key)
-
-
-def _equal_sets(elements: DataFrame, scratch: Scratch) -> DataFrame:
-    """For sets given as ``id, item`` rows: each one's ``size``, and a ``label`` shared by equal ones.
-
-    Sets are told apart by their size and a 128-bit digest, so none is gathered into a row.
-    """
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(f"digest_{half}") for half in (0, 1)]
-    sets = scratch.save(elements.groupBy("id").agg(F.count("*").alias("size"), *digests))
-    content = sets.columns[1:]
-    labels = sets.groupBy(*content).agg(F.min("id").alias("label"))
-    return scratch.save(salted_join(sets, labels, content).select("id", "size", "label"))
-
-
-def _rarest_first(elements: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The items of one set per label, with their ``position`` when the rarest come first."""
-    chosen = scratch.save(salted_join(elements, sets.where("id = label"), "id", "semi"))
-    ordered = with_position(_with_count(chosen, "item"), ["count", "item"], ["id"], size="size")
-    return scratch.save(ordered.where("count > 1").drop("count"))
-
-
-def _sharing_an_item(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    """Match rows by ``item`` as ``src`` and ``dst``, where ``src`` is the smaller set."""
-
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        names = {"id": end, "item": "item"}
-        return rows.toDF(*(names.get(column, f"{end}_{column}") for column in rows.columns))
-
-    hot = HotKeys.find_paired(larger, ["item"])
-    met = salted_join(side(larger, "dst"), side(smaller, "src"), "item", hot=hot)
-    return met.where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
-
-
-def _smaller_first(couples: DataFrame) -> DataFrame:
-    return couples.selectExpr(
-        "if(src_size <= dst_size, src, dst) AS src", "if(src_size <= dst_size, dst, src) AS dst"
-    )
-
-
-def _count_shared(couples: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add the number of items ``shared`` by two sets, by looking up those of ``src`` in ``dst``."""
-    hot = HotKeys.find_paired(couples.select("src").union(elements.select("id")), ["src"])
-    probes = salted_join(elements.selectExpr("id AS src", "item"), couples, "src", hot=hot)
-    found = probes.join(elements.selectExpr("id AS dst", "item"), ["dst", "item"], "semi")
-    return found.groupBy(*couples.columns).agg(F.count("*").alias("shared"))

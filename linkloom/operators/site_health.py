@@ -144,7 +144,8 @@ def find_broken_section_links(lines: DataFrame) -> DataFrame:
         _resolved_links(extract_links(articles).where(link.contains(markup.SECTION_MARK)))
         .withColumn("section_name", markup.link_section(link))
         .where(F.col("section_name").isNotNull())
-        .groupBy("corpus", F.col("title").alias("src"), F.col("target").alias("dst"), "section_name")
+        .withColumnsRenamed({"title": "src", "target": "dst"})
+        .groupBy("corpus", "src", "dst", "section_name")
         .agg(F.count("*").alias("occurrences"))
     )
     section = ["corpus", "dst", "section_name"]

@@ -23,11 +23,11 @@ def estimate_corpus_sizes(lines: DataFrame) -> DataFrame:
     ends = article_links(lines).select(
         "corpus", "title", F.posexplode(F.concat(F.array("title"), "links")).alias("slot", "node")
     )
-    is_page, node = F.col("slot") == 0, F.xxhash64("node")
+    is_page, node, edge = F.col("slot") == 0, F.xxhash64("node"), F.xxhash64("title", "node")
     return ends.groupBy("corpus").agg(
         _distinct(F.when(is_page, node), CORPUS_SKETCH_BITS).alias("page_count"),
         _distinct(node, CORPUS_SKETCH_BITS).alias("node_count"),
-        _distinct(F.when(~is_page, F.xxhash64("title", "node")), CORPUS_SKETCH_BITS).alias("edge_count"),
+        _distinct(F.when(~is_page, edge), CORPUS_SKETCH_BITS).alias("edge_count"),
     )
 
 
@@ -57,7 +57,8 @@ def heavy_targets(pairs: DataFrame, share: float = 0.001) -> DataFrame:
     lumps the rest together, so the long tail of targets is never shuffled.
     """
     mentions = pairs.select("dst").where(F.col("dst").isNotNull())
-    candidates = mentions.freqItems(["dst"], share / 2).select(F.explode("dst_freqItems").alias("heavy"))
+    frequent = mentions.freqItems(["dst"], share / 2)
+    candidates = frequent.select(F.explode("dst_freqItems").alias("heavy"))
     counts = (
         mentions.join(F.broadcast(candidates), F.col("dst") == F.col("heavy"), "left")
         .groupBy(F.col("heavy").alias("dst"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import cohesion, components, link_counts
+from linkloom.operators import components, link_counts
+from linkloom.operators.cocitation import most_cocited
 from linkloom.operators.communities import find_communities
+from linkloom.operators.cores import find_core_numbers
 from linkloom.operators.graph import graph_from_pairs
 from linkloom.operators.paths import click_depths
 from linkloom.operators.records import links_as_text
-from linkloom.operators.similarity import most_cocited
+from linkloom.operators.triangles import count_triangles
 from linkloom.plans import sql
 from linkloom.runtime.scratch import new_folder
 from linkloom.sources.graph_binary import save_graph
@@ -93,7 +95,7 @@ GROUP BY a.dst, b.dst HAVING count(*) >= 2 QUALIFY position <= 5"""
 
 def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link triangles around each page, and how tightly its neighbours are knit."""
-    return cohesion.count_triangles(read_table(spark, data_dir, "link_pairs"))
+    return count_triangles(read_table(spark, data_dir, "link_pairs"))
 
 
 TRIANGLE_CLUSTERING_SQL = f"""
@@ -110,7 +112,7 @@ FROM (SELECT title, (SELECT count(*) FROM neighbours WHERE src = title) AS neigh
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deepest core that each page belongs to, from the fringe to the dense centre."""
-    return cohesion.find_core_numbers(read_table(spark, data_dir, "link_pairs"))
+    return find_core_numbers(read_table(spark, data_dir, "link_pairs"))
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:

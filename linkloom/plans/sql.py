@@ -76,7 +76,7 @@ nodes AS (
 
 
 def graph(select: str) -> str:
-    """``graph``, ``edges`` and ``nodes`` for a statement that gives ``part, title, rank, links``."""
+    """``graph``, ``edges`` and ``nodes`` from a query for ``part, title, rank, links``."""
     return f"graph AS ({select}), {_NODES_AND_EDGES}"
 
 

@@ -145,11 +145,10 @@ FROM graph_snapshot WHERE NOT contains(title, chr(9))"""
 
 def graph_binary_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored graph as it loads again from a Parquet and from a SequenceFile snapshot."""
-    graph = read_snapshot(spark, data_dir)
-    copies = [
-        save_graph(graph, new_folder(spark, name), name).select(F.lit(name).alias("file_format"), "*")
-        for name in FORMATS
-    ]
+    copies = []
+    for name in FORMATS:
+        loaded = save_graph(read_snapshot(spark, data_dir), new_folder(spark, name), name)
+        copies.append(loaded.select(F.lit(name).alias("file_format"), "*"))
     return links_as_text(reduce(DataFrame.union, copies))
 
 

@@ -1 +1 @@
-"""What jobs need to run at scale: shared working storage, skew-proof joins and parallel numbering."""
+"""What jobs need to run at scale: shared storage, salted joins and parallel numbering."""

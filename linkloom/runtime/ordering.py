@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.runtime.scratch import materialize
+from linkloom.runtime.skew import HotKeys
 
 Order = Sequence[Column | str]
 
@@ -26,9 +27,32 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, counting from 1 in ``order`` within each ``by`` group or over all rows.
 
-    The rows are sorted in parallel ranges and numbered within each. A row's position is that
-    number plus the rows of its group in earlier ranges. ``size`` names an optional further column
-    for the number of rows in the group.
+    ``size`` names an optional further column for the number of rows in the group. Ordinary groups
+    are numbered by a window, and hot groups or a whole table by a parallel sort.
+    """
+    if by:
+        rows = materialize(rows)
+        hot = HotKeys.find(rows, by)
+        numbered = _number_by_window(rows.where(~hot.is_hot(by)), order, by)
+        if hot.hashes:
+            numbered = numbered.union(_number_by_ranges(rows.where(hot.is_hot(by)), order, by))
+    else:
+        numbered = _number_by_ranges(rows.withColumn("_all", F.lit(0)), order, ["_all"])
+    sizes = [F.col("_size").alias(size)] if size else []
+    return numbered.select(*rows.columns, "position", *sizes)
+
+
+def _number_by_window(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*by)
+    position = F.row_number().over(group.orderBy(*order)).cast("long")
+    return rows.withColumns({"position": position, "_size": F.count("*").over(group)})
+
+
+def _number_by_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Sort into ranges and number each one; then add the rows that a group has in earlier ranges.
+
+    A run is a group's part of a range. With at most two hot groups per shuffle partition there are
+    at most three runs per partition, which bounds the broadcast.
     """
     numbered = materialize(
         rows.orderBy(*by, *order).withColumns(
@@ -38,16 +62,6 @@ def with_position(
     runs = numbered.groupBy(*by, "_range").agg(
         F.min("_row").alias("first_row"), F.count("*").alias("length")
     )
-    shifted = _join_shifts(numbered, runs, by) if by else _look_up_shifts(numbered, runs)
-    return shifted.select(
-        *rows.columns,
-        (F.col("_row") + F.col("_shift") + 1).alias("position"),
-        *([F.col("_size").alias(size)] if size else []),
-    )
-
-
-def _join_shifts(numbered: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A group has at most one run per range, and no run is longer than a range."""
     group = Window.partitionBy(*by)
     rows_before = F.sum("length").over(group.orderBy("_range")) - F.col("length")
     shifts = runs.select(
@@ -56,16 +70,5 @@ def _join_shifts(numbered: DataFrame, runs: DataFrame, by: Sequence[str]) -> Dat
         (rows_before - F.col("first_row")).alias("_shift"),
         F.sum("length").over(group).alias("_size"),
     )
-    return numbered.join(shifts, [*by, "_range"])
-
-
-def _look_up_shifts(numbered: DataFrame, runs: DataFrame) -> DataFrame:
-    """Without groups there is one run per shuffle partition, few enough for a literal."""
-    shifts, total = {}, 0
-    for range_no, first_row, length in sorted(runs.collect()):
-        shifts[range_no] = total - first_row
-        total += length
-    by_range = [shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)]
-    return numbered.withColumns(
-        {"_shift": F.get(F.lit(by_range), "_range"), "_size": F.lit(total).cast("long")}
-    )
+    shifted = numbered.join(F.broadcast(shifts), [*by, "_range"])
+    return shifted.select(*rows.columns, F.expr("_row + _shift + 1 AS position"), "_size")

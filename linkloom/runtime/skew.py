@@ -18,6 +18,7 @@ MIN_HOT_ROWS = 50_000
 # The same for a join that pairs a key's rows with each other, where work grows with the square.
 MIN_HOT_PAIRED_ROWS = 1_000
 
+ROWS_PER_PARTITION = 500_000
 SALT = "_salt"
 
 
@@ -25,9 +26,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small table, but enough for every core."""
+    most, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    return min(most, max(cores, math.ceil(rows.count() / ROWS_PER_PARTITION)))
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition over all shuffle partitions, which adaptive execution then leaves as they are."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    """Partition ahead of a step that multiplies rows, which adaptive execution can't foresee."""
+    return rows.repartition(partitions_for(rows), *keys)
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,11 @@ class HotKeys:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(keys) - 1)))
 
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*keys).isin(list(self.hashes))
+
     def _pieces_of(self, keys: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*keys).isin(*self.hashes), self.pieces).otherwise(1)
+        return F.when(self.is_hot(keys), self.pieces).otherwise(1)
 
 
 def _largest_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:

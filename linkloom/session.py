@@ -22,4 +22,5 @@ def build_session(
     name: str = "linkloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch the session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.runtime import files
 
 _PARTITION_PREFIX = "corpus="
+_UNNAMED_PARTITION = "corpus=__HIVE_DEFAULT_PARTITION__"
 # An address may start with file:/ or with file:///.
 _SCHEME_SLASHES = ":/+"
 
@@ -45,6 +46,8 @@ def corpus_folders(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def _corpus_of(folder_name: str) -> str:
+    if folder_name == _UNNAMED_PARTITION:
+        return ""
     if folder_name.startswith(_PARTITION_PREFIX):
         return unquote(folder_name.removeprefix(_PARTITION_PREFIX))
     return folder_name

@@ -68,7 +68,8 @@ class UpsertTable:
 
     def _combine(self, live: Sequence[Version], changes: DataFrame | None = None) -> DataFrame:
         if not live:
-            return self._spark.read.schema(self._schema).parquet()
+            nothing = F.lit(None).cast(StructType.fromDDL(self._schema)).alias("row")
+            return self._spark.range(0).select(nothing).select("row.*")
         *later, full = live
         table = self._spark.read.schema(self._schema).parquet(full.path)
         if later:

@@ -1,4 +1,4 @@
-"""Numbered versions of a dataset, so that a writer can stop at any moment without harming readers."""
+"""Numbered versions of a dataset, so that a writer can stop midway without harming readers."""
 
 from __future__ import annotations
 

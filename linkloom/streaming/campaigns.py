@@ -59,7 +59,7 @@ class NewLinkStream(StreamJob):
 
 
 class TrendingTargetsStream(NewLinkStream):
-    """The ten targets that most pages newly link to, per day-long window starting every six hours."""
+    """The ten targets that most pages newly link to, over a day that slides by six hours."""
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         super().__init__(spark, folder, graph)
@@ -70,8 +70,8 @@ class TrendingTargetsStream(NewLinkStream):
         )
 
     def revise(self, additions: DataFrame, batch: int) -> None:
-        touched = materialize(campaigns.in_trend_windows(additions).select("window_start").distinct())
         start = F.col("window_start")
+        touched = materialize(campaigns.in_trend_windows(additions).select(start).distinct())
         end = periods.shifted(start, campaigns.TREND_WINDOW)
         spans = touched.select(start.alias("since"), end.alias("until"))
         windowed = campaigns.in_trend_windows(self._log.during(spans))
@@ -91,7 +91,8 @@ class LinkBurstStream(NewLinkStream):
         self._min_pages = min_pages
         self._bursts = self.table(
             "bursts",
-            "target STRING, first_at TIMESTAMP, last_at TIMESTAMP, edit_count BIGINT, page_count BIGINT",
+            "target STRING, first_at TIMESTAMP, last_at TIMESTAMP,"
+            " edit_count BIGINT, page_count BIGINT",
             ["target", "first_at"],
         )
 

@@ -70,7 +70,9 @@ class LiveRanksStream(StreamJob):
     it rewrites only their targets. Shares are decimals, so that taking one back leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, graph: DataFrame, damping: float = DAMPING):
+    def __init__(
+        self, spark: SparkSession, folder: str, graph: DataFrame, damping: float = DAMPING
+    ):
         super().__init__(spark, folder)
         self._stored = graph.selectExpr(
             "title",
@@ -97,7 +99,7 @@ class LiveRanksStream(StreamJob):
         return valid_edits(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Ranks go first: until they hold the batch, the pages must still show the state before it."""
+        """Ranks go first: until they hold the batch, the pages must show the earlier state."""
         edits = materialize(last_edits(rows))
         old = materialize(self._pages.read().join(edits.select("title"), "title", "semi"))
         new = materialize(last_edits(old.unionByName(edits)))

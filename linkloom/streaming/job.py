@@ -40,7 +40,7 @@ class StreamJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``1 minute``, or else until the input runs out."""
+        """Run a batch ``every`` interval, such as ``1 minute``, or until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)

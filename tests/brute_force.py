@@ -93,7 +93,8 @@ class PlainGraph:
     def similar_pairs(self, threshold: float) -> list[tuple[str, str, float]]:
         sets = {node: targets for node, targets in self.targets.items() if len(targets) >= 5}
         scored = (
-            (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+            (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+            for a, b in combinations(sets, 2)
         )
         return [pair for pair in scored if pair[2] >= threshold]
 

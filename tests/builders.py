@@ -70,7 +70,7 @@ def at(minute: float) -> datetime:
 def edit(
     edit_id: int, minute: float, title: str | None, links: Iterable[str] = (), kind="save", delay=0
 ) -> tuple:
-    """A row of the change feed, made ``minute`` minutes into a week and received ``delay`` later."""
+    """A row of the feed, made ``minute`` minutes into a week and received ``delay`` later."""
     body = " ".join(f"[[{link}]]" for link in links)
     return edit_id, at(minute), at(minute + delay), kind, title, body
 

@@ -8,7 +8,15 @@ from linkloom.runtime import files
 from linkloom.runtime.scratch import shared_folder
 from linkloom.sources.graph_binary import read_graph_binary
 from linkloom.streaming.monitoring import PageAlertStream
-from tests.builders import SMALL_DUMP, SMALL_REPORT, arrow_table, edit, read_lines, rows_of, write_lines
+from tests.builders import (
+    SMALL_DUMP,
+    SMALL_REPORT,
+    arrow_table,
+    edit,
+    read_lines,
+    rows_of,
+    write_lines,
+)
 
 
 @pytest.fixture

@@ -40,7 +40,7 @@ def test_in_degrees(spark, small_dir):
 
 
 def test_rank_quantiles(spark, small_dir):
-    ranks = np.sort([rank for (rank,) in exact("SELECT stored_rank FROM graph_snapshot", small_dir)])
+    ranks = np.sort(exact("SELECT stored_rank FROM graph_snapshot", small_dir), axis=None)
     found = rows_of(estimates.approx_rank_quantiles(spark, small_dir))
     assert [level for level, _ in found] == [100, 250, 500, 750, 900, 990, 999]
     for level, rank in found:

@@ -27,7 +27,7 @@ from tests.builders import (
     write_lines,
 )
 
-ODD_LINKS = {' "A", b ': ["Z", "a\tb", " 𐐨  "], "Z": [], "\\N": ["\\N"]}
+ODD_LINKS = {' "A", b ': ["Z", "a\tb", " 𐐨\u2028 "], "Z": [], "\\N": ["\\N"]}
 ODD_RANKS = {' "A", b ': 0.1 + 0.2, "Z": 1.0342e21, "\\N": 5e-324}
 
 RECORDS = {
@@ -45,7 +45,7 @@ RECORDS = {
     "A\tx||0": "bad_rank",
     "A\t1,5||0": "bad_rank",
     "A\t1e999||0": "bad_rank",
-    "A\t1.0 ||0": "bad_rank",
+    "A\t1.0\u2028||0": "bad_rank",
     "A\t1.0||": "bad_count",
     "A\t1.0||0||B": "bad_count",
     "A\t1.0||1234567890": "bad_count",
@@ -153,7 +153,8 @@ def test_snapshot_round_trips_and_replaces_the_earlier_one(spark, tmp_path, file
     write_graph_binary(graph_of(spark, {"Old": []}), str(tmp_path), file_format)
     folder = write_graph_binary(graph, str(tmp_path), file_format)
     for path in (str(tmp_path), folder):
-        assert sorted(rows_of(read_graph_binary(spark, path, file_format))) == sorted(rows_of(graph))
+        loaded = read_graph_binary(spark, path, file_format)
+        assert sorted(rows_of(loaded)) == sorted(rows_of(graph))
 
 
 def test_sequence_files_hold_text_keys_and_values(spark, tmp_path):

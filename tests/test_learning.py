@@ -44,10 +44,9 @@ def test_spam_outscores_sound_pages(pairs, verdicts, altered, small_dir, tmp_pat
     scores = dict(rows_of(spam.learn_spam(pairs, verdicts, str(tmp_path))))
     assert sorted(scores) == PlainGraph.load(small_dir).nodes
     held_out = rows_of(verdicts.where("held_out").select("title", "is_spam"))
-    bad, good = (
-        np.array([scores[title] for title, verdict in held_out if verdict is kind and title in scores])
-        for kind in (True, False)
-    )
+    judged = [(scores[title], verdict) for title, verdict in held_out if title in scores]
+    bad = [score for score, verdict in judged if verdict is True]
+    good = [score for score, verdict in judged if verdict is False]
     auc = np.mean(np.sign(np.subtract.outer(bad, good)) + 1) / 2
     assert auc >= 0.8 and quality(tmp_path)["auc"] == pytest.approx(auc)
     assert dict(rows_of(spam.score_with_saved_model(pairs, str(tmp_path)))) == scores
@@ -67,8 +66,9 @@ def test_subjects_match_held_out_verdicts(pairs, verdicts, altered, small_dir, t
 
 def test_without_training_rows_nothing_is_claimed(spark, tmp_path):
     pairs = table(spark, [("A", "B")], "link_pairs")
-    verdicts = table(spark, [("A", "x", True, True), ("Unknown", "y", False, False)], "page_reviews")
-    assert sorted(rows_of(spam.learn_spam(pairs, verdicts, str(tmp_path)))) == [("A", 0.5), ("B", 0.5)]
+    verdicts = table(spark, [("A", "x", True, True), ("Z", "y", False, False)], "page_reviews")
+    scores = spam.learn_spam(pairs, verdicts, str(tmp_path))
+    assert sorted(rows_of(scores)) == [("A", 0.5), ("B", 0.5)]
     found = subjects.spread_subjects(pairs, verdicts)
     assert sorted(rows_of(found)) == [("A", None, 0.0), ("B", None, 0.0)]
 
@@ -100,10 +100,10 @@ def test_linked_pages_get_close_vectors(spark, small_dir):
     assert sorted(vectors) == plain.nodes
     matrix = np.array(list(vectors.values()))
     assert matrix.shape[1] == 32 and np.allclose(np.linalg.norm(matrix, axis=1), 1)
-    trials = [(src, dst, chance.choice(plain.nodes)) for src, dst in sorted(plain.edges) if src != dst]
+    trials = [(src, dst, chance.choice(plain.nodes)) for src, dst in sorted(plain.edges)]
     closer = [
         np.dot(vectors[src], vectors[dst]) > np.dot(vectors[src], vectors[other])
         for src, dst, other in trials
-        if other != src and other not in plain.targets[src]
+        if src not in (dst, other) and other not in plain.targets[src]
     ]
     assert np.mean(closer) >= 0.85

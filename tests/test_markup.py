@@ -18,7 +18,7 @@ TITLES = {
     "<title>A &amp; B</title>": "A &amp; B",
     "<title>A</title><title>B</title>": "A",
     "<title></title><title>X</title>": "</title><title>X",
-    "<title>A B</title><title>C</title>": "C",
+    "<title>A\u2028B</title><title>C</title>": "C",
     "<title></title>": None,
     "<TITLE>A</TITLE>": None,
     "<title>Talk:A</title>": None,
@@ -62,9 +62,9 @@ LINKS = {
     "[[O&#39;Neil]]": ["O&"],
     "[[éclair]]": ["Éclair"],
     "[[ßx]]": ["SSx"],
-    "[[a b]]": [],
+    "[[a\u2028b]]": [],
     "[[a\x85b]] [[c]]": ["C"],
-    "[[A ]]": ["A "],
+    "[[A\u00a0]]": ["A\u00a0"],
     "[[𐐨x]] [[ｚ]]": ["Ｚ", "𐐨x"],
     None: [],
 }
@@ -94,19 +94,19 @@ def _texts(*pieces):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(_texts("[[", "]]", "[", "]", "a", " ", "\x85", "\n", "𐐨"))
+@given(_texts("[[", "]]", "[", "]", "a", "\u2028", "\x85", "\n", "𐐨"))
 def test_raw_links_are_the_shortest_bracketed_texts(spark, texts):
     found = lines_of(spark, texts).select("line", markup.raw_links(F.col("line")))
     for text, links in rows_of(found):
-        assert links == re.findall("\\[\\[([^\n\r\x85  ]+?)]]", text)
+        assert links == re.findall("\\[\\[([^\n\r\x85\u2028\u2029]+?)]]", text)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(_texts("==", "=", " ", "a", "a b", "|", " "))
+@given(_texts("==", "=", " ", "a", "a b", "|", "\u2028"))
 def test_extracted_headings_are_those_that_a_text_search_finds(spark, texts):
     found = lines_of(spark, texts).select("line", markup.page_headings(F.col("line")))
     for text, headings in rows_of(found):
-        for name in ("a", "aa", "a b", "a "):
+        for name in ("a", "aa", "a b", "a\u2028"):
             assert (name in headings) == (f"=={name}==" in text or f"== {name} ==" in text)
 
 

@@ -21,7 +21,8 @@ RANKS = {
 
 
 def after(iterations):
-    return pytest.approx({title: ranks[iterations - 1] for title, ranks in RANKS.items()}, rel=1e-12)
+    expected = {title: ranks[iterations - 1] for title, ranks in RANKS.items()}
+    return pytest.approx(expected, rel=1e-12)
 
 
 @pytest.fixture

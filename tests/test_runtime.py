@@ -74,9 +74,10 @@ def test_source_with_a_third_of_the_edges_is_spread_over_the_tasks(spark):
 
 
 @pytest.mark.parametrize("by", [[], ["g"]])
-def test_positions_run_on_across_ranges(spark, by):
+def test_positions_run_on_across_ranges(spark, salting, by):
     chance = random.Random(0)
     rows = [(chance.choice("aaabc"), chance.randrange(20), n) for n in range(500)]
+    rows += [("d", 1, 500), ("d", 2, 501)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         unnumbered = table(spark, rows, "g STRING, v INT, n INT")
@@ -84,7 +85,7 @@ def test_positions_run_on_across_ranges(spark, by):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     rows.sort(key=lambda row: (-row[1], row[2]))
-    groups = [[row for row in rows if row[0] == g] for g in "abc"] if by else [rows]
+    groups = [[row for row in rows if row[0] == g] for g in "abcd"] if by else [rows]
     expected = [(*row, place, len(group)) for group in groups for place, row in enumerate(group, 1)]
     assert sorted(found) == sorted(expected)
 

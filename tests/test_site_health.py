@@ -22,7 +22,7 @@ REDIRECTS = [
 
 
 def test_redirect_chains_end_break_or_loop(spark):
-    found = {title: tuple(rest) for title, *rest in rows_of(follow_redirects(lines_of(spark, REDIRECTS)))}
+    found = {row[0]: row[1:] for row in rows_of(follow_redirects(lines_of(spark, REDIRECTS)))}
     loops = dict.fromkeys(["Self", "Tail", "Ring0", "Ring1", "Ring2"], (None, None, "loop"))
     chain = {f"Hop{n}": ("Hop20", 20 - n, "ok") for n in range(20)}
     assert found == chain | loops | {"Lost": ("Nowhere", 1, "broken")}
@@ -36,7 +36,8 @@ def test_folding_redirects_counts_each_final_page_once(spark, salting):
 
 
 def test_section_is_looked_for_in_every_line_of_its_page(spark, salting):
-    sections = ["Tight", "Deep", "Second", " Tight |x", "a=b", "a==b", "c=d", "Half", "tight", "tight", ""]
+    sections = ["Tight", "Deep", "Second", " Tight |x", "a=b", "a==b", ""]
+    sections += ["c=d", "Half", "tight", "tight"]
     lines = [
         page("T", "==Tight== === Deep === == Half== == a=b == ==a==b=="),
         page("T", "== Second =="),
@@ -52,9 +53,9 @@ def test_section_is_looked_for_in_every_line_of_its_page(spark, salting):
 
 
 def test_near_misses_differ_only_by_case_and_spacing(spark):
-    lines = [page("A b"), page("A B"), page("S", "[[A__b]] [[A b ]] [[Á b]] [[A b]]")]
+    lines = [page("A b"), page("A B"), page("S", "[[A__b]] [[A\u00a0b\u00a0]] [[Á b]] [[A b]]")]
     misses = site_health.find_near_misses(build_link_graph(lines_of(spark, lines)))
-    assert sorted(rows_of(misses)) == [("A__b", "A B", 2, 1), ("A b ", "A B", 2, 1)]
+    assert sorted(rows_of(misses)) == [("A__b", "A B", 2, 1), ("A\u00a0b\u00a0", "A B", 2, 1)]
 
 
 def test_self_links_and_missing_targets_connect_nothing(spark):

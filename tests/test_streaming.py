@@ -61,7 +61,7 @@ def crash_after_next_upsert(monkeypatch):
 
 
 @pytest.mark.parametrize("job_type", [*WITHOUT_GRAPH, *WITH_GRAPH])
-def test_shuffled_arrival_with_a_restart_gives_the_batch_answer(spark, small_dir, tmp_path, job_type):
+def test_shuffled_arrival_and_restart_give_the_batch_answer(spark, small_dir, tmp_path, job_type):
     rows = pq.read_table(f"{small_dir}/{job_type.input_table}.parquet")
     order = random.Random(0).sample(range(len(rows)), len(rows))
     graph = [read_snapshot(spark, small_dir)] if job_type in WITH_GRAPH else []
@@ -71,11 +71,13 @@ def test_shuffled_arrival_with_a_restart_gives_the_batch_answer(spark, small_dir
     result = inbox.deliver(rows.take(order[1::3]), rows.take(order[2::3] + again))
     statement = (WITHOUT_GRAPH | WITH_GRAPH)[job_type]
     result = links_as_text(result) if "links" in result.columns else result
-    assert_matches_sql(result.select(run_sql(statement, small_dir).column_names), statement, small_dir)
+    columns = run_sql(statement, small_dir).column_names
+    assert_matches_sql(result.select(columns), statement, small_dir)
 
 
 def test_live_ranks_survive_a_crash_between_their_tables(spark, tmp_path, crash_after_next_upsert):
-    inbox = Inbox(spark, tmp_path, LiveRanksStream, graph_of(spark, {"A": ["X", "Y", "Z"], "B": ["X"]}))
+    graph = graph_of(spark, {"A": ["X", "Y", "Z"], "B": ["X"]})
+    inbox = Inbox(spark, tmp_path, LiveRanksStream, graph)
     crash_after_next_upsert()
     with pytest.raises(StreamingQueryException, match="stopped"):
         inbox.deliver([edit(2, 5, "A", ["X"]), edit(3, 5, "B", kind="delete")])

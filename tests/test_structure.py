@@ -2,7 +2,8 @@
 
 import pytest
 
-from linkloom.operators import cohesion, components, link_counts, paths, similarity
+from linkloom.operators import components, cores, link_counts, paths, similarity, triangles
+from linkloom.operators.cocitation import most_cocited
 from linkloom.operators.communities import find_communities
 from linkloom.plans import link_structure
 from tests.brute_force import PlainGraph, distances
@@ -56,8 +57,11 @@ def test_core_of_a_graph_without_cycles_is_its_first_title(spark):
     assert_same_rows(rows_of(found), PlainGraph(links).zones().items())
 
 
-def test_core_numbers(pairs):
-    assert_same_rows(rows_of(cohesion.find_core_numbers(pairs)), PLAIN.core_numbers().items())
+@pytest.mark.parametrize("recounts, watched_levels", [(3, 6), (1, 1)])
+def test_core_numbers(pairs, monkeypatch, recounts, watched_levels):
+    monkeypatch.setattr(cores, "RECOUNTS_PER_PHASE", recounts)
+    monkeypatch.setattr(cores, "WATCHED_LEVELS", watched_levels)
+    assert_same_rows(rows_of(cores.find_core_numbers(pairs)), PLAIN.core_numbers().items())
 
 
 def test_core_numbers_of_the_sample_table(spark, tiny_dir):
@@ -67,17 +71,17 @@ def test_core_numbers_of_the_sample_table(spark, tiny_dir):
 
 def test_triangles(pairs):
     expected = [(n, len(PLAIN.neighbours[n]), PLAIN.triangles(n)) for n in PLAIN.nodes]
-    assert_same_rows(rows_of(cohesion.count_triangles(pairs).drop("clustering")), expected)
+    assert_same_rows(rows_of(triangles.count_triangles(pairs).drop("clustering")), expected)
 
 
-@pytest.mark.parametrize("max_paired_targets", [1, 9, 100])
-def test_cocitation_is_exact_however_the_work_is_divided(pairs, max_paired_targets):
+@pytest.mark.parametrize("list_page_size", [1, 9, 100])
+def test_cocitation_is_exact_however_the_work_is_divided(pairs, list_page_size):
     expected = [
         (node, place, *related)
         for node in PLAIN.nodes
         for place, related in enumerate(PLAIN.most_cocited(node), 1)
     ]
-    found = similarity.most_cocited(pairs, max_paired_targets=max_paired_targets)
+    found = most_cocited(pairs, list_page_size=list_page_size)
     assert_same_rows(rows_of(found), expected)
 
 
@@ -103,7 +107,8 @@ def test_backlink_chunks_hold_every_source_in_order(pairs):
     expected = []
     for node, sources in PLAIN.sources.items():
         chunks = [sorted(sources)[start : start + 4] for start in range(0, len(sources), 4)]
-        expected += [(node, no, len(chunk), chunk, len(sources)) for no, chunk in enumerate(chunks, 1)]
+        for chunk_no, chunk in enumerate(chunks, 1):
+            expected.append((node, chunk_no, len(chunk), chunk, len(sources)))
     assert_same_rows(rows_of(link_counts.chunk_backlinks(pairs, 4)), expected)
 
 
