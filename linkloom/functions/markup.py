@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The markup of a dump line: its title, its links, and the marks inside a link.
+# The markup of a dump line: its title, its links, and the marks inside a link. A link is
+# \[\[(.+?)\]\]. Where one never closes, no later one does, so the pattern then skips the rest at
+# once; otherwise a page full of opening brackets would take quadratic time.
 TITLE_PATTERN = r"<title>(.+?)</title>"
-LINK_PATTERN = r"\[\[(.+?)\]\]"
+LINK_PATTERN = r"\[\[(?:(.+?)\]\]|.*)"
 NAMESPACE_MARK = ":"
 SECTION_MARK = "#"
 LABEL_MARK = "|"
@@ -20,7 +22,7 @@ CATEGORY_PREFIX = "Category:"
 REDIRECT_PATTERN = r"(?i)#REDIRECT"
 HEADING_MARK = "="
 # Text between two heading marks that a link could name; links never keep a pipe or a colon.
-HEADING_PATTERN = r"==([^=|:]+)(?===)"
+HEADING_PATTERN = r"==([^=|:]++)(?===)"
 
 # What trimming removes: the space and every character below it.
 BLANKS = "".join(map(chr, range(ord(" ") + 1)))
@@ -42,13 +44,8 @@ def title_status(title: Column) -> Column:
 
 
 def raw_links(text: Column) -> Column:
-    """The text of every link, in page order.
-
-    Where a link never closes, no later one does. Matching that rest as a whole keeps a page full of
-    opening brackets from taking quadratic time.
-    """
-    link_or_rest = F.lit(rf"{LINK_PATTERN}|\[\[.*")
-    return F.array_remove(F.regexp_extract_all(text, link_or_rest, 1), "")
+    """The text of every link, in page order."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(LINK_PATTERN), 1), "")
 
 
 def has_namespace(text: Column) -> Column:

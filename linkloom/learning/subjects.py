@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING
 from linkloom.operators.network import Network
-from linkloom.operators.ranking import Surfer, check_settings
+from linkloom.operators.rank_variants import ranks_per_group
+from linkloom.operators.ranking import check_settings
 
 
 def spread_subjects(
@@ -24,17 +25,16 @@ def spread_subjects(
     with Network.from_pairs(pairs) as network:
         scratch = network.scratch
         known = verdicts.where("NOT held_out AND subject IS NOT NULL").select("title", "subject")
-        base = scratch.save(network.identify(known).withColumn("visits", F.lit(1.0)))
+        base = scratch.save(network.identify(known).withColumn("rank", F.lit(1.0)))
         moves = network.moves(network.neighbours())
-        surfer = Surfer(moves, base, {"visits": damping}, by=["subject"])
         # Comparing at single precision keeps ties from depending on the order of summing.
-        most_first = F.struct(-F.col("visits").cast("float"), "subject")
+        most_first = F.struct(-F.col("rank").cast("float"), "subject")
         best = (
-            scratch.iterate(base, surfer.update, iterations)
+            ranks_per_group(moves, base, "subject", iterations, damping)
             .groupBy("id")
             .agg(
                 F.min_by("subject", most_first).alias("subject"),
-                F.round(F.try_divide(F.max("visits"), F.sum("visits")), 6).alias("confidence"),
+                F.round(F.try_divide(F.max("rank"), F.sum("rank")), 6).alias("confidence"),
             )
         )
         commonest = base.agg(F.mode("subject", deterministic=True)).first()[0]

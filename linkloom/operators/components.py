@@ -11,6 +11,9 @@ from linkloom.operators.paths import breadth_first
 from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch
 from linkloom.runtime.skew import salted_join
 
+# Trimming goes on while it leaves less than this share of the edges.
+WORTHWHILE_TRIM = 0.9
+
 
 def label_weak_components(pairs: DataFrame) -> DataFrame:
     """Each node's ``component``, named by its first title, when links count in both directions."""
@@ -101,10 +104,22 @@ def _strong_labels(network: Network) -> DataFrame:
         undecided = at_both_ends(edges, lowest.where("upstream <> downstream")).where(
             "src_upstream = dst_upstream AND src_downstream = dst_downstream"
         )
-        edges = network.scratch.save(undecided.select("src", "dst"), replacing=edges)
+        remaining = network.scratch.save(undecided.select("src", "dst"), replacing=edges)
+        edges = _trim(remaining, network.scratch)
     return network.scratch.save(_with_own_label(network, found))
 
 
+def _trim(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Drop nodes without a way in or out, which are on no cycle, for as long as that pays."""
+    size, before = edges.count(), float("inf")
+    while 0 < size < WORTHWHILE_TRIM * before:
+        ends = both_ways(edges, "forward").groupBy(F.col("src").alias("id"))
+        passable = ends.agg(F.expr("min(forward) < max(forward) AS passable")).where("passable")
+        edges = scratch.save(at_both_ends(edges, passable).select("src", "dst"), replacing=edges)
+        size, before = edges.count(), size
+    return edges
+
+
 def _with_own_label(network: Network, labels: DataFrame) -> DataFrame:
     """Complete the labels: a node without one is a group of its own."""
     labelled = network.nodes.select("id").join(labels, "id", "left")

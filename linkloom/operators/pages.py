@@ -16,7 +16,7 @@ from linkloom.functions.arrays import computed_once
 
 def extract_titles(lines: DataFrame) -> DataFrame:
     """Add each line's ``title``, null if it has none."""
-    return lines.withColumn("title", markup.page_title(F.col("line")))
+    return lines.withColumn("title", computed_once(markup.page_title(F.col("line"))))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

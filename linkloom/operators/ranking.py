@@ -81,23 +81,14 @@ class Surfer:
     """Updates one or several rank vectors over a network, with one shuffle per update.
 
     ``damping`` maps each rank column to its damping. ``base`` has those columns per ``id`` and
-    says where the surfer restarts. Its further ``by`` columns tell sparse vectors apart.
+    says where the surfer restarts; a node without a row has 0.
     """
 
-    def __init__(
-        self,
-        moves: EdgeLayout,
-        base: DataFrame,
-        damping: Mapping[str, float],
-        by: Sequence[str] = (),
-    ):
-        self._moves = moves
-        self._key = [*by, "id"]
-        self._followed = [
-            (d * F.col("share") * F.col(rank)).alias(rank) for rank, d in damping.items()
-        ]
+    def __init__(self, moves: EdgeLayout, base: DataFrame, damping: Mapping[str, float]):
         restarts = [(restart_chance(d) * F.col(rank)).alias(rank) for rank, d in damping.items()]
-        self._restarts = base.select(*self._key, *restarts)
+        self._moves = moves
+        self._restarts = base.select("id", *restarts)
+        self._followed = [d * F.col("share") * F.col(rank) for rank, d in damping.items()]
         self._sums = [F.sum(rank).alias(rank) for rank in damping]
 
     @classmethod
@@ -110,8 +101,8 @@ class Surfer:
         return cls(moves, network.constant("rank"), {"rank": damping})
 
     def update(self, ranks: DataFrame) -> DataFrame:
-        followed = self._moves.send(ranks).select(*self._key, *self._followed)
-        return followed.union(self._restarts).groupBy(*self._key).agg(*self._sums)
+        followed = self._moves.send(ranks).select("id", *self._followed)
+        return self._restarts.union(followed).groupBy("id").agg(*self._sums)
 
 
 def pagerank(

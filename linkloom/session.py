@@ -13,6 +13,8 @@ TUNING = {
     # Lets the identical stages of successive iterations share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Wiki text compresses well and is costly to parse, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

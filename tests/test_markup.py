@@ -88,6 +88,11 @@ def test_links_are_cleaned_alike_step_by_step(spark):
     assert set(rows_of(at_once.dropna())) == expected
 
 
+def test_page_full_of_opening_brackets_is_read_in_one_pass(spark):
+    found = lines_of(spark, ["[[A]]" + "[" * 2_000_000]).select(markup.page_links(F.col("line")))
+    assert rows_of(found) == [(["A"],)]
+
+
 def _texts(*pieces):
     text = st.lists(st.sampled_from(pieces), max_size=14).map("".join)
     return st.lists(text, min_size=60, max_size=60)

@@ -8,6 +8,7 @@ from linkloom.operators.ranking import advance_graph, pagerank, pagerank_step, r
 from linkloom.runtime.scratch import materialize
 from tests.brute_force import PlainGraph
 from tests.builders import SMALL_DUMP, graph_of, lines_of, odd_pairs, page, rows_of, table
+from tests.comparison import assert_same_rows
 
 # The small dump's ranks after one, two and three updates, worked out by hand.
 RANKS = {
@@ -92,6 +93,16 @@ def test_probability_ranks_sum_to_one(spark, salting):
     assert sum(rank for _, rank in rows_of(ranks)) == pytest.approx(1.0)
 
 
+def test_topics_do_not_depend_on_the_pass_they_are_in(spark, monkeypatch):
+    monkeypatch.setattr(rank_variants, "GROUPS_PER_PASS", 2)
+    pairs = table(spark, [("A", "B"), ("B", "C"), ("C", "D")], "link_pairs")
+    listed = [("id", "A"), ("ID", "A"), ("ID", "B"), ("a.`b`", "D"), ("none", "?"), (None, "A")]
+    found = rank_variants.topic_ranks(pairs, table(spark, listed, "topic_pages"), iterations=1)
+    single = [("id", "A", 0.15), ("id", "B", 0.85), ("a.`b`", "D", 0.15)]
+    double = [("ID", "A", 0.075), ("ID", "B", 0.5), ("ID", "C", 0.425)]
+    assert_same_rows(rows_of(found), single + double)
+
+
 def test_spearman_shares_places_and_is_null_for_a_constant(spark):
     rows = [("ties", 1, 1), ("ties", 1, 2), ("ties", 3, 3), ("flat", 1, 5), ("flat", 2, 5)]
     found = rank_analysis.spearman(table(spark, rows, "g STRING, a INT, b INT"), "g", "a", "b")
