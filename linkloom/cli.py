@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,6 +225,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     settings = vars(parser.parse_args(argv))
     run, partitions = settings.pop("run"), settings.pop("partitions")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("linkloom").setLevel(logging.INFO)
     try:
         check_settings(settings.get("iterations", 1), settings.get("damping", DAMPING))
         spark = build_session()

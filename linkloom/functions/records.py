@@ -50,6 +50,10 @@ def field_links(fields: Column) -> Column:
     return F.array_remove(F.slice(fields, 3, F.size(fields)), "")
 
 
+def title_fits_line(title: Column) -> Column:
+    return (title != "") & ~title.rlike("[\t\r\n]")
+
+
 def links_survive_packing(links: Column) -> Column:
     """False if a link is empty or would be mistaken for a separator."""
     has_pipe = F.array_join(links, "").contains(FIELD_SEPARATOR[0])

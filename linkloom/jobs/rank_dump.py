@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING
+from linkloom.functions.records import title_fits_line
 from linkloom.operators.graph import build_link_graph, graph_ranks
 from linkloom.operators.ranking import check_settings, pagerank, pagerank_step, rank_each_corpus
 from linkloom.operators.report import quantize_ranks
@@ -19,6 +22,8 @@ from linkloom.sources.reports import write_corpus_reports, write_report
 
 UNWRITABLE_FOLDER = "_unwritable"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RankedDump:
@@ -46,12 +51,14 @@ def rank_dump(
     """
     check_settings(iterations, damping)
     files.require_apart(spark, output_path, input_path)
+    log.info("ranking %s with %d updates at damping %s", input_path, iterations, damping)
     graph = build_link_graph(read_dump(spark, input_path))
     with Scratch(spark) as scratch:
         if text_mode:
             result = _rank_through_text(graph, iterations, damping, scratch)
         else:
             result = RankedDump(scratch.keep(quantize_ranks(pagerank(graph, iterations, damping))))
+    log.info("writing the report to %s", output_path)
     write_report(result.ranking, output_path, single_file)
     if result.unwritable is not None:
         result.unwritable.write.json(f"{output_path}/{UNWRITABLE_FOLDER}")
@@ -61,18 +68,21 @@ def rank_dump(
 def _rank_through_text(
     graph: DataFrame, iterations: int, damping: float, scratch: Scratch
 ) -> RankedDump:
-    """Pages are refused when the first graph is written, and targets from the first update on."""
-    folder = scratch.new_path()
-    unwritable = write_graph_text(scratch.save(graph), folder).select("title", "problem")
-    for iteration in range(1, iterations + 1):
+    graph, folder = scratch.save(graph), scratch.new_path()
+    write_graph_text(graph, folder)
+    for _ in range(iterations):
         previous, folder = folder, scratch.new_path()
-        updated = pagerank_step(read_graph_text(scratch.spark, previous), damping)
-        refused = write_graph_text(updated, folder).select("title", "problem")
-        if iteration == 1:
-            unwritable = scratch.keep(unwritable.union(refused).distinct())
+        write_graph_text(pagerank_step(read_graph_text(scratch.spark, previous), damping), folder)
         scratch.discard(previous)
     ranks = graph_ranks(read_graph_text(scratch.spark, folder))
-    return RankedDump(scratch.keep(quantize_ranks(ranks)), unwritable)
+    return RankedDump(scratch.keep(quantize_ranks(ranks)), scratch.keep(_unwritable_titles(graph)))
+
+
+def _unwritable_titles(graph: DataFrame) -> DataFrame:
+    """The pages that get no record, and the other pages' targets that get none."""
+    fits = title_fits_line(F.col("title"))
+    suspects = F.explode(F.when(fits, F.col("links")).otherwise(F.array("title")))
+    return graph.select(suspects.alias("title")).where(~fits).distinct()
 
 
 def rank_dumps(

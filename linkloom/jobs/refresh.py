@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.functions.ranks import DAMPING
 from linkloom.operators.edits import apply_edits, rank_moves
-from linkloom.operators.ranking import advance_graph, check_settings
+from linkloom.operators.ranking import check_settings, pagerank
 from linkloom.runtime.scratch import Scratch, materialize
 from linkloom.sources.graph_binary import save_graph
 
@@ -28,9 +28,13 @@ def refresh_ranks(
     iterations: int = 5,
     damping: float = DAMPING,
 ) -> DataFrame:
-    """Apply the edits, continue the stored ranks and save the graph; return how pages moved."""
+    """Apply the edits, continue the stored ranks and save the graph; return how pages moved.
+
+    Only pages are saved, so that the next refresh doesn't mistake a mere target for one.
+    """
     check_settings(iterations, damping)
     with Scratch(graph.sparkSession) as scratch:
         merged = scratch.save(apply_edits(graph, feed).drop("outcome"))
-        refreshed = save_graph(advance_graph(merged, iterations, damping), graph_path)
-        return scratch.keep(rank_moves(graph, refreshed))
+        ranks = pagerank(merged, iterations, damping)
+        save_graph(merged.drop("rank").join(ranks, "title"), graph_path)
+        return scratch.keep(rank_moves(graph, ranks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from linkloom.sources.graph_binary import read_graph_binary
 from linkloom.sources.reports import write_report
 from linkloom.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 
 class ForeignStateError(ValueError):
     """The saved updates can't be part of the run that was asked for."""
@@ -53,6 +56,7 @@ def resumable_ranks(
         for number in range(resumed_from + 1, iterations + 1):
             ranks = load(updates.add(number, surfer.update(ranks).write.parquet, **run).path)
             updates.discard_before(number)
+            log.info("saved update %d of %d in %s", number, iterations, state_path)
             if on_saved:
                 on_saved(number)
         result = graph_ranks(network.titled(ranks)).withColumn("resumed_from", F.lit(resumed_from))

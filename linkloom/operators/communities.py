@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.chance import uniform
-from linkloom.operators.network import EdgeLayout, Network, at_both_ends, with_loops
+from linkloom.operators.network import EdgeLayout, Network, at_both_ends, relabelled, with_loops
 from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.skew import salted_join
 
@@ -35,9 +35,7 @@ def find_communities(pairs: DataFrame, sweeps: int = 5, min_gain: float = 0.03)
             if gain <= 0:
                 break
             quality += gain
-            moved = salted_join(members, labels.toDF("label", "joined"), "label", "left")
-            relabelled = moved.select("id", F.coalesce("joined", "label").alias("label"))
-            members = scratch.save(relabelled, replacing=members)
+            members = scratch.save(relabelled(members, labels), replacing=members)
         return scratch.keep(network.name_groups(members, "community"))
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.flooding import Flood
-from linkloom.operators.network import Network, at_both_ends, both_ways
+from linkloom.operators.network import Network, at_both_ends, both_ways, relabelled
 from linkloom.operators.paths import breadth_first
 from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch
-from linkloom.runtime.skew import salted_join
 
 # Trimming goes on while it leaves less than this share of the edges.
 WORTHWHILE_TRIM = 0.9
@@ -18,7 +17,7 @@ WORTHWHILE_TRIM = 0.9
 def label_weak_components(pairs: DataFrame) -> DataFrame:
     """Each node's ``component``, named by its first title, when links count in both directions."""
     with Network.from_pairs(pairs) as network:
-        merged = _merge_connected(network.links_between_pages(), network.scratch)
+        merged = merge_connected(network.links_between_pages(), network.scratch)
         named = network.name_groups(_with_own_label(network, merged), "component")
         return network.scratch.keep(named)
 
@@ -67,7 +66,7 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
         return network.scratch.keep(placed.fillna({"zone": "apart"}))
 
 
-def _merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the ends of the edges one ``label`` per connected group.
 
     Nodes merge into the lowest node nearby, and the merged graph is solved the same way. Ids are
@@ -82,9 +81,7 @@ def _merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
         .where("src_label <> dst_label")
         .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
     )
-    further = _merge_connected(scratch.save(between.distinct()), scratch).toDF("label", "final")
-    resolved = salted_join(merged, further, "label", "left")
-    return resolved.select("id", F.coalesce("final", "label").alias("label"))
+    return relabelled(merged, merge_connected(scratch.save(between.distinct()), scratch))
 
 
 def _strong_labels(network: Network) -> DataFrame:

@@ -224,6 +224,12 @@ def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     return edges
 
 
+def relabelled(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Give each member the ``label`` that ``merged`` has for its present one as ``id``, if any."""
+    joined = salted_join(members, merged.toDF("label", "merged"), "label", "left")
+    return joined.select("id", F.coalesce("merged", "label").alias("label"))
+
+
 def with_shares(
     edges: DataFrame, weight: Column | None = None, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators import sets
-from linkloom.operators.network import Network
+from linkloom.operators.components import merge_connected
+from linkloom.operators.network import Network, relabelled
 from linkloom.runtime.scratch import materialize
 from linkloom.runtime.skew import HotKeys, salted_join
 
@@ -21,23 +22,44 @@ def similar_link_sets(pairs: DataFrame, threshold: float = 0.8, min_targets: int
     and others, 2008), so only those are matched. No pair is missed, and a much-linked target brings
     no candidates unless a page has nothing rarer.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must lie above 0 and at most at 1, got {threshold}")
     with Network.from_pairs(pairs) as network:
-        targets = network.edges.selectExpr("src AS id", "dst AS item")
-        pages = sets.equal_sets(targets).where(F.col("size") >= min_targets)
-        candidates = materialize(_prefix_matches(sets.rarest_first(targets, pages), threshold))
-        similar = (
-            sets.count_shared(candidates, targets)
-            .selectExpr("src", "dst", "shared / (sizes - shared) AS similarity")
-            .where(F.col("similarity") >= threshold)
-        )
+        pages, similar = _similar_classes(network, threshold, min_targets)
         with_copies = pages.where("id <> label").select("label").distinct()
         classes = materialize(similar.union(with_copies.select("label", "label", F.lit(1.0))))
         members = materialize(network.titled(pages).select("label", "title"))
         return network.scratch.keep(_pairs_of_members(classes, members))
 
 
+def group_similar_pages(
+    pairs: DataFrame, threshold: float = 0.8, min_targets: int = 5
+) -> DataFrame:
+    """Each page's ``family``: the pages that a chain of similar pairs joins it to.
+
+    Families are named by their first title, and a page like no other gets no row. No pairs of
+    equal pages are formed, so a huge family costs no more than its size.
+    """
+    with Network.from_pairs(pairs) as network:
+        pages, similar = _similar_classes(network, threshold, min_targets)
+        merged = merge_connected(materialize(similar.select("src", "dst")), network.scratch)
+        families = network.name_groups(relabelled(pages, merged), "family")
+        return network.scratch.keep(families.where("family_size > 1"))
+
+
+def _similar_classes(
+    network: Network, threshold: float, min_targets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pages with one ``label`` per set of targets, and the similar pairs of such labels."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must lie above 0 and at most at 1, got {threshold}")
+    targets = network.edges.selectExpr("src AS id", "dst AS item")
+    pages = sets.equal_sets(targets).where(F.col("size") >= min_targets)
+    candidates = materialize(_prefix_matches(sets.rarest_first(targets, pages), threshold))
+    scored = sets.count_shared(candidates, targets).selectExpr(
+        "src", "dst", "shared / (sizes - shared) AS similarity"
+    )
+    return pages, scored.where(F.col("similarity") >= threshold)
+
+
 def _prefix_matches(ordered: DataFrame, threshold: float) -> DataFrame:
     """The pairs of sets that their sizes and their first shared item don't rule out.
 

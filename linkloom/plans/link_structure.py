@@ -11,6 +11,7 @@ from linkloom.operators.cores import find_core_numbers
 from linkloom.operators.graph import graph_from_pairs
 from linkloom.operators.paths import click_depths
 from linkloom.operators.records import links_as_text
+from linkloom.operators.similarity import group_similar_pages
 from linkloom.operators.triangles import count_triangles
 from linkloom.plans import sql
 from linkloom.runtime.scratch import new_folder
@@ -93,6 +94,11 @@ FROM others a JOIN others b ON a.src = b.src AND a.dst <> b.dst
 GROUP BY a.dst, b.dst HAVING count(*) >= 2 QUALIFY position <= 5"""
 
 
+def link_set_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of pages with nearly the same targets, as one row per member."""
+    return group_similar_pages(read_table(spark, data_dir, "link_pairs"))
+
+
 def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link triangles around each page, and how tightly its neighbours are knit."""
     return count_triangles(read_table(spark, data_dir, "link_pairs"))

@@ -11,6 +11,8 @@ from linkloom.operators.records import parse_records, strict_graph
 # A folder's data files have names that start with this; the others are logs and leftovers.
 DATA_FILE_PREFIX = "part-"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_graph_records(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a folder's data files, parsed, with its ``file_name`` and ``problem``."""
@@ -31,16 +33,24 @@ def write_graph_text(graph: DataFrame, path: str) -> DataFrame:
     checked = graph.withColumn("problem", _writing_problem())
     value = records.packed_value(F.col("rank"), F.col("out_degree"), F.col("links"))
     writable = checked.where(F.col("problem").isNull())
-    lines = writable.select(F.concat_ws(records.TITLE_SEPARATOR, "title", value))
-    lines.write.mode("overwrite").text(path)
+    lines = writable.select(F.concat_ws(records.TITLE_SEPARATOR, _guarded_title(), value))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     return checked.where(F.col("problem").isNotNull())
 
 
+def _guarded_title() -> Column:
+    """Readers drop a byte order mark at a file's start, so a title that has one there gets two."""
+    title, rows_per_partition = F.col("title"), 2**33
+    opens_file = F.monotonically_increasing_id() % rows_per_partition == 0
+    guarded = F.concat(F.lit(_BYTE_ORDER_MARK), title)
+    return F.when(opens_file & title.startswith(_BYTE_ORDER_MARK), guarded).otherwise(title)
+
+
 def _writing_problem() -> Column:
     text = records.joined_links("links")
     has_line_end = text.contains("\r") | text.contains("\n")
     return (
-        F.when((F.col("title") == "") | F.col("title").rlike("[\t\r\n]"), "unwritable_title")
+        F.when(~records.title_fits_line(F.col("title")), "unwritable_title")
         .when(~records.is_finite(F.col("rank")), "unwritable_rank")
         .when(has_line_end | ~records.links_survive_packing(F.col("links")), "unwritable_link")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.upserts import UpsertTable
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job whose tables and Spark checkpoint lie together in one folder.
@@ -60,3 +63,4 @@ class StreamJob(ABC):
         """Saving the batch runs its stateful part once, however often ``apply`` reads it."""
         with Scratch(self.spark) as scratch:
             self.apply(scratch.save(rows), batch_id + 1)
+        log.info("applied batch %d to %s", batch_id + 1, self.folder)

@@ -78,7 +78,7 @@ def test_feed_commands_work_on_a_saved_graph(spark, run, tmp_path):
     run("merge-edits @graph @feed")
     run("rerank @graph @feed @moves --iterations 1")
     graph = read_graph_binary(spark, str(tmp_path / "graph"))
-    assert sorted(row[0] for row in rows_of(graph)) == ["A", "B", "C", "D", "Ghost", "New"]
+    assert sorted(row[0] for row in rows_of(graph)) == ["A", "B", "C", "D", "New"]
     assert spark.read.parquet(str(tmp_path / "moves")).count() == 6
     alerts = PageAlertStream(spark, str(tmp_path / "alerts"), graph).result()
     assert rows_of(alerts.select("title", "alert")) == [("E", "deleted")]

@@ -147,6 +147,12 @@ def test_text_records_round_trip_exactly(spark, tmp_path):
     assert sorted(rows_of(read_graph_text(spark, str(tmp_path)))) == sorted(expected)
 
 
+def test_title_with_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    graph = graph_of(spark, {"\ufeffA": [], "\ufeffB": []}).coalesce(1)
+    write_graph_text(graph, str(tmp_path))
+    assert rows_of(read_graph_text(spark, str(tmp_path))) == rows_of(graph)
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_snapshot_round_trips_and_replaces_the_earlier_one(spark, tmp_path, file_format):
     graph = graph_of(spark, ODD_LINKS | {"a\tb": ["x\ny"]}, ODD_RANKS)

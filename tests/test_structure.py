@@ -91,6 +91,13 @@ def test_similar_link_sets_misses_no_pair(pairs, threshold):
     assert_same_rows(rows_of(found), PLAIN.similar_pairs(threshold))
 
 
+def test_families_are_the_connected_groups_of_similar_pages(pairs):
+    alike = PlainGraph((a, b) for a, b, _ in PLAIN.similar_pairs(0.85))
+    families = {node: alike.weak_component(node) for node in alike.nodes}
+    expected = [(node, min(family), len(family)) for node, family in families.items()]
+    assert_same_rows(rows_of(similarity.group_similar_pages(pairs, 0.85)), expected)
+
+
 def test_click_depths(spark, pairs):
     listed = [("a", "P1"), ("a", "P1"), ("a", "Isle0"), ("b", "Side"), ("c", "?"), (None, "P2")]
     expected = []
