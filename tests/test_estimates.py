@@ -61,7 +61,7 @@ def test_target_exactly_at_the_share_is_heavy(spark):
     assert rows_of(found) == [("Edge", 3)]
 
 
-def test_walks_follow_links_and_estimate_ranks(spark, tiny_dir):
+def test_walks_follow_links_and_estimate_ranks(spark, tiny_dir, monkeypatch):
     plain = PlainGraph.load(tiny_dir)
     visits = sorted(rows_of(estimates.sample_surfer_walks(spark, tiny_dir)))
     walks = defaultdict(list)
@@ -76,6 +76,7 @@ def test_walks_follow_links_and_estimate_ranks(spark, tiny_dir):
     counts = Counter(title for *_, title in visits)
     close = [abs(0.075 * counts[n] - rank) <= rank**0.5 for n, rank in plain.limit_ranks().items()]
     assert np.mean(close) >= 0.97
+    monkeypatch.setattr(surfing, "MAX_BROADCAST_WALKERS", 0)
     reordered = table(spark, sorted(plain.edges), "link_pairs").repartition(3)
     assert sorted(rows_of(surfing.sample_walks(reordered))) == visits
 
@@ -105,7 +106,8 @@ def test_reach_by_hops(spark, tiny_dir):
         assert reaches == sorted(reaches) == pytest.approx(expected, rel=0.2)
 
 
-def test_betweenness_is_exact_with_all_origins(spark, salting):
+def test_betweenness_is_exact_with_all_origins(spark, salting, monkeypatch):
+    monkeypatch.setattr(paths, "MANY_VISITED_ROWS", 0)
     found = paths.estimate_betweenness(table(spark, odd_pairs(), "link_pairs"), origins=1000)
     assert dict(rows_of(found)) == pytest.approx(PlainGraph(odd_pairs()).betweenness())
 
