@@ -13,6 +13,7 @@ from tests.builders import (
     SMALL_REPORT,
     arrow_table,
     edit,
+    odd_pairs,
     read_lines,
     rows_of,
     write_lines,
@@ -78,12 +79,29 @@ def test_feed_commands_work_on_a_saved_graph(spark, run, tmp_path):
     run("merge-edits @graph @feed")
     run("rerank @graph @feed @moves --iterations 1")
     graph = read_graph_binary(spark, str(tmp_path / "graph"))
-    assert sorted(row[0] for row in rows_of(graph)) == ["A", "B", "C", "D", "New"]
+    links = {"A": ["B", "C"], "B": ["C"], "C": ["A", "Ghost"], "D": ["New"]}
+    assert dict(rows_of(graph.select("title", "links"))) == links
     assert spark.read.parquet(str(tmp_path / "moves")).count() == 6
     alerts = PageAlertStream(spark, str(tmp_path / "alerts"), graph).result()
     assert rows_of(alerts.select("title", "alert")) == [("E", "deleted")]
 
 
+def test_models_are_trained_measured_and_applied(spark, run, tmp_path):
+    verdicts = [("Farm0", "x", True, False), ("P1", "y", False, False), ("Farm1", "x", True, True)]
+    pq.write_table(arrow_table(odd_pairs(), "link_pairs"), tmp_path / "pairs")
+    pq.write_table(arrow_table(verdicts, "page_reviews"), tmp_path / "verdicts")
+    pq.write_table(arrow_table([edit(1, 0, "D", ["A"])], "page_edits"), tmp_path / "feed")
+    run("learn-spam @pairs @verdicts @spam")
+    run("score-spam @pairs @spam @scores")
+    run("learn-subjects @pairs @verdicts @subjects")
+    run("build-graph @dump @graph")
+    run("suggest-links @graph @feed @links")
+    scores = dict(rows_of(spark.read.parquet(str(tmp_path / "scores"))))
+    assert scores["Farm1"] > 0.5 > scores["P1"]
+    assert read_lines(tmp_path / "subjects/quality") == ['{"held_out_pages":1,"accuracy":1.0}']
+    assert read_lines(tmp_path / "links/quality") == ['{"added_links":1,"suggested_share":1.0}']
+
+
 def test_query_is_found_by_name(spark, run, tiny_dir, tmp_path):
     run(f"query top_pages {tiny_dir} --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10

@@ -14,7 +14,7 @@ from linkloom.sources.upserts import UpsertTable
 from linkloom.streaming.campaigns import LinkBurstStream, TrendingTargetsStream
 from linkloom.streaming.graphs import DumpGraphStream, LatestPagesStream, LiveRanksStream
 from linkloom.streaming.monitoring import HourlyActivityStream, PageAlertStream
-from tests.builders import arrow_table, at, edit, graph_of, rows_of
+from tests.builders import arrow_table, at, edit, graph_of, rows_of, table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 WITHOUT_GRAPH = {
@@ -106,3 +106,16 @@ def test_late_edit_joins_two_bursts_across_midnight(spark, tmp_path):
     joined = inbox.deliver([edit(22, 0, "Early0", ["Spam"], delay=1440)], uncounted)
     assert rows_of(joined) == [("Spam", at(-150), at(34), 11, 10)]
     assert rows_of(inbox.new_job().set_aside().select("edit_id")) == [(21,)]
+
+
+def test_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = LatestPagesStream(spark, str(tmp_path / "job"))
+    query = job.start(stream_files(spark, str(tmp_path / "feed"), "page_edits"), every="1 second")
+    try:
+        for arrival in [edit(2, 5, "A", kind="delete"), edit(1, 0, "A", ["X"], delay=60)]:
+            table(spark, [arrival], "page_edits").write.parquet(str(tmp_path / "feed"), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("A", 2, at(5), True, [], 0)]
