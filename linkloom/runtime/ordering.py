@@ -42,6 +42,26 @@ def with_position(
     return numbered.select(*rows.columns, "position", *sizes)
 
 
+def with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
+    """Add ``before``, the sum of ``amount`` over all earlier rows in ``order``, and its ``total``.
+
+    Ranges of rows are summed in parallel; one row per range, and so per shuffle partition, is all
+    that is broadcast. No two rows may tie in ``order``.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    sums = ranges.groupBy("_range").agg(F.sum(amount).alias("amount"))
+    whole = Window.partitionBy(F.col("_range") >= 0)
+    earlier = F.sum("amount").over(whole.orderBy("_range")) - F.col("amount")
+    shifts = sums.select(
+        "_range", earlier.alias("_shift"), F.sum("amount").over(whole).alias("total")
+    )
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
+    shifted = ranges.join(F.broadcast(shifts), "_range")
+    return shifted.select(*rows.columns, (F.col("_shift") + within).alias("before"), "total")
+
+
 def _number_by_window(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*by)
     position = F.row_number().over(group.orderBy(*order)).cast("long")
