@@ -1,8 +1,8 @@
 """Groups of near copies, by an exact Jaccard join of word shingles over parity sketches.
 
-Texts that share a sketch word are gathered around the first of them, as its circle. Every similar
-pair lies within a circle, and circles are compared in tiles of bounded size that return only the
-links needed to connect them. So a group of copies of any size is never expanded into pairs.
+Texts that share a sketch word are gathered around the first of them, so every similar pair lies in
+one such circle. Within circles, bit sketches connect the texts that might be similar. Only those
+are read again, each once, to verify which of them are.
 """
 
 from __future__ import annotations
@@ -15,22 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.linked_groups import label_groups
-from linkloom.llm.parity_sketches import join_keys, spanning_links
-from linkloom.llm.ragged import bounds_of, list_rows, run_starts, sorted_set
+from linkloom.llm import parity_sketches
+from linkloom.llm.circles import connect_circles, with_label
+from linkloom.llm.ragged import bounds_of, flat_bytes, list_rows, sorted_set
 from linkloom.llm.rows import packed, unpacked
-from linkloom.llm.tasks import Batches, count_slots, small_batches, whole_groups, working_tables
+from linkloom.llm.tasks import Batches, count_slots, small_batches, working_tables
 from linkloom.llm.words import BLANKS, hash_ngrams, hash_strings, split_words
 from linkloom.runtime.ordering import first_per_group
 from linkloom.runtime.scratch import Scratch
 
 # All shingles are counted into this many counters. That orders join keys and affects no result.
 COUNTERS = 1 << 19
-# A circle is cut into chunks of about this much text, and a tile holds two chunks.
-CHUNK_BYTES = 1 << 20
-# What a text adds to its chunk besides its bytes, so that short texts can't crowd one.
-ROW_BYTES = 256
 A_WORD = r"[^\x20\x09-\x0D]"
+SKETCH = "n_shingles BIGINT, band BIGINT, bits BINARY, keys ARRAY<BIGINT>"
 
 
 def label_near_duplicates(
@@ -92,15 +89,25 @@ def _group_texts(docs: DataFrame, words: int, percent: int, doc_id: str, text: s
     numbered = different.sortWithinPartitions("digest").withColumn(
         "node", F.monotonically_increasing_id()
     )
+
+    def by_sketches(tile: pa.RecordBatch, groups: np.ndarray):
+        sketches = flat_bytes(tile["bits"])[0].view(np.uint64).reshape(len(tile), -1)
+        sizes = tile["n_shingles"].to_numpy()
+        return parity_sketches.spanning_links(sketches, sizes, groups, percent)
+
+    def by_shingles(tile: pa.RecordBatch, groups: np.ndarray):
+        return parity_sketches.verified_links(_shingle_sets(tile["text"], words), groups, percent)
+
     with working_tables(docs.sparkSession) as scratch:
         texts = scratch.save(numbered)
         sketched = scratch.save(_sketch(texts, words, percent))
-        sizes = scratch.save(sketched.drop("keys"))
+        sizes = scratch.save(sketched.drop("band", "bits", "keys").distinct())
         circles = scratch.save(_circles(sketched, scratch), replacing=sketched)
-        members = scratch.save(circles.join(texts.select("node", "text"), "node"), replacing=texts)
-        labels = _connect(members, words, percent, scratch)
+        likely = connect_circles(circles, "bits", by_sketches, scratch).toDF("node", "circle")
+        likely = scratch.save(likely.join(texts.select("node", "text"), "node"), replacing=texts)
+        labels = connect_circles(likely, "text", by_shingles, scratch)
 
-        labelled = scratch.save(_with_label(sizes, labels))
+        labelled = scratch.save(with_label(sizes, labels))
         order = F.struct(F.col("first_id").isNull(), "first_id", "digest")
         leaders = scratch.save(labelled.groupBy("label").agg(F.min(order).alias("leader")))
         return scratch.keep(
@@ -128,104 +135,32 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Replace each text by its ``n_shingles`` and its join ``keys``."""
+    """Replace each text by a row of ``SKETCH`` for every band in which it may meet another."""
     counts = count_slots(texts, lambda batch: _counter(_shingles(batch, words)[0]), COUNTERS)
 
+    def sketches(texts: pa.Array):
+        for row, tokens in enumerate(_shingle_sets(texts, words)):
+            for band in parity_sketches.meeting_bands(len(tokens), percent):
+                keys = parity_sketches.join_keys(tokens, counts[_counter(tokens)], band, percent)
+                bits = parity_sketches.bit_sketch(tokens, band)
+                yield row, len(tokens), band, bits.tobytes(), keys
+
     def sketch(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
-            sets = _shingle_sets(batch["text"], words)
-            keys = [join_keys(tokens, counts[_counter(tokens)], percent) for tokens in sets]
+            rows, sizes, bands, bits, keys = map(list, zip(*sketches(batch["text"])))
             keys = list_rows(np.concatenate(keys), bounds_of(list(map(len, keys))))
-            sized = batch.drop_columns("text").append_column("n_shingles", list(map(len, sets)))
-            yield sized.append_column("keys", keys)
+            kept = {name: batch[name].take(rows) for name in batch.column_names if name != "text"}
+            yield pa.record_batch(dict(kept, n_shingles=sizes, band=bands, bits=bits, keys=keys))
 
-    schema = f"{texts.drop('text').schema.toDDL()}, n_shingles BIGINT, keys ARRAY<BIGINT>"
-    return texts.mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, f"{texts.drop('text').schema.toDDL()}, {SKETCH}")
 
 
 def _circles(sketched: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` with every ``circle`` that it is in: the first node of each key it shares."""
-    keys = sketched.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("circle"), F.count("*").alias("nodes"))
+    """Each bit sketch once for every ``circle`` that it is in: the first node of a shared key."""
+    keys = sketched.select("node", "band", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("nodes"))
     shared = scratch.save(shared.where("nodes > 1").drop("nodes"))
-    return keys.join(shared, "key").select("circle", "node").distinct()
-
-
-def _connect(members: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
-    """One ``label`` per group, for the nodes that have a link.
-
-    The first pass settles small circles and connects the bulk of a large one at linear cost. The
-    second compares what is left outside that bulk with all of its circle, so no link is missed.
-    """
-    members = members.withColumn("weight", F.octet_length("text") + ROW_BYTES)
-    sizes = scratch.save(members.groupBy("circle").agg(_chunks(F.sum("weight")).alias("chunks")))
-    ring = _neighbouring_tiles(members.withColumn("label", F.col("node")).join(sizes, "circle"))
-    links = scratch.save(_link_tiles(ring, words, percent))
-    labels = label_groups(links, scratch)
-    large = scratch.save(sizes.where("chunks > 3").select("circle"))
-    if large.isEmpty():
-        return labels
-    unsettled = scratch.save(_with_label(members.join(large, "circle"), labels))
-    more = scratch.save(_link_tiles(_remaining_tiles(unsettled, scratch), words, percent))
-    return labels if more.isEmpty() else label_groups(scratch.together([links, more]), scratch)
-
-
-def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-
-def _chunks(weight: Column) -> Column:
-    return F.ceil(weight / CHUNK_BYTES)
-
-
-def _chunk_among(chunks: str) -> Column:
-    return F.pmod(F.xxhash64("circle", "node"), chunks)
-
-
-def _tile(chunk: Column | str, other: Column | str) -> Column:
-    return F.xxhash64("circle", F.least(chunk, other), F.greatest(chunk, other))
-
-
-def _neighbouring_tiles(members: DataFrame) -> DataFrame:
-    """Pair each chunk with the next, in a ring. Up to three chunks, those are all the pairs."""
-    chunk = _chunk_among("chunks")
-    tiles = F.array(*(_tile(chunk, F.pmod(chunk + step, "chunks")) for step in (-1, 1)))
-    return members.withColumn("tile", F.explode(F.array_distinct(tiles)))
-
-
-def _remaining_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pair each chunk of texts outside their circle's largest group with all its other chunks."""
-    groups = members.groupBy("circle", "label").agg(F.sum("weight").alias("weight"))
-    shapes = groups.groupBy("circle").agg(
-        F.max_by("label", "weight").alias("bulk"),
-        _chunks(F.max("weight")).alias("inner"),
-        _chunks(F.sum("weight") - F.max("weight")).alias("outer"),
-    )
-    in_bulk, outer = F.col("label") == F.col("bulk"), F.col("outer")
-    chunk = F.when(in_bulk, outer + _chunk_among("inner")).otherwise(_chunk_among("outer"))
-    partners = F.when(in_bulk, outer).otherwise(outer + F.col("inner"))
-    return (
-        members.join(scratch.save(shapes.where(outer > 0)), "circle")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where(F.col("other") != chunk)
-        .withColumn("tile", _tile(chunk, "other"))
-    )
-
-
-def _link_tiles(tiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that connect all similar texts of each ``tile`` that don't share a ``label`` yet."""
-
-    def link(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "tile", "text"):
-            sets = _shingle_sets(batch["text"], words)
-            tile, nodes, labels = (batch[name].to_numpy() for name in ("tile", "node", "label"))
-            pairs = [
-                (first + one, first + other)
-                for first, last in pairwise([*run_starts(tile), len(batch)])
-                for one, other in spanning_links(sets[first:last], labels[first:last], percent)
-            ]
-            if pairs:
-                yield pa.record_batch(list(nodes[np.transpose(pairs)]), ["src", "dst"])
-
-    rows = tiles.select("tile", "node", "label", "text").repartition("tile")
-    return rows.sortWithinPartitions("tile").mapInArrow(link, "src BIGINT, dst BIGINT")
+    circle = F.xxhash64("first", "band").alias("circle")
+    members = keys.join(shared, "key").select(circle, "node", "band").distinct()
+    with_bits = members.join(sketched, ["node", "band"])
+    return with_bits.select("circle", "node", "n_shingles", "bits")

@@ -7,7 +7,7 @@ difference. A set is a sorted array of distinct hashes, and a threshold is a who
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -17,9 +17,10 @@ from linkloom.llm.words import chain_hashes
 # The first size band ends here, and each further one is this many times as long.
 FIRST_BAND = 64
 BAND_GROWTH = 4
-# Sketch lengths for each token of a band's largest sets: in words to join, in bits to compare.
-WORDS_PER_TOKEN = 2
-BITS_PER_TOKEN = 8
+# A sketch's places for each token of its band's largest sets, and those of the finer one that is
+# made when the tokens are at hand.
+PLACES_PER_TOKEN = 2
+FINE_PLACES_PER_TOKEN = 8
 
 
 def size_band(size: int) -> int:
@@ -35,20 +36,24 @@ def most_differences(size, other_size, percent: int):
     return (100 - percent) * (size + other_size) // (100 + percent)
 
 
-def join_keys(tokens: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
-    """Words of a set's sketches, one of which every similar set is sure to give as well.
+def meeting_bands(size: int, percent: int) -> Iterator[int]:
+    """The bands that a set is sketched for. Two sets meet in the band of the larger."""
+    band = size_band(size)
+    while band <= size_band(100 * size // percent):
+        yield band
+        band *= BAND_GROWTH
+
+
+def join_keys(tokens: np.ndarray, commonness: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """Words of a set's sketch, one of which every similar set in the band is sure to give too.
 
-    Two sets meet in the band of the larger. If their sketches differ in at most ``d`` words, then
-    among any ``d + 1`` words one is equal. All sets take theirs in the same order, rarest first by
-    each token's ``commonness``, so both take the first equal one, and boilerplate is seldom a key.
+    If two sketches differ in at most ``d`` words, then among any ``d + 1`` words one is equal. All
+    sets take theirs in the same order, rarest first by each token's ``commonness``, so both take
+    the first equal one, and boilerplate is seldom a key.
     """
-    largest = 100 * len(tokens) // percent
-    keys, band = [], size_band(len(tokens))
-    while band <= size_band(largest):
-        needed = most_differences(len(tokens), min(band, largest), percent) + 1
-        keys.append(_rarest_words(tokens, commonness, WORDS_PER_TOKEN * band, needed))
-        band *= BAND_GROWTH
-    return np.concatenate(keys).view(np.int64)
+    largest = min(band, 100 * len(tokens) // percent)
+    needed = most_differences(len(tokens), largest, percent) + 1
+    return _rarest_words(tokens, commonness, PLACES_PER_TOKEN * band, needed).view(np.int64)
 
 
 def _rarest_words(tokens: np.ndarray, commonness: np.ndarray, length: int, needed: int):
@@ -72,27 +77,27 @@ def _places(tokens: np.ndarray, length: int) -> np.ndarray:
     return tokens >> (65 - length.bit_length())
 
 
-def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of packed bits per set, each bit the parity of the tokens that fall on it."""
-    length = BITS_PER_TOKEN * size_band(max(map(len, sets)))
-    places = _places(np.concatenate(sets), length)
-    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    sketches = np.zeros(len(sets) * length // 64, np.uint64)
-    np.bitwise_xor.at(sketches, (rows * length + places.view(np.int64)) >> 6, 1 << (places & 63))
-    return sketches.reshape(len(sets), -1)
+def bit_sketch(tokens: np.ndarray, band: int, places_per_token=PLACES_PER_TOKEN) -> np.ndarray:
+    """The sketch with one bit per place, the parity of its tokens, packed in 64-bit words."""
+    length = places_per_token * band
+    counts = np.bincount(_places(tokens, length).view(np.int64), minlength=length)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
 
 
 def spanning_links(
-    sets: Sequence[np.ndarray], groups: np.ndarray, percent: int
+    sketches: np.ndarray,
+    sizes: np.ndarray,
+    groups: np.ndarray,
+    percent: int,
+    confirm: Callable[[int, int], bool] = lambda one, other: True,
 ) -> Iterator[tuple[int, int]]:
-    """Verified similar pairs, by index: just enough of them to connect all that is connected.
+    """Pairs within the size and Hamming bounds: just enough to connect all that such pairs do.
 
-    Sets with the same value in ``groups`` are known to be connected and aren't compared. The others
-    must pass the size and Hamming bounds before their tokens are counted, closest first.
+    Sets with the same value in ``groups`` are known to be connected and aren't compared. A pair
+    counts only if ``confirm`` agrees, which is asked about the closest first.
     """
-    sketches, groups = bit_sketches(sets), groups.copy()
-    sizes = np.array(list(map(len, sets)))
-    for one in range(1, len(sets)):
+    groups = groups.copy()
+    for one in range(1, len(sizes)):
         others = np.flatnonzero(groups[:one] != groups[one])
         hamming = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         at_least = np.maximum(hamming, np.abs(sizes[others] - sizes[one]))
@@ -101,13 +106,23 @@ def spanning_links(
         others = others[np.argsort(-slack)]
         while len(others):
             other, others = others[0], others[1:]
-            if _similar(sets[one], sets[other], percent):
+            if confirm(one, other):
                 yield one, other
                 groups[groups == groups[one]] = groups[other]
                 others = others[groups[others] != groups[one]]
 
 
-def _similar(tokens: np.ndarray, others: np.ndarray, percent: int) -> bool:
-    both = np.sort(np.concatenate([tokens, others]), kind="stable")
-    shared = np.count_nonzero(both[1:] == both[:-1])
-    return 100 * shared >= percent * (len(both) - shared)
+def verified_links(
+    sets: Sequence[np.ndarray], groups: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """``spanning_links`` for the pairs whose shared tokens really reach the threshold."""
+
+    def similar(one: int, other: int) -> bool:
+        both = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        return 100 * shared >= percent * (len(both) - shared)
+
+    sizes = np.array(list(map(len, sets)))
+    band = size_band(sizes.mean())
+    sketches = np.stack([bit_sketch(tokens, band, FINE_PLACES_PER_TOKEN) for tokens in sets])
+    return spanning_links(sketches, sizes, groups, percent, similar)

@@ -7,8 +7,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm import linked_groups, near_duplicates
-from linkloom.llm.parity_sketches import bit_sketches, join_keys, spanning_links
+from linkloom.llm import circles, linked_groups, near_duplicates
+from linkloom.llm.parity_sketches import bit_sketch, join_keys, meeting_bands, verified_links
 from linkloom.runtime.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, keeps_clashes, multiset, prose, table, with_clashes
@@ -29,17 +29,19 @@ def test_sets_at_the_threshold_share_a_key_and_link(shared, percent, split, hash
     tokens = draw.integers(2**hash_bits, size=100 * shared // percent, dtype=np.uint64)
     own = round(split * (len(tokens) - shared))
     sets = [np.sort(tokens[: own + shared]), np.sort(tokens[own:])]
+    band = min(set.intersection(*(set(meeting_bands(len(it), percent)) for it in sets)))
     # The tokens that they share count as the commonest, so they are the last to be chosen.
-    keys = [join_keys(it, np.isin(it, tokens[own : own + shared]), percent) for it in sets]
+    keys = [join_keys(it, np.isin(it, tokens[own : own + shared]), band, percent) for it in sets]
     assert np.intersect1d(*keys).size
-    assert np.bitwise_count(np.bitwise_xor(*bit_sketches(sets))).sum() <= len(tokens) - shared
-    assert list(spanning_links(sets, np.arange(2), percent)) == [(1, 0)]
+    hamming = np.bitwise_count(bit_sketch(sets[0], band) ^ bit_sketch(sets[1], band)).sum()
+    assert hamming <= len(tokens) - shared
+    assert list(verified_links(sets, np.arange(2), percent)) == [(1, 0)]
 
 
 def test_a_group_of_copies_gives_one_link_per_member():
     tokens = np.random.default_rng(1).integers(2**64, size=400, dtype=np.uint64)
     sets = [np.sort(np.append(tokens[:100], token)) for token in tokens[100:]]
-    assert len(list(spanning_links(sets, np.arange(300), 75))) == 299
+    assert len(list(verified_links(sets, np.arange(300), 75))) == 299
 
 
 def odd_rows() -> list[tuple]:
@@ -81,7 +83,7 @@ def test_one_row_of_each_group_and_all_wordless_rows_stay(spark):
 
 def test_large_circles_lose_no_link(spark, monkeypatch):
     """Pairs that link only with each other lie scattered over a circle of many chunks."""
-    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(circles, "CHUNK_BYTES", 3000)
     shared = prose(80, 1)
     apart = [f"{shared} {prose(16, seed)}" for seed in range(2, 42)]
     texts = [*apart, *(f"{text} more" for text in apart[:20])]
