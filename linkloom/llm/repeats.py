@@ -68,7 +68,8 @@ def find_repeats(
         anchor_width = (width + 2) // 3
         suspects = _with_repeated_anchor(texts, width, anchor_width, scratch)
         stretches = _in_small_groups(_cut_out(texts, suspects, width), width, anchor_width, scratch)
-        ranges = suspects.drop("key").unionByName(_unique_windows(stretches, width))
+        ranges = suspects.select(*ROW_KEY, F.inline("places")).drop("key")
+        ranges = ranges.unionByName(_unique_windows(stretches, width))
         edges = ranges.select(*ROW_KEY, F.expr("explode(array(start, start + windows)) AS edge"))
         edges = scratch.keep(edges.groupBy(*ROW_KEY).agg(F.collect_list("edge").alias("edges")))
 
@@ -95,7 +96,7 @@ def remove_repeats(
 def _with_repeated_anchor(
     texts: DataFrame, width: int, anchor_width: int, scratch: Scratch
 ) -> DataFrame:
-    """The places of the stretches whose anchor occurs again. The others would be alone in a shard."""
+    """Per row, the ``places`` of the stretches whose anchor occurs again; others can't repeat."""
 
     def anchor(batches: Batches) -> Batches:
         for batch in small_batches(batches, "bytes"):
@@ -107,12 +108,13 @@ def _with_repeated_anchor(
     counts = anchored.groupBy("key").agg(F.sum("anchors").alias("anchors"))
     repeated = scratch.save(counts.where("anchors > 1").select("key"))
     # Repeated rows have one key, so their stretches are listed once.
-    suspects = anchored.drop("anchors").join(repeated, "key", "semi").distinct()
-    return scratch.save(suspects, replacing=anchored)
+    places = F.collect_set(F.struct("start", "windows", "key"))
+    suspects = anchored.join(repeated, "key", "semi").groupBy(*ROW_KEY)
+    return scratch.save(suspects.agg(F.sort_array(places).alias("places")), replacing=anchored)
 
 
-def _cut_out(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """The bytes of the stretches at these places."""
+def _cut_out(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """The bytes of the stretches at the suspects' places."""
 
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches, "bytes"):
@@ -120,11 +122,8 @@ def _cut_out(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
             owner = batch["places"].value_parent_indices().to_numpy()
             yield _stretch_rows(batch, owner, start, windows + width - 1, key)
 
-    listed = places.groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "windows", "key")).alias("places")
-    )
     whole = texts.withColumns({"start": F.lit(0), "copies": F.lit(1).cast("long")})
-    return whole.join(listed, ROW_KEY).mapInArrow(cut, CUT_OUT)
+    return whole.join(suspects, ROW_KEY).mapInArrow(cut, CUT_OUT)
 
 
 def _in_small_groups(
