@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from linkloom.functions.arrays import computed_once
 from linkloom.llm.rows import ROW_KEY, packed, row_key, unpacked
 from linkloom.llm.tasks import working_tables
-from linkloom.runtime.scratch import Scratch
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same words before A to Z are put in lower case, which counting them doesn't need.

@@ -87,17 +87,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Write the conversations as token sequences, and sum up each as it reads back from there."""
-    vocabulary = read_rank_file()
-    parts = format_conversations(turns, vocabulary)
-    return digest_conversations(save_table(parts, new_folder(turns.sparkSession, "chat")), vocabulary)
+    vocabulary, folder = read_rank_file(), new_folder(turns.sparkSession, "chat")
+    parts = save_table(format_conversations(turns, vocabulary), folder)
+    return digest_conversations(parts, vocabulary)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encode_texts(read_corpus(spark, data_dir), read_rank_file(), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -53,7 +53,7 @@ def find_repeats(
 
     A byte repeats if it lies in ``width`` bytes that also start anywhere else in the input, in the
     same text or another. Overlapping occurrences count, none crosses the end of a text, and all
-    are removed. With ``whole_characters``, ``kept`` also loses the rest of a character that was cut.
+    are removed. With ``whole_characters``, ``kept`` also loses the rest of a cut character.
 
     A null text is empty, and a text shorter than ``width`` loses nothing. Repeated rows are copies
     of each other. Ids only help to spread the work, so they may be null or repeated. Texts of any
@@ -183,7 +183,7 @@ def _unique_windows(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _unique_in_shard(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """A window is unique if neither neighbour in the suffix array shares ``width`` bytes with it."""
+    """A window is unique if it shares ``width`` bytes with neither suffix array neighbour."""
     data, byte_bounds = flat_bytes(shard["bytes"])
     symbols = np.insert(data.astype(np.uint16) + SEPARATOR + 1, byte_bounds[1:], SEPARATOR)
     symbols[-1] = 0

@@ -78,7 +78,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
         return F.struct(*(value.cast("long").alias(name) for value, name in named))
 
     def step(before: Column, at: Column) -> Column:
-        # Bits that were already read don't matter any more, so whole values are mirrored or swapped.
+        # Bits already read don't matter any more, so whole values are mirrored or swapped.
         after = before
         for number, axis in enumerate(axes):
             mirrored, swapped = [before[name] for name in axes], [before[name] for name in axes]

@@ -50,7 +50,7 @@ def test_equal_windows_share_a_key_wherever_they_stand(texts, anchor_width, slac
         for at in range(start, start + windows):
             keys[texts[owner][at : at + width]].add(key)
             places.append((owner, at))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert places == [(n, at) for n, it in enumerate(texts) for at in range(len(it) - width + 1)]
     assert all(len(given_keys) == 1 for given_keys in keys.values())
 
 
