@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import spam, subjects, suggestions
 from linkloom.plans import models
+from linkloom.runtime.scratch import Scratch
 from linkloom.sources.tables import read_snapshot, read_table
 from tests.brute_force import PlainGraph
-from tests.builders import graph_of, read_lines, rows_of, table
+from tests.builders import edit, graph_of, read_lines, rows_of, table
 
 
 @pytest.fixture
@@ -107,3 +108,22 @@ def test_linked_pages_get_close_vectors(spark, small_dir):
         if src not in (dst, other) and other not in plain.targets[src]
     ]
     assert np.mean(closer) >= 0.85
+
+
+def test_edits_change_nothing_but_the_check(spark, tmp_path):
+    chance = random.Random(0)
+    names = [f"P{number}" for number in range(60)]
+    graph = graph_of(spark, {name: ["Hub", *chance.sample(names, 5)] for name in names})
+    runs = []
+    for edits in ([], [edit(1, 0, "P0", names)]):
+        feed = table(spark, edits, "page_edits")
+        runs.append(sorted(rows_of(suggestions.learn_suggestions(graph, feed, str(tmp_path)))))
+    assert [row[:-1] for row in runs[0]] == [row[:-1] for row in runs[1]]
+    assert [{row[0] for row in rows if row[-1]} for rows in runs] == [set(), {"P0"}]
+
+
+def test_every_link_to_a_hub_is_walked_at_the_same_cost(spark):
+    links = spark.range(1, 3001).selectExpr("id AS src", "0L AS dst")
+    with Scratch(spark) as scratch:
+        walks = rows_of(suggestions.shared_neighbours(links, scratch).groupBy("src").count())
+    assert dict(walks) == dict.fromkeys(range(1, 3001), suggestions.SECOND_STEPS)
