@@ -71,6 +71,12 @@ def _ingest(spark: SparkSession, **paths: str) -> None:
         print(*row, sep="\t")
 
 
+def _publish(spark: SparkSession, **settings: str) -> None:
+    """Put a saved graph at a path for other tools, and show what they find there."""
+    for name, figure in exchange.publish_graph(spark, **settings).first().asDict().items():
+        print(name, figure, sep="\t")
+
+
 def _merge_edits(spark: SparkSession, graph_path: str, feed_path: str) -> None:
     """Apply a Parquet change feed to a saved graph."""
     graph, feed = read_graph_binary(spark, graph_path), spark.read.parquet(feed_path)
@@ -197,6 +203,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "import-text": (exchange.import_text, "input_path output_path quarantine_path --strict"),
     "update-text": (exchange.update_text, "input_path output_path quarantine_path --damping"),
     "convert": (exchange.convert_snapshot, "input_path output_path --from-format --to-format"),
+    "publish": (_publish, "graph_path output_path --to-format"),
     "merge-edits": (_merge_edits, "graph_path feed_path"),
     "rerank": (_rerank, "graph_path feed_path output_path --iterations --damping"),
     "learn-spam": (_learn_spam, "pairs_path verdicts_path output_path"),

@@ -8,7 +8,7 @@ from linkloom.functions.ranks import DAMPING
 from linkloom.operators.ranking import pagerank_step
 from linkloom.operators.records import first_record_per_title, malformed_records, valid_records
 from linkloom.runtime import files
-from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.scratch import Scratch, materialize
 from linkloom.sources.graph_binary import read_graph_binary, save_graph
 from linkloom.sources.graph_text import read_graph_records, read_graph_text, write_graph_text
 
@@ -72,6 +72,21 @@ def convert_snapshot(
     return save_graph(read_graph_binary(spark, input_path, from_format), output_path, to_format)
 
 
+def publish_graph(
+    spark: SparkSession, graph_path: str, output_path: str, to_format: str = "parquet"
+) -> DataFrame:
+    """Put a saved graph at a path for other tools, and count in one row what they find there."""
+    published = convert_snapshot(spark, graph_path, output_path, "parquet", to_format)
+    figures = published.selectExpr(
+        "count(*) AS record_count",
+        "count(DISTINCT title) AS title_count",
+        "count_if(size(links) = 0) AS dangling_count",
+        "coalesce(sum(size(links)), 0) AS link_count",
+        "coalesce(sum(rank), 0d) AS total_rank",
+    )
+    return materialize(figures)
+
+
 def _check_paths(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
 ) -> None:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.pages import classify_lines
 from linkloom.runtime import files
 from linkloom.runtime.scratch import Scratch
-from linkloom.sources.dumps import corpus_folders, read_dumps
+from linkloom.sources.dumps import corpus_folders, read_dumps, replace_corpora
 
 ARTICLES, QUARANTINE = "articles", "quarantine"
 LINE_SCHEMA = "corpus STRING, title STRING, status STRING, line STRING"
@@ -26,8 +24,8 @@ def ingest_dumps(spark: SparkSession, input_path: str, output_path: str) -> Data
     is_article = F.col("status") == "article"
     with Scratch(spark) as scratch:
         lines = scratch.save(classify_lines(read_dumps(spark, folders)))
-        _replace_corpora(lines.where(is_article), f"{output_path}/{ARTICLES}", folders)
-        _replace_corpora(lines.where(~is_article), f"{output_path}/{QUARANTINE}", folders)
+        replace_corpora(lines.where(is_article), f"{output_path}/{ARTICLES}", folders)
+        replace_corpora(lines.where(~is_article), f"{output_path}/{QUARANTINE}", folders)
     return account_for_lines(spark, output_path).where(F.col("corpus").isin(list(folders)))
 
 
@@ -42,19 +40,3 @@ def account_for_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count_distinct("title").alias("title_count"),
         F.sum(F.octet_length("line")).alias("byte_count"),
     )
-
-
-def _replace_corpora(lines: DataFrame, table: str, corpora: Collection[str]) -> None:
-    """Spark replaces only the partitions that get rows, so one that gets none is written empty."""
-    emptied = {
-        corpus: folder
-        for corpus, folder in corpus_folders(lines.sparkSession, table).items()
-        if corpus in corpora
-    }
-    if emptied:
-        for (corpus,) in lines.select("corpus").distinct().collect():
-            emptied.pop(corpus, None)
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("corpus").parquet(table)
-    for folder in emptied.values():
-        lines.drop("corpus").limit(0).write.mode("overwrite").parquet(folder)

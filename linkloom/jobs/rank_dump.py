@@ -72,7 +72,8 @@ def _rank_through_text(
     write_graph_text(graph, folder)
     for _ in range(iterations):
         previous, folder = folder, scratch.new_path()
-        write_graph_text(pagerank_step(read_graph_text(scratch.spark, previous), damping), folder)
+        records = read_graph_text(scratch.spark, previous)
+        write_graph_text(pagerank_step(records, damping, senders=records), folder)
         scratch.discard(previous)
     ranks = graph_ranks(read_graph_text(scratch.spark, folder))
     return RankedDump(scratch.keep(quantize_ranks(ranks)), scratch.keep(_unwritable_titles(graph)))
@@ -98,5 +99,5 @@ def rank_dumps(
     with Scratch(spark) as scratch:
         ranks = rank_each_corpus(read_dumps(spark, input_paths), iterations, damping)
         ranking = scratch.keep(quantize_ranks(ranks))
-    write_corpus_reports(ranking, output_path)
+    write_corpus_reports(ranking, output_path, input_paths)
     return ranking

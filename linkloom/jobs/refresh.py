@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.functions.ranks import DAMPING
 from linkloom.operators.edits import apply_edits, rank_moves
+from linkloom.operators.graph import require_unique_titles
 from linkloom.operators.ranking import check_settings, pagerank
 from linkloom.runtime.scratch import Scratch, materialize
 from linkloom.sources.graph_binary import save_graph
@@ -16,6 +17,7 @@ def merge_edits(graph: DataFrame, feed: DataFrame, graph_path: str) -> DataFrame
 
     ``graph`` may be the one saved at ``graph_path``. Merging the same edits again changes nothing.
     """
+    require_unique_titles(graph)
     merged = materialize(apply_edits(graph, feed))
     save_graph(merged, graph_path)
     return merged
@@ -33,8 +35,10 @@ def refresh_ranks(
     Only pages are saved, so that the next refresh doesn't mistake a mere target for one.
     """
     check_settings(iterations, damping)
+    require_unique_titles(graph)
     with Scratch(graph.sparkSession) as scratch:
         merged = scratch.save(apply_edits(graph, feed).drop("outcome"))
         ranks = pagerank(merged, iterations, damping)
+        moves = scratch.keep(rank_moves(graph, ranks))
         save_graph(merged.drop("rank").join(ranks, "title"), graph_path)
-        return scratch.keep(rank_moves(graph, ranks))
+        return moves

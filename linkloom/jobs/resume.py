@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.ranks import DAMPING
 from linkloom.operators.graph import graph_ranks
 from linkloom.operators.network import Network
-from linkloom.operators.ranking import Surfer, check_settings
+from linkloom.operators.ranking import Surfer, apply_damping, check_settings
 from linkloom.operators.report import quantize_ranks
 from linkloom.runtime import files
 from linkloom.sources.graph_binary import read_graph_binary
@@ -50,11 +50,12 @@ def resumable_ranks(
 
     with Network.from_graph(graph) as network:
         surfer = Surfer.uniform(network, damping)
-        start = network.nodes.select("id", "rank")
-        load = spark.read.schema(start.schema).parquet
-        ranks = load(found.path) if found else start
+        first = apply_damping(network.nodes, damping).select("id", "rank")
+        load = spark.read.schema(first.schema).parquet
+        ranks = load(found.path) if found else None
         for number in range(resumed_from + 1, iterations + 1):
-            ranks = load(updates.add(number, surfer.update(ranks).write.parquet, **run).path)
+            updated = first if number == 1 else surfer.update(ranks)
+            ranks = load(updates.add(number, updated.write.parquet, **run).path)
             updates.discard_before(number)
             log.info("saved update %d of %d in %s", number, iterations, state_path)
             if on_saved:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.ranks import DAMPING
-from linkloom.operators.graph import build_link_graph, graph_from_pairs, graph_ranks
+from linkloom.operators.graph import (
+    build_link_graph,
+    graph_from_pairs,
+    graph_ranks,
+    require_unique_titles,
+)
 from linkloom.operators.ranking import advance_graph
 from linkloom.operators.report import quantize_ranks
 from linkloom.runtime import files
@@ -47,5 +52,6 @@ def sort_graph(
     """Write the report of a saved graph's ranks as they are."""
     files.require_apart(spark, output_path, input_path)
     ranking = quantize_ranks(graph_ranks(read_graph_binary(spark, input_path)))
+    require_unique_titles(ranking)
     write_report(ranking, output_path, single_file)
     return ranking

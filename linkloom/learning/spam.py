@@ -78,7 +78,7 @@ def spam_quality(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row: how often a held-out spam page outscores a sound one, ties counting half."""
     judged = scores.join(verdicts.where("held_out AND is_spam IS NOT NULL"), "title")
     ties = (
-        with_position(judged.select("spam_score", "is_spam"), ["spam_score"])
+        with_position(judged.select("spam_score", "title", "is_spam"), ["spam_score", "title"])
         .groupBy("spam_score")
         .agg(
             F.avg("position").alias("place"),

@@ -37,6 +37,19 @@ def dedupe_pages(adjacency: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return kept.select(*by, "title", F.size("links").alias("out_degree"), "links")
 
 
+def one_record_per_title(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Keep each title's record with the smallest sorted links, then the smallest count."""
+    record = F.struct(F.sort_array("links").alias("sorted"), "out_degree", "links", "rank")
+    kept = graph.groupBy(*by, "title").agg(F.min(record).alias("record"))
+    return kept.select(*by, "title", "record.*").select(*by, *GRAPH_COLUMNS)
+
+
+def require_unique_titles(graph: DataFrame) -> None:
+    """Refuse a graph, such as a freshly imported one, in which a title has several records."""
+    if repeated := graph.groupBy("title").count().where("count > 1").first():
+        raise ValueError(f"{repeated.title!r} has several records; a rank update leaves only one")
+
+
 def seed_ranks(adjacency: DataFrame) -> DataFrame:
     return adjacency.withColumn("rank", F.lit(SEED_RANK))
 
@@ -110,6 +123,7 @@ def graph_nodes(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     is_page = F.col("slot") == 0
     return ends.groupBy(*by, "title").agg(
         F.bool_or(is_page).alias("has_page"),
+        F.count_if(is_page).alias("records"),
         F.sum(F.when(is_page, F.col("rank")).otherwise(0.0)).alias("rank"),
         F.max(F.when(is_page, F.col("out_degree")).otherwise(0)).alias("out_degree"),
         F.count_if(~is_page).alias("in_degree"),

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import complete_pairs, graph_edges, graph_nodes
+from linkloom.operators.graph import complete_pairs, graph_edges, graph_nodes, one_record_per_title
 from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.skew import SALT, HotKeys, partitions_for, salted_join, shuffle_partitions
 
@@ -113,12 +113,15 @@ class Network:
         """A graph's links, each with the ``share`` of its source's rank that it carries.
 
         Nodes have the columns of ``graph_nodes``. The graphs of different ``by`` groups become
-        unconnected parts of one network, so a large group is spread like any other data.
+        unconnected parts of one network, so a large group is spread like any other data. Where a
+        title has several records, all count for ``inbound`` but only one gives edges.
         """
         with Scratch(graph.sparkSession) as scratch:
             graph = scratch.save(graph)
             nodes = scratch.save(graph_nodes(graph, by))
             ids = NodeIds.assign(nodes, by)
+            if not nodes.where("records > 1").isEmpty():
+                graph = scratch.save(one_record_per_title(graph, by), replacing=graph)
             edges = graph_edges(graph, by).select(
                 ids.of("src").alias("src"),
                 ids.of("dst").alias("dst"),
@@ -215,9 +218,9 @@ def degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
-def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+def at_both_ends(edges: DataFrame, values: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add each column ``c`` of a table with one row per ``id`` as ``src_c`` and ``dst_c``."""
-    hot = HotKeys.find(edges.select(F.explode(F.array("src", "dst")).alias("id")), ["id"])
+    hot = hot or HotKeys.find(edges.select(F.explode(F.array("src", "dst")).alias("id")), ["id"])
     for end in ("src", "dst"):
         names = [end if column == "id" else f"{end}_{column}" for column in values.columns]
         edges = salted_join(edges, values.toDF(*names), end, hot=hot)

@@ -67,7 +67,7 @@ def with_target_rank(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def rank_bands(ranks: DataFrame, bands: int = 100) -> DataFrame:
     """Cut the pages, highest first, into equal bands, and show the rank that each band holds."""
-    placed = with_position(ranks.select("rank"), [F.desc("rank")], size="pages")
+    placed = with_position(ranks.select("rank", "title"), [F.desc("rank"), "title"], size="pages")
     band = F.expr(f"int({bands:d} * (position - 1) div pages) + 1").alias("band")
     totals = placed.groupBy(band).agg(
         F.count("*").alias("page_count"),
@@ -91,7 +91,8 @@ def correlate_rank_with_in_degree(graph: DataFrame, by: str, iterations: int = 1
 
 def spearman(rows: DataFrame, by: str, first: str, second: str) -> DataFrame:
     """Per group, the correlation of two columns' places; null if either column is constant."""
-    rows = materialize(rows)
+    # The number tells tied rows apart, so that a common value doesn't land in one task.
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
     cells = materialize(rows.groupBy(by, first, second).agg(F.count("*").alias("weight")))
     for column, place in ((first, "x"), (second, "y")):
         cells = salted_join(cells, _centred_places(rows, by, column, place), [by, column])
@@ -106,7 +107,8 @@ def spearman(rows: DataFrame, by: str, first: str, second: str) -> DataFrame:
 
 def _centred_places(rows: DataFrame, by: str, column: str, name: str) -> DataFrame:
     """For each value, the average place of its rows minus that of the whole group."""
-    placed = with_position(rows.select(by, column), [column], [by], size="size")
+    order = [column, "row_no"]
+    placed = with_position(rows.select(by, *order), order, [by], size="size")
     offset = (F.min("position") + F.max("position") - F.max("size") - 1) / 2
     return placed.groupBy(by, column).agg(offset.alias(name))
 

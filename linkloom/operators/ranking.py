@@ -19,6 +19,7 @@ from linkloom.operators.graph import (
     graph_nodes,
     graph_ranks,
     no_links,
+    one_record_per_title,
 )
 from linkloom.operators.network import EdgeLayout, Network
 from linkloom.operators.report import quantize_ranks, sort_ranking, top_pages_by
@@ -70,10 +71,12 @@ def pagerank_step(
 ) -> DataFrame:
     """One update that keeps the links, so its result can be updated again.
 
-    ``senders`` are the records that pass rank on, where these aren't just the graph's rows.
+    Every record passes rank on, and one per title stays. A caller whose ``graph`` already has one
+    per title gives the records that pass rank on as ``senders``.
     """
-    edges = graph_edges(graph if senders is None else senders)
-    merged = merge_inbound(graph, sum_inbound(edge_contributions(edges)))
+    if senders is None:
+        graph, senders = one_record_per_title(graph), graph
+    merged = merge_inbound(graph, sum_inbound(edge_contributions(graph_edges(senders))))
     return apply_damping(merged, damping).select(*GRAPH_COLUMNS)
 
 
@@ -81,13 +84,15 @@ class Surfer:
     """Updates one or several rank vectors over a network, with one shuffle per update.
 
     ``damping`` maps each rank column to its damping. ``base`` has those columns per ``id`` and
-    says where the surfer restarts; a node without a row has 0.
+    says where the surfer restarts; a node without a row has 0. Any other columns of ``base`` tell
+    separate surfers apart.
     """
 
     def __init__(self, moves: EdgeLayout, base: DataFrame, damping: Mapping[str, float]):
         restarts = [(restart_chance(d) * F.col(rank)).alias(rank) for rank, d in damping.items()]
         self._moves = moves
-        self._restarts = base.select("id", *restarts)
+        self._key = [column for column in base.columns if column not in damping]
+        self._restarts = base.select(*self._key, *restarts)
         self._followed = [d * F.col("share") * F.col(rank) for rank, d in damping.items()]
         self._sums = [F.sum(rank).alias(rank) for rank in damping]
 
@@ -101,8 +106,8 @@ class Surfer:
         return cls(moves, network.constant("rank"), {"rank": damping})
 
     def update(self, ranks: DataFrame) -> DataFrame:
-        followed = self._moves.send(ranks).select("id", *self._followed)
-        return self._restarts.union(followed).groupBy("id").agg(*self._sums)
+        followed = self._moves.send(ranks).select(*self._key, *self._followed)
+        return self._restarts.union(followed).groupBy(*self._key).agg(*self._sums)
 
 
 def pagerank(
@@ -133,7 +138,8 @@ def advance_graph(graph: DataFrame, iterations: int, damping: float = DAMPING) -
     """``pagerank`` with the links put back, so that the result is a graph again."""
     if iterations == 1:
         return pagerank_step(graph, damping)
-    return _with_links(pagerank(graph, iterations, damping), graph).select(*GRAPH_COLUMNS)
+    ranks = pagerank(graph, iterations, damping)
+    return _with_links(ranks, one_record_per_title(graph)).select(*GRAPH_COLUMNS)
 
 
 def rank_pages(lines: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:

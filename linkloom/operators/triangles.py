@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.network import Network, at_both_ends, degrees, turned_unless
 from linkloom.runtime.scratch import materialize
+from linkloom.runtime.skew import HotKeys
 
 
 def count_triangles(pairs: DataFrame) -> DataFrame:
@@ -23,11 +24,12 @@ def network_triangles(network: Network) -> DataFrame:
     """
     neighbours = network.neighbours()
     sizes = materialize(degrees(neighbours))
-    couples = at_both_ends(neighbours.where("src < dst"), sizes)
+    hubs = HotKeys.find(neighbours, ["src"])
+    couples = at_both_ends(neighbours.where("src < dst"), sizes, hubs)
     upward = materialize(turned_unless(couples, F.expr("src_degree <= dst_degree")))
     lists = upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
     counts = (
-        at_both_ends(upward, materialize(lists))
+        at_both_ends(upward, materialize(lists), hubs)
         .select("src", "dst", F.explode(F.array_intersect("src_above", "dst_above")).alias("apex"))
         .select(F.explode(F.array("src", "dst", "apex")).alias("id"))
         .groupBy("id")

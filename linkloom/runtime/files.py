@@ -25,6 +25,14 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders in ``path`` that readers take as data."""
+    system, located = locate(spark, path)
+    entries = system.listStatus(located) if system.exists(located) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
     """The full, encoded addresses of the files and folders that a path or pattern names."""
     system, located = locate(spark, pattern)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,24 @@ def corpus_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {_corpus_of(name): f"{root}/{name}" for name in names}
 
 
+def replace_corpora(
+    rows: DataFrame, root: str, corpora: Collection[str], file_format: str = "parquet"
+) -> None:
+    """Write ``rows`` into one folder per ``corpus``, in place of what the named corpora had there.
+
+    Spark replaces only the partitions that get rows, so one that gets none is written empty.
+    """
+    existing = corpus_folders(rows.sparkSession, root)
+    emptied = {corpus: folder for corpus, folder in existing.items() if corpus in corpora}
+    if emptied:
+        for (corpus,) in rows.select("corpus").distinct().collect():
+            emptied.pop(corpus, None)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("corpus").save(root, file_format)
+    for folder in emptied.values():
+        rows.drop("corpus").limit(0).write.mode("overwrite").save(folder, file_format)
+
+
 def _corpus_of(folder_name: str) -> str:
     if folder_name == _UNNAMED_PARTITION:
         return ""

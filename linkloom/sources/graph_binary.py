@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,44 +10,44 @@ from pyspark.sql import functions as F
 from linkloom.functions import records
 from linkloom.operators.graph import GRAPH_COLUMNS
 from linkloom.operators.records import strict_graph, unpack_values
+from linkloom.runtime import files
 from linkloom.sources.versions import Versions
 
 FORMATS = ("parquet", "sequencefile")
 
 _SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 _TEXT = "org.apache.hadoop.io.Text"
+_REFUSE_EXISTING_OUTPUT = "spark.hadoop.validateOutputSpecs"
 
 
 def write_graph_binary(graph: DataFrame, path: str, file_format: str = "parquet") -> str:
-    """Save the graph as the current snapshot at ``path``; return the folder with its part files.
+    """Save the graph as part files directly at ``path``, in place of any there; return ``path``.
 
-    The snapshot takes the place of the earlier one only once it is complete, so ``graph`` may be
-    computed from that one, and a stop in the middle leaves it readable.
+    ``graph`` may be computed from the earlier graph, which isn't touched until that has succeeded.
     """
     _check_format(file_format)
-    graph = graph.select(*GRAPH_COLUMNS)
-    write = graph.write.parquet if file_format == "parquet" else _sequence_file_writer(graph)
-    versions = Versions(graph.sparkSession, path)
-    return versions.add(versions.next_number(), write).path
+    write = _write_parquet if file_format == "parquet" else _write_sequence_files
+    write(graph.select(*GRAPH_COLUMNS), path)
+    return path
 
 
 def read_graph_binary(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Load the current snapshot at ``path``, or a plain folder of part files from another job."""
+    """Load the part files at ``path``, or their spare copy if a write stopped in the middle."""
     _check_format(file_format)
-    current = Versions(spark, path).latest()
-    folder = current.path if current else path
     if file_format == "parquet":
+        spare = _spare_copies(spark, path).latest()
+        folder = spare.path if spare and spare.details["needed"] else path
         return spark.read.parquet(folder).select(*GRAPH_COLUMNS)
     keyed = spark.createDataFrame(
-        spark.sparkContext.sequenceFile(folder), "title STRING, value STRING", verifySchema=False
+        spark.sparkContext.sequenceFile(path), "title STRING, value STRING", verifySchema=False
     )
     return strict_graph(unpack_values(keyed), F.concat_ws(" -> ", "title", "value"))
 
 
 def save_graph(graph: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a snapshot and return the graph as it loads from there."""
-    folder = write_graph_binary(graph, path, file_format)
-    return read_graph_binary(graph.sparkSession, folder, file_format)
+    write_graph_binary(graph, path, file_format)
+    return read_graph_binary(graph.sparkSession, path, file_format)
 
 
 def _check_format(file_format: str) -> None:
@@ -55,11 +55,49 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
 
 
-def _sequence_file_writer(graph: DataFrame) -> Callable[[str], None]:
+def _spare_copies(spark: SparkSession, path: str) -> Versions:
+    return Versions(spark, f"{path.rstrip('/')}.spare")
+
+
+def _write_parquet(graph: DataFrame, path: str) -> None:
+    """Overwriting isn't atomic, so a complete copy lies beside the path for as long as it takes."""
+    spark = graph.sparkSession
+    spares = _spare_copies(spark, path)
+    number = spares.next_number()
+    if number == 0 and not files.exists(spark, path):
+        graph.write.parquet(path)
+        return
+    spare = spares.add(number, graph.write.parquet, needed=True)
+    spark.read.schema(graph.schema).parquet(spare.path).write.mode("overwrite").parquet(path)
+    if number > 0:
+        # The copy that a stopped run left is not this run's to remove, so it is marked as outdated.
+        spares.add(number + 1, lambda _: None, needed=False)
+    spares.discard_before(number + 1)
+
+
+def _write_sequence_files(graph: DataFrame, path: str) -> None:
+    """Write over every earlier part file, with an empty one where the graph has too few parts."""
+    context = graph.sparkSession.sparkContext
+    earlier = files.visible_names(graph.sparkSession, path)
+    if not all(re.fullmatch(r"part-\d{5,}", name) for name in earlier):
+        raise ValueError(f"{path} holds other files than SequenceFiles, so it can't be replaced")
+    keyed = _packed_records(graph).rdd.map(tuple)
+    parts = max((int(name.removeprefix("part-")) + 1 for name in earlier), default=0)
+    if parts > keyed.getNumPartitions():
+        keyed = keyed.union(context.parallelize([], parts - keyed.getNumPartitions()))
+    settings = context._jsc.sc().conf()
+    before = settings.get(_REFUSE_EXISTING_OUTPUT, "true")
+    settings.set(_REFUSE_EXISTING_OUTPUT, "false")
+    try:
+        keyed.saveAsHadoopFile(path, _SEQUENCE_FILE_FORMAT, _TEXT, _TEXT)
+    finally:
+        settings.set(_REFUSE_EXISTING_OUTPUT, before)
+
+
+def _packed_records(graph: DataFrame) -> DataFrame:
     """Spark writes SequenceFiles only from RDDs; the packing itself stays an expression."""
     links = F.col("links")
     packed = records.packed_value(F.col("rank"), F.col("out_degree"), links)
     failure = F.raise_error(F.format_string("the links of %s can't be packed as text", "title"))
     value = F.when(records.links_survive_packing(links), packed).otherwise(failure)
-    keyed = graph.select("title", value).rdd.map(tuple)
-    return lambda folder: keyed.saveAsHadoopFile(folder, _SEQUENCE_FILE_FORMAT, _TEXT, _TEXT)
+    return graph.select("title", value)

@@ -2,29 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Collection
+from contextlib import closing
 
-from linkloom.operators.report import format_report, report_order, sort_ranking
+from pyspark.sql import DataFrame, SparkSession
+
+from linkloom.operators.report import format_report, sort_ranking
+from linkloom.runtime import files
+from linkloom.sources.dumps import replace_corpora
 
 
 def write_report(ranking: DataFrame, path: str, single_file: bool = True) -> None:
     """Write the report into the folder ``path``, replacing an earlier one.
 
-    One file has one writer. For a large graph turn ``single_file`` off: the ranking is then sorted
-    and written in parallel, as part files whose name order is the report's order.
+    It is sorted, formatted and written in parallel, as part files whose name order is the report's
+    order. For a ``single_file`` their bytes are then joined, which only one writer can do.
     """
+    format_report(sort_ranking(ranking)).select("report_line").write.mode("overwrite").text(path)
     if single_file:
-        ordered = ranking.repartition(1).sortWithinPartitions(*report_order())
-    else:
-        ordered = sort_ranking(ranking)
-    format_report(ordered).select("report_line").write.mode("overwrite").text(path)
+        _join_written_parts(ranking.sparkSession, path)
 
 
-def write_corpus_reports(ranking: DataFrame, path: str) -> None:
+def write_corpus_reports(ranking: DataFrame, path: str, corpora: Collection[str] = ()) -> None:
     """Write each corpus's report as ordered part files in ``path/corpus=<name>``.
 
-    Only the reports of the corpora in ``ranking`` are replaced.
+    Only the reports of the corpora in ``ranking`` are replaced, and those of the named ``corpora``
+    even if they have no page left.
     """
     lines = format_report(sort_ranking(ranking, ["corpus"])).select("corpus", "report_line")
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("corpus").text(path)
+    replace_corpora(lines, path, corpora, "text")
+
+
+def _join_written_parts(spark: SparkSession, path: str) -> None:
+    """Stream the parts that were just written into one file, which takes their place."""
+    names = files.visible_names(spark, path)
+    if len(names) < 2:
+        return
+    names.sort(key=lambda name: int(re.match(r"part-(\d+)", name)[1]))
+    parts = [files.locate(spark, f"{path}/{name}")[1] for name in names]
+    system, joined = files.locate(spark, f"{path}/_joined")
+    with closing(system.create(joined, False)) as whole:
+        for part in parts:
+            with closing(system.open(part)) as piece:
+                piece.transferTo(whole)
+    for part in parts:
+        system.delete(part, False)
+    if not system.rename(joined, parts[0]):
+        raise OSError(f"the report is complete, but is still named {path}/_joined")

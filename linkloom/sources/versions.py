@@ -36,6 +36,7 @@ class Versions:
         self._spark = spark
         self._root = root
         self._written: list[Version] = []
+        self._made_root = False
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions; partly written ones are passed over."""
@@ -58,6 +59,7 @@ class Versions:
     def add(self, number: int, write: Callable[[str], None], **details: Any) -> Version:
         """Let ``write`` fill a new folder, then publish it as version ``number``."""
         version = Version(number, self.attempt_path(number), details)
+        self._made_root |= not files.exists(self._spark, self._root)
         write(version.path)
         files.write_note(self._spark, f"{version.path}/{_DETAILS_FILE}", json.dumps(details))
         files.write_note(self._spark, f"{version.path}/{_COMPLETE_FILE}")
@@ -71,3 +73,6 @@ class Versions:
                 system, located = files.locate(self._spark, path)
                 system.delete(located, True)
             self._written.remove(version)
+        if self._made_root and not files.folder_names(self._spark, self._root):
+            system, root = files.locate(self._spark, self._root)
+            system.delete(root, False)
