@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.flooding import Flood
-from linkloom.operators.network import Network, at_both_ends, both_ways, relabelled
-from linkloom.operators.paths import breadth_first
+from linkloom.operators.network import Network, at_both_ends, both_ways, relabelled, reversed_edges
+from linkloom.operators.paths import fewest_clicks
 from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch
 
 # Trimming goes on while it leaves less than this share of the edges.
@@ -46,24 +46,23 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
             .orderBy(F.desc("size"), "first_title")
             .limit(1)
         )
-        searches = F.explode(F.lit(["in", "out", "attached"])).alias("search")
-        levels = breadth_first(
-            network.layout(both_ways(network.links_between_pages(), "forward")),
-            labels.join(largest, "label", "semi").select(searches, "id"),
-            "search",
-            network.scratch,
-            follow=F.expr("search = 'attached' OR forward = (search = 'out')"),
+        scratch, links = network.scratch, network.links_between_pages()
+        core = scratch.save(labels.join(largest, "label", "semi").select("id"))
+        islands = scratch.save(merge_connected(links, scratch))
+        attached = islands.join(islands.join(core, "id").select("label").limit(1), "label", "semi")
+        zone = (
+            F.when(F.col("clicks_out") == 0, "core")
+            .when(F.col("clicks_in") > 0, "in")
+            .when(F.col("clicks_out") > 0, "out")
+            .when(F.col("label").isNotNull(), "attached")
+            .otherwise("apart")
         )
-        reached = network.scratch.together(levels)
-        zones = reached.groupBy("id").agg(
-            F.when(F.min("depth") == 0, "core")
-            .when(F.bool_or(F.col("search") == "in"), "in")
-            .when(F.bool_or(F.col("search") == "out"), "out")
-            .otherwise("attached")
-            .alias("zone")
+        return scratch.keep(
+            network.titled(attached, "left")
+            .join(fewest_clicks(links, core).toDF("id", "clicks_out"), "id", "left")
+            .join(fewest_clicks(reversed_edges(links), core).toDF("id", "clicks_in"), "id", "left")
+            .select("title", zone.alias("zone"))
         )
-        placed = network.titled(zones, "left").select("title", "zone")
-        return network.scratch.keep(placed.fillna({"zone": "apart"}))
 
 
 def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.chains import without_trees
 from linkloom.operators.network import EdgeLayout, Network, at_both_ends, degrees, with_loops
 from linkloom.runtime.scratch import Scratch
 
@@ -20,9 +21,11 @@ def find_core_numbers(pairs: DataFrame) -> DataFrame:
     Estimates start at the degree, and fall while a node has fewer neighbours at its level than that
     level asks for (Montresor, De Pellegrini and Miorandi, 2013). A few full recounts make the large
     falls. The many small ones that follow are tracked with counters, so only changes are sent.
+    Chains and trees, along which a fall would pass one node at a time, are cut off beforehand.
     """
     with Network.from_pairs(pairs) as network:
-        scratch, neighbours = network.scratch, network.neighbours()
+        scratch, all_neighbours = network.scratch, network.neighbours()
+        neighbours = without_trees(all_neighbours, scratch)
         recount = partial(_recount, network.layout(neighbours))
         cores = degrees(neighbours).toDF("id", "core")
         while True:
@@ -30,8 +33,9 @@ def find_core_numbers(pairs: DataFrame) -> DataFrame:
             cores = _follow_small_falls(neighbours, scratch.save(ceilings))
             if cores.where(F.col("core") <= F.col("ceiling") - WATCHED_LEVELS).isEmpty():
                 break
-        core_number = F.coalesce("core", F.lit(0)).cast("int").alias("core_number")
-        return scratch.keep(network.titled(cores, "left").select("title", core_number))
+        nodes = network.titled(cores, "left").join(degrees(all_neighbours), "id", "left")
+        core_number = "int(coalesce(core, int(degree IS NOT NULL))) AS core_number"
+        return scratch.keep(nodes.selectExpr("title", core_number))
 
 
 def _recount(layout: EdgeLayout, cores: DataFrame) -> DataFrame:

@@ -123,3 +123,22 @@ class PlainGraph:
             )
             for node in self.nodes
         }
+
+    def betweenness_by_levels(self) -> dict[str, float]:
+        """The same values by Brandes's method on arrays, which manages some thousand nodes."""
+        index = {node: place for place, node in enumerate(self.nodes)}
+        src, dst = np.array([(index[a], index[b]) for a, b in self.edges]).T.copy()
+        totals = np.zeros(len(index))
+        for origin in range(len(index)):
+            paths, credits, levels = np.zeros(len(index)), np.zeros(len(index)), []
+            paths[origin] = 1
+            frontier = paths > 0
+            while frontier.any():
+                leaving = np.flatnonzero(frontier[src])
+                levels.append(leaving[paths[dst[leaving]] == 0])
+                arrived = np.bincount(dst[levels[-1]], paths[src[levels[-1]]], len(index))
+                paths, frontier = paths + arrived, arrived > 0
+            for a, b in ((src[level], dst[level]) for level in reversed(levels[1:])):
+                credits += np.bincount(a, paths[a] / paths[b] * (1 + credits[b]), len(index))
+            totals += credits
+        return dict(zip(self.nodes, totals))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from linkloom.runtime import skew
+from linkloom.runtime.scratch import Scratch
 from linkloom.session import build_session
 
 
@@ -31,14 +32,33 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
+
+
+@pytest.fixture
+def saved_tables(monkeypatch) -> list:
+    """Gets an entry for every working table that is written, so that rounds can be counted."""
+    saved, save = [], Scratch.save
+
+    def recorded(*arguments, **options):
+        saved.append(save(*arguments, **options))
+        return saved[-1]
+
+    monkeypatch.setattr(Scratch, "save", recorded)
+    return saved
 
 
 @pytest.fixture

@@ -108,14 +108,29 @@ def test_reach_by_hops(spark, tiny_dir):
 
 def test_betweenness_is_exact_with_all_origins(spark, salting, monkeypatch):
     monkeypatch.setattr(paths, "MANY_VISITED_ROWS", 0)
-    found = paths.estimate_betweenness(table(spark, odd_pairs(), "link_pairs"), origins=1000)
-    assert dict(rows_of(found)) == pytest.approx(PlainGraph(odd_pairs()).betweenness())
-
-
-def test_sampled_betweenness_finds_the_bridges(spark, tiny_dir):
-    expected = PlainGraph.load(tiny_dir).betweenness()
-    found = dict(rows_of(estimates.approx_bridge_pages(spark, tiny_dir)))
-    assert np.corrcoef([found[node] for node in expected], list(expected.values()))[0, 1] > 0.9
+    rows = rows_of(paths.estimate_betweenness(table(spark, odd_pairs(), "link_pairs"), error=0))
+    plain = PlainGraph(odd_pairs())
+    assert {title: value for title, value, _ in rows} == pytest.approx(plain.betweenness())
+    assert plain.betweenness_by_levels() == pytest.approx(plain.betweenness())
+    assert all(standard_error == 0 for *_, standard_error in rows)
+
+
+def test_sampled_betweenness_keeps_its_bound_and_finds_the_bridges(spark, small_dir):
+    plain = PlainGraph.load(small_dir)
+    truth = plain.betweenness_by_levels()
+    rows = rows_of(estimates.approx_bridge_pages(spark, small_dir))
+    pairs = sum(map(bool, plain.targets.values())) * len(plain.nodes)
+    assert len(rows) == len(truth)
+    assert all(abs(value - truth[title]) <= 0.05 * pairs for title, value, _ in rows)
+    first = sorted(rows, key=lambda row: -row[1])[:20]
+    assert len({row[0] for row in first} & set(sorted(truth, key=truth.get)[-20:])) >= 17
+    assert all(abs(value - truth[title]) <= 4 * error for title, value, error in first)
+
+
+def test_the_sample_follows_from_the_error():
+    assert paths.origins_needed(10**12, 0.05, 0.95) == 738
+    assert paths.origins_needed(10**12, 0.01, 0.99) == 26_492
+    assert paths.origins_needed(20, 0.05, 0.95) == 20
 
 
 def test_similar_link_sets_of_the_sample_table(spark, small_dir):

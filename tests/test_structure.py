@@ -1,5 +1,7 @@
 """Graph algorithms against brute force, on an odd link table and with hot keys salted."""
 
+import random
+
 import pytest
 
 from linkloom.operators import components, cores, link_counts, paths, similarity, triangles
@@ -129,3 +131,16 @@ def test_communities_are_modular_connected_and_repeatable(spark, tiny_dir):
         assert (name, size) == (members[0], len(members)) and name in plain.weak_component(title)
     reordered = table(spark, sorted(plain.edges), "link_pairs").repartition(3)
     assert_same_rows(rows_of(find_communities(reordered)), rows)
+
+
+def test_cocitation_through_many_overlapping_lists(spark):
+    chance, targets = random.Random(0), [f"T{number}" for number in range(80)]
+    links = [(f"List{n}", dst) for n in range(40) for dst in chance.sample(targets, 30)]
+    plain = PlainGraph(links)
+    expected = [
+        (node, place, *related)
+        for node in plain.nodes
+        for place, related in enumerate(plain.most_cocited(node), 1)
+    ]
+    found = most_cocited(table(spark, links, "link_pairs"), list_page_size=10)
+    assert_same_rows(rows_of(found), expected)
