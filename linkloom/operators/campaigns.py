@@ -19,7 +19,9 @@ BURST_GAP = timedelta(minutes=30)
 
 def new_links(edits: DataFrame, graph: DataFrame) -> DataFrame:
     """One ``target`` row for each link of an edit that the stored graph lacks for that page."""
-    compared = salted_join(edits, graph.selectExpr("title", "links AS stored"), "title", "left")
+    # Spark can broadcast a small batch's titles here, so that the graph's lists stay in place.
+    edited = graph.join(edits.select("title"), "title", "semi")
+    compared = salted_join(edits, edited.selectExpr("title", "links AS stored"), "title", "left")
     added = F.array_except("links", F.coalesce("stored", no_links()))
     return compared.select("edit_id", "edited_at", "title", F.explode(added).alias("target"))
 

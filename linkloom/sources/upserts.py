@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.sources.versions import Version, Versions
 
 REMOVED = "_removed"
+ROWS_PER_BUCKET = 1_000_000
 _BATCH = "_batch"
+_BUCKET = "key_bucket"
 
 
 class UpsertTable:
     """One row per ``key``, stored as a full version followed by versions with only the changes.
 
     A batch therefore writes as much as it changes, not the table. After ``merge_every`` such
-    batches the changes are folded into a new full version.
+    batches the changes are folded into a new full version. That is divided into buckets by key, so
+    that looking up a few keys reads only theirs.
     """
 
     def __init__(
@@ -38,6 +42,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._combine(self._live_versions())
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that have the key of one of these, which should be cheap to read."""
+        return self._combine(self._live_versions(), only=rows.select(*self._key))
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace the rows with these keys, unless the table already holds this batch.
 
@@ -51,11 +59,22 @@ class UpsertTable:
         if 0 < len(live) <= self._merge_every:
             self._versions.add(batch, changes.write.parquet, full=False)
         elif live:
-            self._versions.add(batch, self._combine(live, changes).write.parquet, full=True)
+            self._add_full(self._combine(live, changes), batch)
             # The versions just merged stay until the next merge, for readers still at work.
             self._versions.discard_before(live[-1].number)
         else:
-            self._versions.add(batch, self._remaining(changes).write.parquet, full=True)
+            self._add_full(self._remaining(changes), batch)
+
+    def _add_full(self, rows: DataFrame, batch: int) -> None:
+        buckets = math.ceil(rows.count() / ROWS_PER_BUCKET)
+        writer = rows.write
+        if buckets > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            writer = dealt.write.partitionBy(_BUCKET)
+        self._versions.add(batch, writer.parquet, full=True, buckets=buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
 
     def _live_versions(self) -> list[Version]:
         """The versions from the newest back to the last full one."""
@@ -66,15 +85,28 @@ class UpsertTable:
                 break
         return live
 
-    def _combine(self, live: Sequence[Version], changes: DataFrame | None = None) -> DataFrame:
+    def _combine(
+        self,
+        live: Sequence[Version],
+        changes: DataFrame | None = None,
+        only: DataFrame | None = None,
+    ) -> DataFrame:
         if not live:
             nothing = F.lit(None).cast(StructType.fromDDL(self._schema)).alias("row")
-            return self._spark.range(0).select(nothing).select("row.*")
+            return self._spark.range(0).select(nothing).select("row.*").limit(0)
         *later, full = live
         table = self._spark.read.schema(self._schema).parquet(full.path)
+        if only is not None:
+            if (buckets := full.details.get("buckets", 1)) > 1:
+                touched = only.select(self._bucket(buckets)).distinct().collect()
+                table = table.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+            table = table.join(only, self._key, "semi")
+        table = table.select(*self._columns)
         if later:
             reader = self._spark.read.schema(f"{self._schema}, {REMOVED} BOOLEAN, {_BATCH} BIGINT")
             saved = reader.parquet(*(version.path for version in later))
+            if only is not None:
+                saved = saved.join(only, self._key, "semi")
             changes = saved if changes is None else saved.union(changes)
         if changes is None:
             return table

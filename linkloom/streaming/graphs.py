@@ -1,4 +1,7 @@
-"""Streams that keep link graphs and ranks current."""
+"""Streams that keep link graphs and ranks current.
+
+They keep no state in Spark: a batch is merged with the rows that the saved table has for its keys.
+"""
 
 from __future__ import annotations
 
@@ -32,15 +35,16 @@ class DumpGraphStream(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            article_links(stream)
-            .groupBy("corpus", "title")
-            .agg(F.min("links").alias("links"), F.count("*").alias("line_count"))
-            .withColumn("out_degree", F.size("links"))
-        )
+        return article_links(stream).select("corpus", "title", "links")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._graph.upsert(rows, batch)
+        saved = self._graph.look_up(rows).drop("out_degree")
+        pages = (
+            saved.unionByName(rows.withColumn("line_count", F.lit(1)))
+            .groupBy("corpus", "title")
+            .agg(F.min("links").alias("links"), F.sum("line_count").alias("line_count"))
+        )
+        self._graph.upsert(pages.withColumn("out_degree", F.size("links")), batch)
 
     def result(self) -> DataFrame:
         return self._graph.read()
@@ -54,10 +58,10 @@ class LatestPagesStream(StreamJob):
         self._pages = self.table("pages", _PAGE_SCHEMA, ["title"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return last_edits(valid_edits(stream))
+        return valid_edits(stream).drop("received_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._pages.upsert(rows, batch)
+        self._pages.upsert(last_edits(self._pages.look_up(rows).unionByName(rows)), batch)
 
     def result(self) -> DataFrame:
         return self._pages.read().withColumn("out_degree", F.size("links"))
@@ -101,11 +105,10 @@ class LiveRanksStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Ranks go first: until they hold the batch, the pages must show the earlier state."""
         edits = materialize(last_edits(rows))
-        old = materialize(self._pages.read().join(edits.select("title"), "title", "semi"))
+        old = materialize(self._pages.look_up(edits))
         new = materialize(last_edits(old.unionByName(edits)))
         change = materialize(self._summed(_gifts(new, 1).union(_gifts(old, -1))))
-        touched = self._nodes.read().join(change.select("title"), "title", "semi")
-        nodes = self._summed(touched.unionByName(change))
+        nodes = self._summed(self._nodes.look_up(change).unionByName(change))
         self._nodes.upsert(nodes.withColumn(REMOVED, F.expr("pages = 0 AND in_degree = 0")), batch)
         self._pages.upsert(new, batch)
 

@@ -60,7 +60,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Saving the batch runs its stateful part once, however often ``apply`` reads it."""
+        """Saving the batch parses its input once, however often ``apply`` reads it."""
         with Scratch(self.spark) as scratch:
             self.apply(scratch.save(rows), batch_id + 1)
         log.info("applied batch %d to %s", batch_id + 1, self.folder)

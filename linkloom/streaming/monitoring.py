@@ -88,13 +88,14 @@ class PageAlertStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Only alerts that the table lacks are written, so an edit delivered again raises none."""
-        alerts = (
-            salted_join(materialize(rows.distinct()), self._watched, "title")
+        edited = self._watched.join(rows.select("title"), "title", "semi")
+        alerts = materialize(
+            salted_join(materialize(rows.distinct()), edited, "title")
             .withColumn("kept_links", F.size(F.array_intersect("links", "stored")))
             .where("is_deleted OR 2 * kept_links < stored_links")
             .withColumn("alert", F.when(F.col("is_deleted"), "deleted").otherwise("stripped"))
         )
-        self._alerts.upsert(alerts.join(self._alerts.read(), "edit_id", "anti"), batch)
+        self._alerts.upsert(alerts.join(self._alerts.look_up(alerts), "edit_id", "anti"), batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
