@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkloom.jobs import refresh
+from linkloom.jobs import exchange, refresh
 from linkloom.operators import edits
-from linkloom.operators.ranking import pagerank
+from linkloom.operators.ranking import pagerank, pagerank_step
 from linkloom.operators.records import links_as_text
 from linkloom.operators.report import quantize_ranks, top_pages_by
 from linkloom.plans import sql
 from linkloom.runtime.scratch import new_folder
+from linkloom.sources.graph_binary import read_graph_binary, save_graph
 from linkloom.sources.tables import read_snapshot, read_table, save_table
 
 
@@ -32,6 +34,37 @@ SELECT title, rank, len(links)::INT AS out_degree, {sql.joined("links")} AS link
 FROM merged"""
 
 
+def publish_current_graph(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Store, edit and update one graph, publish it after each run, and count what readers find."""
+    graph, feed = _graph_and_feed(spark, data_dir)
+    stored, output = new_folder(spark, "graph"), new_folder(spark, "published")
+
+    def publish(run_no: int) -> DataFrame:
+        figures = exchange.publish_graph(spark, stored, output, file_format)
+        return figures.select(F.lit(run_no).alias("run_no"), "*")
+
+    save_graph(graph, stored)
+    first = publish(1)
+    refresh.merge_edits(read_graph_binary(spark, stored), feed, stored)
+    second = publish(2)
+    save_graph(pagerank_step(read_graph_binary(spark, stored)), stored)
+    return first.union(second).union(publish(3))
+
+
+PUBLISH_CURRENT_GRAPH_SQL = f"""
+WITH {sql.VALID_EDITS}, {sql.graph("SELECT 0 AS part, * FROM merged")}, {sql.updates(1)},
+published AS (
+  SELECT 1 AS run_no, title, stored_rank AS rank, out_degree FROM graph_snapshot
+  UNION ALL SELECT 2, title, rank, len(links) FROM merged
+  UNION ALL SELECT 3, title, ranking.rank, out_degree FROM ranking JOIN nodes USING (title))
+SELECT run_no, count(title) AS record_count, count(DISTINCT title) AS title_count,
+       count(*) FILTER (out_degree = 0) AS dangling_count,
+       coalesce(sum(out_degree), 0)::BIGINT AS link_count, coalesce(sum(rank), 0) AS total_rank
+FROM (VALUES (1), (2), (3)) runs(run_no) LEFT JOIN published USING (run_no) GROUP BY run_no"""
+
+
 def link_changes_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the edits added and removed."""
     return edits.link_changes(*_graph_and_feed(spark, data_dir))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import rank_analysis, ranking, report
+from linkloom.jobs.editions import write_edition
+from linkloom.operators import rank_analysis, ranking, report, search
 from linkloom.operators.graph import build_link_graph
 from linkloom.plans import sql
-from linkloom.sources.tables import read_table
+from linkloom.runtime.scratch import new_folder
+from linkloom.sources.tables import read_table, save_table
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,45 @@ filings AS (
 SELECT category, count(*) AS page_count, sum(rank) AS total_rank,
        arg_min(title, position) AS top_title
 FROM filings JOIN ranking USING (title) WHERE category <> '' GROUP BY category"""
+
+
+def export_offline_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the highest articles that fit a quarter of the dump's size as a dump, and list them."""
+    return write_edition(read_table(spark, data_dir, "dump_lines"), new_folder(spark, "edition"))
+
+
+EXPORT_OFFLINE_EDITION_SQL = f"""
+WITH {sql.DUMP_GRAPH}, {sql.updates(10)},
+pages AS (
+  SELECT title, min(line_id) AS line_id FROM article_lists JOIN graph USING (title, links)
+  GROUP BY title),
+taken AS (
+  SELECT row_number() OVER best AS position, title, line_id, rank_e5, byte_count,
+         (sum(byte_count) OVER best)::BIGINT AS total_bytes
+  FROM (SELECT *, strlen(line) + 1 AS byte_count FROM pages JOIN dump_lines USING (line_id))
+  JOIN ranking USING (title) WINDOW best AS (ORDER BY rank_e5 DESC, title)
+  QUALIFY total_bytes <= sum(byte_count) OVER () // 4)
+SELECT *, (SELECT count(*)::INT FROM edges WHERE src = taken.title
+           AND dst IN (SELECT title FROM pages EXCEPT SELECT title FROM taken)) AS lost_links
+FROM taken"""
+
+
+def search_index_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an index of every word of the articles, and give each word's ten highest pages."""
+    index = search.index_words(read_table(spark, data_dir, "dump_lines"))
+    return search.best_pages(save_table(index, new_folder(spark, "word-index")))
+
+
+# Unicode's two special cases of lower case, which DuckDB leaves out: a final sigma and a dotted I.
+_LOWER_WORD = r"lower(replace(regexp_replace(word, '(\pL)Σ($|\pN)', '\1ς\2', 'g'), 'İ', 'i̇'))"
+
+SEARCH_INDEX_BY_RANK_SQL = rf"""
+WITH {sql.DUMP_GRAPH}, {sql.updates(10)},
+words AS (
+  SELECT title, unnest(regexp_extract_all(
+    title || ' ' || regexp_extract(line, '<text[^>]*>(.*?)(</text>|$)', 1), '[\pL\pM\p{{Nd}}]+'
+  )) AS word FROM articles)
+SELECT word, (row_number() OVER (PARTITION BY word ORDER BY rank_e5 DESC, title))::INT AS position,
+       title, rank_e5, count(*) OVER (PARTITION BY word) AS page_count
+FROM (SELECT DISTINCT title, {_LOWER_WORD} AS word FROM words)
+JOIN (SELECT title, rank_e5 FROM ranking) USING (title) QUALIFY position <= 10"""

@@ -17,5 +17,6 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_rows_give_no_rows(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+def test_no_rows_give_no_rows_or_zero_figures(spark, empty_dir, name):
+    figures = {"publish_current_graph": [(run_no, 0, 0, 0, 0, 0.0) for run_no in (1, 2, 3)]}
+    assert all_queries()[name](spark, empty_dir).collect() == figures.get(name, [])
