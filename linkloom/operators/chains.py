@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.network import degrees
+from linkloom.operators.network import degrees, reversed_edges
 from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
 
@@ -40,7 +40,20 @@ def without_trees(neighbours: DataFrame, scratch: Scratch) -> DataFrame:
         remaining = scratch.save(pruned.select("src", "dst"), replacing=remaining)
 
 
-def _trace_back(links: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+def without_loose_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links less the one-way chains that begin or end nowhere, and so lie on no cycle."""
+    for _ in ("beginnings", "ends"):
+        entered = links.selectExpr("dst AS id").distinct()
+        traced = _trace_back(links, entered.limit(0), scratch, most_sources=1)
+        loose = salted_join(traced, entered.toDF("src"), "src", "anti")
+        kept = links.join(loose.selectExpr("tail AS src", "dst"), ["src", "dst"], "anti")
+        links = scratch.save(reversed_edges(kept), replacing=traced)
+    return links
+
+
+def _trace_back(
+    links: DataFrame, starts: DataFrame, scratch: Scratch, most_sources: int = 2
+) -> DataFrame:
     """The links ``tail, dst`` that only one link leads into, short of turning straight back.
 
     Each is followed backwards for as long as that holds, but not past a start: to ``src``, at a
@@ -50,7 +63,7 @@ def _trace_back(links: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFr
     sources = links.groupBy(F.col("dst").alias("id")).agg(
         F.count("*").alias("in_degree"), F.array(F.min("src"), F.max("src")).alias("sources")
     )
-    narrow = sources.where("in_degree <= 2").join(starts, "id", "anti")
+    narrow = sources.where(F.col("in_degree") <= most_sources).join(starts, "id", "anti")
     traced = scratch.save(
         salted_join(links, narrow.withColumnRenamed("id", "src"), "src")
         .withColumn("ways_in", F.array_remove(F.array_distinct("sources"), F.col("dst")))

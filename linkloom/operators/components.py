@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.chains import without_loose_chains
 from linkloom.operators.flooding import Flood
 from linkloom.operators.network import Network, at_both_ends, both_ways, relabelled, reversed_edges
 from linkloom.operators.paths import fewest_clicks
@@ -90,7 +91,7 @@ def _strong_labels(network: Network) -> DataFrame:
     Nodes that disagree on either can't share one, so the edges between them are dropped, and all
     the pieces that remain are flooded again at once.
     """
-    edges = network.links_between_pages()
+    edges = without_loose_chains(network.links_between_pages(), network.scratch)
     found = edges.limit(0).toDF("id", "label")
     ways = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
     while not edges.isEmpty():
