@@ -93,8 +93,13 @@ def test_probability_ranks_sum_to_one(spark, salting):
     assert sum(rank for _, rank in rows_of(ranks)) == pytest.approx(1.0)
 
 
-def test_topics_do_not_depend_on_the_pass_they_are_in(spark, monkeypatch):
-    monkeypatch.setattr(rank_variants, "GROUPS_PER_PASS", 2)
+def test_any_number_of_topics_is_ranked(spark):
+    listed = spark.range(20_000).selectExpr("string(id) AS topic", "'A' AS title")
+    found = rank_variants.topic_ranks(table(spark, [("A", "B")], "link_pairs"), listed, 1)
+    assert found.count() == 40_000
+
+
+def test_topics_with_odd_names_stay_apart(spark):
     pairs = table(spark, [("A", "B"), ("B", "C"), ("C", "D")], "link_pairs")
     listed = [("id", "A"), ("ID", "A"), ("ID", "B"), ("a.`b`", "D"), ("none", "?"), (None, "A")]
     found = rank_variants.topic_ranks(pairs, table(spark, listed, "topic_pages"), iterations=1)
