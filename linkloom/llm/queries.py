@@ -29,7 +29,8 @@ CONTEXT_TOKENS = 1024
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards clustered by language, source and length, and list them."""
-    sharded = hilbert_shards(read_corpus(spark, data_dir), SHARD_DIMENSIONS, SHARDS)
+    docs = read_corpus(spark, data_dir)
+    sharded = hilbert_shards(docs, SHARD_DIMENSIONS, SHARDS, size="n_chars")
     return write_shards(sharded, new_folder(spark, "shards")).select(
         "doc_id",
         (_byte_count() + 8).alias("size"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from linkloom.runtime.ordering import with_running_total
 from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.skew import shuffle_partitions
 
+# What a row costs its task besides its ``size``, so that empty rows can't crowd one.
+ROW_BYTES = 64
+
 
 def hilbert_shards(
     docs: DataFrame,
@@ -21,6 +24,7 @@ def hilbert_shards(
     shards: int,
     tie_break: str = "doc_id",
     bits: int = 8,
+    size: Column | str | None = None,
 ) -> DataFrame:
     """Add each row's ``curve`` index, its ``shard`` and its gapless ``slot`` there, all from 0.
 
@@ -29,6 +33,9 @@ def hilbert_shards(
     and cut into runs whose lengths differ by one at most. Only keys are sorted to find the cuts;
     whole rows are shuffled once, and a hot cell spreads over tasks and shards like any other rows.
 
+    ``size`` gives about each row's bytes. Long rows lie together on the curve, so tasks then get
+    equal bytes instead of equal rows. It changes no result, and counts as 0 if null or negative.
+
     Null is the lowest value of a column. Rows that tie in all keys, such as repeated ones, take
     neighbouring slots. With fewer rows than shards, some shards are empty. Texts play no part.
     """
@@ -36,20 +43,21 @@ def hilbert_shards(
         raise ValueError("sharding needs a shard, and between 1 and 63 bits over all dimensions")
     cells = []
     for name in dimensions:
-        cuts = _equal_runs(docs.select(F.struct(F.col(name).alias("value")).alias("key")), 2**bits)
-        run = _run_number(F.struct(F.col(name).alias("value")), cuts)
-        cells.append(_pick([cut.run for cut in cuts], run))
+        value = F.struct(F.col(name).alias("value"))
+        cuts = _equal_runs(docs.select(value.alias("key"), F.lit(1).alias("weight")), 2**bits)
+        cells.append(_pick([cut.run for cut in cuts], _run_number(value, cuts)))
     key = F.struct(hilbert_index(cells, bits).alias("curve"), F.col(tie_break).alias("tie"))
-    keyed = packed(docs, computed_once(key).alias("key"))
+    extra = F.lit(0) if size is None else F.greatest(size, F.lit(0)).cast("long")
+    keyed = packed(docs, computed_once(key).alias("key"), (ROW_BYTES + extra).alias("weight"))
 
-    ranges = _equal_runs(keyed.select("key"), shuffle_partitions(docs))
-    total = ranges[0].total if ranges else 1
+    ranges = _equal_runs(keyed, shuffle_partitions(docs))
+    *starts, total = accumulate((cut.rows for cut in ranges), initial=0)
     dealt = keyed.withColumn("range", _run_number(F.col("key"), ranges))
     within = F.row_number().over(Window.partitionBy("range").orderBy("key.curve", "key.tie")) - 1
     placed = (
         dealt.repartitionById(max(1, len(ranges)), "range")
-        .withColumn("position", _pick([cut.before for cut in ranges], F.col("range")) + within)
-        .withColumn("shard", F.expr(f"position * {shards} DIV {total}"))
+        .withColumn("position", _pick(starts, F.col("range")) + within)
+        .withColumn("shard", F.expr(f"position * {shards} DIV {max(1, total)}"))
     )
     slot = F.expr(f"position - (shard * {total} + {shards - 1}) DIV {shards}")
     return unpacked(
@@ -98,15 +106,16 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 
 def _equal_runs(keys: DataFrame, runs: int) -> list[Row]:
-    """Cut the sorted column ``key`` into at most ``runs`` runs with equal numbers of rows.
+    """Cut the sorted column ``key`` into at most ``runs`` runs of about equal ``weight``.
 
-    Gives one row per ``run``: its first ``key``, the rows ``before`` it, and their ``total``.
+    Gives one row per ``run``, with its first ``key`` and its number of ``rows``.
     """
+    sums = keys.groupBy("key").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
+    # A corpus's bytes times its tasks can exceed 64 bits.
+    run = F.expr(f"CAST(before AS DECIMAL(20)) * {runs} DIV total AS run")
     with Scratch(keys.sparkSession):
-        counted = with_running_total(keys.groupBy("key").count(), ["key"], "count")
-        firsts = counted.groupBy(F.expr(f"before * {runs} DIV total AS run"), "total").agg(
-            F.min("key").alias("key"), F.min("before").alias("before")
-        )
+        weighed = with_running_total(sums, ["key"], "weight")
+        firsts = weighed.groupBy(run).agg(F.min("key").alias("key"), F.sum("rows").alias("rows"))
         return sorted(firsts.collect(), key=lambda first: first.run)
 
 

@@ -51,6 +51,18 @@ def test_hot_cells_nulls_and_repeated_rows_spread_evenly(spark):
     assert max(multiset(placed, "task").values()) < len(rows) / 6
 
 
+def test_sizes_even_out_the_tasks_and_change_no_place(spark):
+    rows = [(n, "", "a", 1e6 if n % 10 == 0 else 10.0, None) for n in range(800)]
+    docs = table(spark, [*rows, (800, "", "a", None, None), (801, "", "a", -1e9, None)], SCHEMA)
+    plain = hilbert_shards(docs, ["size"], 5, bits=4).collect()
+    weighed = hilbert_shards(docs, ["size"], 5, bits=4, size="size")
+    weighed = weighed.withColumn("task", F.spark_partition_id()).collect()
+    place = ("doc_id", "shard", "slot")
+    assert multiset(weighed, *place) == multiset(plain, *place)
+    long_rows = Counter(row.task for row in weighed if row.size == 1e6)
+    assert len(long_rows) == 8 and max(long_rows.values()) <= 11
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_shards(spark, count):
     docs = table(spark, [(n, "", "a", 1.0, None) for n in range(count)], SCHEMA)
