@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.examples import known_labels, sample_texts
-from linkloom.llm.linear_models import FEATURES, SparseRows, TextClassifier, sigmoid
+from linkloom.llm.linear_models import FEATURE_BITS, FEATURES, SparseRows, TextClassifier, sigmoid
 from linkloom.llm.ragged import bounds_of, flat_lists, list_rows, owners
 from linkloom.llm.tasks import Texts, count_slots, map_texts, working_tables
 from linkloom.llm.words import BLANKS_AND_PUNCTUATION, hash_strings, split_words
@@ -22,7 +22,7 @@ from linkloom.llm.words import BLANKS_AND_PUNCTUATION, hash_strings, split_words
 # The score from which a text counts as toxic.
 TOXIC_FROM = 0.5
 # A word's beginnings of these lengths are features too, so that its other forms are recognised.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 6)
 # The model weighs at most this many cues: features whose documents seem to be mostly toxic.
 MAX_CUES = 2048
 MIN_TOXIC_SHARE = 0.7
@@ -65,13 +65,29 @@ def fit_toxicity(
 
 
 def words_and_stems(texts: pa.Array) -> SparseRows:
-    """Which words and word beginnings each text has, so that a long text can't dilute an insult."""
+    """Which words and word beginnings each text has, and which of them it has more than once.
+
+    All values are 1, so a long text can't dilute an insult. Harmless texts mention some words that
+    toxic ones keep returning to, so a repeat is a feature of its own.
+    """
     words, bounds = split_words(texts, BLANKS_AND_PUNCTUATION)
-    lowered = pc.utf8_lower(words.dictionary)
-    forms = [lowered, *(pc.utf8_slice_codeunits(lowered, 0, length) for length in STEM_LENGTHS)]
-    hashes = np.concatenate([hash_strings(form)[words.indices] for form in forms])
-    counts = SparseRows.counting(hashes, np.tile(owners(bounds), len(forms)), len(texts))
-    return counts._replace(values=np.ones(len(counts.features)))
+    lowered, numbers = pc.utf8_lower(words.dictionary), words.indices.to_numpy()
+    lengths, owner = pc.utf8_length(lowered).to_numpy()[numbers], owners(bounds)
+    forms = [(hash_strings(lowered)[numbers], owner)]
+    for length in STEM_LENGTHS:
+        stems, longer = hash_strings(pc.utf8_slice_codeunits(lowered, 0, length)), lengths > length
+        forms.append((stems[numbers[longer]], owner[longer]))
+    hashes, owner = map(np.concatenate, zip(*forms))
+    return _presence_and_repeats(SparseRows.counting(hashes, owner, len(texts)))
+
+
+def _presence_and_repeats(uses: SparseRows) -> SparseRows:
+    """A 1 for each feature, and for a repeated one another under its inverted hash."""
+    owner, again = owners(uses.bounds), uses.values > 1
+    once = uses.features.view(np.uint64) << (64 - FEATURE_BITS)
+    hashes, owner = np.append(once, ~once[again]), np.append(owner, owner[again])
+    found = SparseRows.counting(hashes, owner, len(uses.bounds) - 1)
+    return found._replace(values=np.ones(len(found.features)))
 
 
 def _choose_cues(positives: DataFrame, docs: DataFrame, prior: float) -> np.ndarray:

@@ -45,6 +45,19 @@ def test_toxicity_is_learned_without_one_harmless_example(spark):
     assert predicted == [n % 5 == 0 for n, _ in unseen] + [False] * len(ODD_ROWS)
 
 
+def test_dwelling_on_a_family_of_words_is_told_from_one_mention(spark):
+    def text(n: int) -> str:
+        forms = [f"{INSULTS[0]}{prose(1, n + use)}" for use in range(2 if n % 5 == 0 else n % 2)]
+        return " ".join([prose(40, n), *forms])
+
+    docs = documents(spark, [(n, text(n)) for n in range(1200)])
+    confirmed = labels(spark, [(n, 1) for n in range(0, 1200, 15)])
+    model = fit_toxicity(docs, confirmed, "verdict", prior=0.2)
+    unseen = [(n, text(n)) for n in range(2000, 2100)]
+    predicted = [score >= 0.5 for score in scores(spark, model, unseen + ODD_ROWS)]
+    assert predicted == [n % 5 == 0 for n, _ in unseen] + [False] * len(ODD_ROWS)
+
+
 def test_the_risk_estimate_is_kept_from_going_negative():
     """Each positive has a cue of its own, which an unbounded estimator would learn by heart."""
     positives = SparseRows(np.arange(20), np.ones(20), np.arange(21))
