@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import pair_up
@@ -76,13 +76,25 @@ def _best_by_lists_alone(members: DataFrame, listings: DataFrame, k: int) -> Dat
     within = members.where("id = label").select("id", "label", "size")
     overlaps = both_ways(_class_overlaps(members, listings)).union(within)
     leading = first_per_group(members, ["label"], ["title"], k + 1).select("label", "id", "title")
-    partners = salted_join(materialize(overlaps.toDF("owner", "label", "shared")), leading, "label")
+    contenders = _contenders(overlaps.toDF("owner", "label", "shared"), k + 1)
+    partners = salted_join(materialize(contenders), leading, "label")
     best = first_per_group(partners, ["owner"], [F.desc("shared"), "title"], k + 1)
     offers = best.selectExpr("owner AS label", "id AS dst", "shared")
     served = salted_join(members.selectExpr("label", "id AS src"), offers, "label")
     return served.where("src <> dst").select("src", "dst", "shared")
 
 
+def _contenders(overlaps: DataFrame, places: int) -> DataFrame:
+    """Drop the classes that share less with an ``owner`` than ``places`` other classes do.
+
+    Each of those has a member, so the dropped ones could win no place. Ties stay for the titles to
+    decide. Spark applies the bound within each task too, before anything is shuffled or saved.
+    """
+    standing = F.rank().over(Window.partitionBy("owner").orderBy(F.desc("shared")))
+    ranked = overlaps.withColumn("standing", standing)
+    return ranked.where(F.col("standing") <= places).drop("standing")
+
+
 def _class_overlaps(members: DataFrame, listings: DataFrame) -> DataFrame:
     """The pairs of classes that have two or more lists ``shared``.
 

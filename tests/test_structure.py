@@ -8,6 +8,7 @@ from linkloom.operators import components, cores, link_counts, paths, similarity
 from linkloom.operators.cocitation import most_cocited
 from linkloom.operators.communities import find_communities
 from linkloom.plans import link_structure
+from linkloom.runtime.scratch import Scratch
 from tests.brute_force import PlainGraph, distances
 from tests.builders import odd_pairs, rows_of, table
 from tests.comparison import assert_same_rows
@@ -133,7 +134,7 @@ def test_communities_are_modular_connected_and_repeatable(spark, tiny_dir):
     assert_same_rows(rows_of(find_communities(reordered)), rows)
 
 
-def test_cocitation_through_many_overlapping_lists(spark):
+def test_cocitation_through_many_overlapping_lists(spark, monkeypatch):
     chance, targets = random.Random(0), [f"T{number}" for number in range(80)]
     links = [(f"List{n}", dst) for n in range(40) for dst in chance.sample(targets, 30)]
     plain = PlainGraph(links)
@@ -142,5 +143,15 @@ def test_cocitation_through_many_overlapping_lists(spark):
         for node in plain.nodes
         for place, related in enumerate(plain.most_cocited(node), 1)
     ]
+    sizes, save = [], Scratch.save
+
+    def measured(*arguments, **options):
+        saved = save(*arguments, **options)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", measured)
     found = most_cocited(table(spark, links, "link_pairs"), list_page_size=10)
     assert_same_rows(rows_of(found), expected)
+    # Nearly all 6,320 ordered pairs of targets are related, but no table ever lists them.
+    assert max(sizes) <= len(links)
