@@ -23,6 +23,8 @@ from linkloom.llm.words import BLANKS_AND_PUNCTUATION, hash_strings, split_words
 TOXIC_FROM = 0.5
 # A word's beginnings of these lengths are features too, so that its other forms are recognised.
 STEM_LENGTHS = (3, 4, 5, 6)
+# Ways of using a word, each a feature: at least this often, and as at least this share of all words.
+USAGES = ((1, 0.0), (1, 1 / 150), (2, 1 / 300))
 # The model weighs at most this many cues: features whose documents seem to be mostly toxic.
 MAX_CUES = 2048
 MIN_TOXIC_SHARE = 0.7
@@ -65,10 +67,10 @@ def fit_toxicity(
 
 
 def words_and_stems(texts: pa.Array) -> SparseRows:
-    """Which words and word beginnings each text has, and which of them it has more than once.
+    """Which words and word beginnings each text has, in each of the ``USAGES``.
 
-    All values are 1, so a long text can't dilute an insult. Harmless texts mention some words that
-    toxic ones keep returning to, so a repeat is a feature of its own.
+    All values are 1, so a long text can't dilute an insult. Other words are toxic only where a text
+    keeps returning to them, and a long harmless text has them a few times by chance.
     """
     words, bounds = split_words(texts, BLANKS_AND_PUNCTUATION)
     lowered, numbers = pc.utf8_lower(words.dictionary), words.indices.to_numpy()
@@ -78,15 +80,19 @@ def words_and_stems(texts: pa.Array) -> SparseRows:
         stems, longer = hash_strings(pc.utf8_slice_codeunits(lowered, 0, length)), lengths > length
         forms.append((stems[numbers[longer]], owner[longer]))
     hashes, owner = map(np.concatenate, zip(*forms))
-    return _presence_and_repeats(SparseRows.counting(hashes, owner, len(texts)))
-
-
-def _presence_and_repeats(uses: SparseRows) -> SparseRows:
-    """A 1 for each feature, and for a repeated one another under its inverted hash."""
-    owner, again = owners(uses.bounds), uses.values > 1
-    once = uses.features.view(np.uint64) << (64 - FEATURE_BITS)
-    hashes, owner = np.append(once, ~once[again]), np.append(owner, owner[again])
-    found = SparseRows.counting(hashes, owner, len(uses.bounds) - 1)
+    return _by_usage(SparseRows.counting(hashes, owner, len(texts)), np.diff(bounds))
+
+
+def _by_usage(uses: SparseRows, n_words: np.ndarray) -> SparseRows:
+    """A 1 for each of the ``USAGES`` that a feature's count reaches, under a number of its own."""
+    owner = owners(uses.bounds)
+    shares = uses.values / n_words[owner]
+    forms = []
+    for usage, (count, share) in enumerate(USAGES):
+        reached = (uses.values >= count) & (shares >= share)
+        moved = uses.features[reached] + usage * FEATURES // len(USAGES)
+        forms.append((moved.view(np.uint64) << (64 - FEATURE_BITS), owner[reached]))
+    found = SparseRows.counting(*map(np.concatenate, zip(*forms)), len(n_words))
     return found._replace(values=np.ones(len(found.features)))
 
 

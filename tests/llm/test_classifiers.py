@@ -58,6 +58,19 @@ def test_dwelling_on_a_family_of_words_is_told_from_one_mention(spark):
     assert predicted == [n % 5 == 0 for n, _ in unseen] + [False] * len(ODD_ROWS)
 
 
+def test_a_long_text_may_use_a_doubtful_word_twice(spark):
+    def text(n: int) -> str:
+        doubtful = f" {INSULTS[0]}" * 2 if n % 5 < 2 else ""
+        return prose(1000 if n % 5 == 1 else 40, n) + doubtful
+
+    docs = documents(spark, [(n, text(n)) for n in range(600)])
+    confirmed = labels(spark, [(n, 1) for n in range(0, 600, 10)])
+    model = fit_toxicity(docs, confirmed, "verdict", prior=0.2)
+    unseen = [(n, text(n)) for n in range(2000, 2050)]
+    predicted = [score >= 0.5 for score in scores(spark, model, unseen + ODD_ROWS)]
+    assert predicted == [n % 5 == 0 for n, _ in unseen] + [False] * len(ODD_ROWS)
+
+
 def test_the_risk_estimate_is_kept_from_going_negative():
     """Each positive has a cue of its own, which an unbounded estimator would learn by heart."""
     positives = SparseRows(np.arange(20), np.ones(20), np.arange(21))
