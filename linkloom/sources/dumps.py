@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -13,8 +12,8 @@ from linkloom.runtime import files
 
 _PARTITION_PREFIX = "corpus="
 _UNNAMED_PARTITION = "corpus=__HIVE_DEFAULT_PARTITION__"
-# An address may start with file:/ or with file:///.
-_SCHEME_SLASHES = ":/+"
+# An address may start with file:/// or with file:/.
+_EMPTY_HOST, _NO_HOST = ":///", ":/"
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -23,20 +22,26 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dumps(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read one dump per corpus as ``corpus, line``, in one scan however many corpora there are."""
+    """Read one dump per corpus as ``corpus, line``, in one scan however many corpora there are.
+
+    A line finds its corpus by one lookup for each depth at which dumps lie, not by trying them all.
+    """
     roots = [
-        (corpus, re.sub(_SCHEME_SLASHES, ":", uri) + "/")
+        (corpus, uri.replace(_EMPTY_HOST, _NO_HOST).rstrip("/"))
         for corpus, path in paths.items()
         for uri in files.matching_uris(spark, path)
     ]
-    names, prefixes = (F.lit([root[at] for root in roots]).cast("array<string>") for at in (0, 1))
-    address = F.concat(F.regexp_replace("_metadata.file_path", _SCHEME_SLASHES, ":"), F.lit("/"))
-    owners = F.filter(names, lambda _, index: F.col("address").startswith(prefixes[index]))
-    return (
-        spark.read.text(sorted(set(paths.values())), recursiveFileLookup=True)
-        .select(address.alias("address"), F.col("value").alias("line"))
-        .select(F.explode(owners).alias("corpus"), "line")
-    )
+    columns = (F.lit([root[at] for root in roots]).cast("array<string>") for at in (0, 1))
+    owners = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))
+    address = F.replace(F.col("_metadata.file_path"), F.lit(_EMPTY_HOST), F.lit(_NO_HOST))
+    depths = sorted({uri.count("/") + 1 for _, uri in roots})
+    cut = [F.substring_index(address, "/", depth) for depth in depths or [0]]
+    # Cut below its own depth, a file's address comes out whole again.
+    ancestors = F.array_distinct(F.array(*cut))
+    lines = spark.read.text(sorted(set(paths.values())), recursiveFileLookup=True)
+    placed = lines.select(F.explode(ancestors).alias("root"), F.col("value").alias("line"))
+    # There is one owner for each path that was named, however much lies under it.
+    return placed.join(F.broadcast(owners.toDF("corpus", "root")), "root").select("corpus", "line")
 
 
 def corpus_folders(spark: SparkSession, root: str) -> dict[str, str]:
