@@ -37,7 +37,9 @@ def import_text(
     parsed = read_graph_records(spark, input_path)
     records = read_graph_text(spark, input_path) if strict else valid_records(parsed)
     graph = save_graph(records, output_path)
-    malformed_records(parsed).write.mode("overwrite").parquet(quarantine_path)
+    # A strict import that got this far has met no malformed line, so it needn't read them again.
+    malformed = malformed_records(parsed.limit(0) if strict else parsed)
+    malformed.write.mode("overwrite").parquet(quarantine_path)
     return graph
 
 
