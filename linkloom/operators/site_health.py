@@ -10,7 +10,7 @@ from linkloom.functions.arrays import computed_once
 from linkloom.operators.graph import article_links, build_link_graph, graph_edges, graph_nodes
 from linkloom.operators.pages import article_lines, extract_links
 from linkloom.runtime.ordering import first_per_group, with_position
-from linkloom.runtime.scratch import materialize
+from linkloom.runtime.scratch import Scratch, materialize
 from linkloom.runtime.skew import salted_join
 
 
@@ -164,5 +164,8 @@ def _missing_sections(sections: DataFrame, pages: DataFrame) -> DataFrame:
     irregular = unmatched.where(name.contains(markup.HEADING_MARK))
     if irregular.isEmpty():
         return missing
-    found = salted_join(pages, irregular, page).where(markup.has_heading(F.col("line"), name))
-    return missing.join(found.select(*page, name).distinct(), [*page, "section_name"], "anti")
+    with Scratch(pages.sparkSession) as scratch:
+        # Saved, the names have a known size. If it is small, Spark leaves the texts in place.
+        searched = salted_join(pages, scratch.save(irregular), page)
+        found = searched.where(markup.has_heading(F.col("line"), name)).select(*page, name)
+        return missing.join(scratch.keep(found.distinct()), [*page, "section_name"], "anti")
