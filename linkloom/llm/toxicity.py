@@ -13,11 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.examples import known_labels, sample_texts
+from linkloom.llm.examples import known_labels
 from linkloom.llm.linear_models import FEATURE_BITS, FEATURES, SparseRows, TextClassifier, sigmoid
 from linkloom.llm.ragged import bounds_of, flat_lists, list_rows, owners
-from linkloom.llm.tasks import Texts, count_slots, map_texts, working_tables
+from linkloom.llm.tasks import (
+    Batches,
+    Texts,
+    count_slots,
+    map_texts,
+    small_batches,
+    whole_text,
+    working_tables,
+)
 from linkloom.llm.words import BLANKS_AND_PUNCTUATION, hash_strings, split_words
+from linkloom.runtime.scratch import Scratch
 
 # The score from which a text counts as toxic.
 TOXIC_FROM = 0.5
@@ -25,12 +34,13 @@ TOXIC_FROM = 0.5
 STEM_LENGTHS = (3, 4, 5, 6)
 # Ways of using a word, each a feature: at least this often, and as at least this share of all words.
 USAGES = ((1, 0.0), (1, 1 / 150), (2, 1 / 300))
-# The model weighs at most this many cues: features whose documents seem to be mostly toxic.
-MAX_CUES = 2048
+# The model weighs every cue: a feature whose texts seem to be toxic in at least this share.
 MIN_TOXIC_SHARE = 0.7
 # The log likelihood ratio by which a cue's counts must favour that over chance.
 MIN_EVIDENCE = 7.0
 STEPS, LEARNING_RATE = 300, 0.5
+# A sample whose texts together hold more cues than this stays in Spark, which sums its gradients.
+MANY_CUE_USES = 1 << 23
 
 
 def fit_toxicity(
@@ -44,25 +54,29 @@ def fit_toxicity(
     """Learn from the whole texts of documents whose ``label`` is 1, and of documents at large.
 
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id``; other columns are ignored.
-    No text is ever taken as harmless. Labels of 0 only serve to estimate ``prior``, the toxic share
-    of all documents, if it isn't given. Cues are chosen by counts over all documents, and weighed
-    on samples of at most ``max_positives`` and ``max_unlabelled`` of them.
+    Copies of a text count as one, which is confirmed if any of them is. No text is ever taken as
+    harmless. Labels of 0 only serve to estimate ``prior``, the toxic share of the distinct texts,
+    if it isn't given. Cues are chosen by counts over all distinct texts, and weighed on samples of
+    at most ``max_positives`` and ``max_unlabelled`` of them.
 
-    Null, disputed and unmatched labels are left out, and a repeated id is sampled once. Without
-    toxic examples, or without a cue that sets them apart, every text scores the prior.
+    Null, disputed and unmatched labels are left out, and a label holds for all texts of its id.
+    Without toxic examples, or without a cue that sets them apart, every text scores the prior.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     with working_tables(docs.sparkSession) as scratch:
-        reviewed = scratch.save(known_labels(labels, label))
-        confirmed = reviewed.where("label = 1")
+        texts = docs.select("doc_id", whole_text("text").alias("text"))
+        reviewed = scratch.save(_reviewed_texts(texts, scratch.save(known_labels(labels, label))))
+        confirmed = reviewed.where("text IS NOT NULL")
         prior = prior or (confirmed.count() + 0.5) / (reviewed.count() + 2)
-        positives = scratch.save(sample_texts(docs, confirmed, max_positives))
-        unlabelled = sample_texts(docs, docs.select("doc_id").distinct(), max_unlabelled)
-        cues = _choose_cues(positives, docs, prior)
-        samples = _cue_rows(positives, cues), _cue_rows(unlabelled, cues)
+        turns = scratch.save(_turns(texts))
+        of_any = (confirmed.count() + 0.5) / (turns.count() + 1)
+        cues = _choose_cues(confirmed, texts.select("text").distinct(), of_any, prior)
+        positives = _cue_rows(_sample(confirmed, _turns(confirmed), max_positives), cues, scratch)
+        unlabelled = _cue_rows(_sample(texts, turns, max_unlabelled), cues, scratch)
+        cue_weights, bias = minimise_risk(positives, unlabelled, len(cues), prior)
     weights = np.zeros(FEATURES, np.float32)
-    weights[cues], bias = minimise_risk(*samples, len(cues), prior)
+    weights[cues] = cue_weights
     return TextClassifier(words_and_stems, weights, bias)
 
 
@@ -96,27 +110,43 @@ def _by_usage(uses: SparseRows, n_words: np.ndarray) -> SparseRows:
     return found._replace(values=np.ones(len(found.features)))
 
 
-def _choose_cues(positives: DataFrame, docs: DataFrame, prior: float) -> np.ndarray:
-    """The features whose documents are confirmed about as often as toxic documents are.
+def _reviewed_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per distinct labelled text. Only those confirmed as toxic keep their ``text``."""
+    copies = texts.join(labels, "doc_id").groupBy(F.sha2("text", 256))
+    return copies.agg(F.expr("max(if(label = 1, text, NULL)) AS text")).select("text")
 
-    A free weight for every rare word would let the model learn the toxic examples by heart.
+
+def _turns(texts: DataFrame) -> DataFrame:
+    """Each distinct text's ``turn`` to be sampled, whatever the partitions or retries."""
+    return texts.select(F.xxhash64("text").alias("turn")).distinct()
+
+
+def _sample(texts: DataFrame, turns: DataFrame, most: int) -> DataFrame:
+    """The distinct texts with the first ``most`` turns. Only they are shuffled."""
+    (last,) = turns.orderBy("turn").limit(most).agg(F.max("turn")).first()
+    return texts.select("text").where(F.xxhash64("text") <= F.lit(last)).distinct()
+
+
+def _choose_cues(confirmed: DataFrame, texts: DataFrame, of_any: float, prior: float) -> np.ndarray:
+    """All features whose texts are confirmed about as often as toxic texts are.
+
+    ``of_any`` is the confirmed share of all texts. A free weight for every rare word would let the
+    model learn the toxic examples by heart.
     """
     hits, trials = (
-        count_slots(rows, lambda texts: words_and_stems(texts).features, FEATURES)
-        for rows in (positives, docs)
+        count_slots(rows, lambda batch: words_and_stems(batch).features, FEATURES)
+        for rows in (confirmed, texts)
     )
-    of_any = (positives.count() + 0.5) / (docs.count() + 1)
     of_toxic = min(of_any / prior, 0.99)
     features = np.flatnonzero(hits > MIN_TOXIC_SHARE * of_toxic * trials)
     hits, misses = hits[features], (trials - hits)[features]
     evidence = hits * np.log(of_toxic / of_any) + misses * np.log((1 - of_toxic) / (1 - of_any))
-    strongest = np.argsort(-evidence, kind="stable")[:MAX_CUES]
-    return features[strongest[evidence[strongest] >= MIN_EVIDENCE]]
+    return features[evidence >= MIN_EVIDENCE]
 
 
-def _cue_rows(sample: DataFrame, cues: np.ndarray) -> SparseRows:
-    """The cues that each sampled text has, by their number: ``MAX_CUES`` short integers at most."""
-    numbers = np.full(FEATURES, -1, np.int16)
+def _cue_rows(sample: DataFrame, cues: np.ndarray, scratch: Scratch) -> SparseRows | DataFrame:
+    """The ``cues`` that each sampled text has, by their number; as a table if they are many."""
+    numbers = np.full(FEATURES, -1, np.int32)
     numbers[cues] = np.arange(len(cues))
 
     def find(batches: Texts) -> Texts:
@@ -124,14 +154,20 @@ def _cue_rows(sample: DataFrame, cues: np.ndarray) -> SparseRows:
             found = numbers[rows.features]
             yield list_rows(found[found >= 0], bounds_of(found >= 0)[rows.bounds])
 
-    listed = sample.select(F.xxhash64("doc_id"), map_texts("text", find, "ARRAY<SMALLINT>"))
-    table = listed.toDF("turn", "cues").toArrow().sort_by("turn")
-    features, bounds = flat_lists(table["cues"].combine_chunks())
+    listed = sample.select(F.xxhash64("text"), map_texts("text", find, "ARRAY<INT>"))
+    table = scratch.save(listed.toDF("turn", "cues"))
+    if (table.agg(F.sum(F.size("cues"))).first()[0] or 0) > MANY_CUE_USES:
+        return table
+    return _sparse(table.toArrow().sort_by("turn")["cues"].combine_chunks())
+
+
+def _sparse(cues: pa.Array) -> SparseRows:
+    features, bounds = flat_lists(cues)
     return SparseRows(features, np.ones(len(features), np.int8), bounds)
 
 
 def minimise_risk(
-    positives: SparseRows, unlabelled: SparseRows, cues: int, prior: float
+    positives: SparseRows | DataFrame, unlabelled: SparseRows | DataFrame, cues: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """The weights, none below 0, and the bias with the lowest estimated error, by AdaGrad.
 
@@ -140,19 +176,38 @@ def minimise_risk(
     """
     model = np.append(np.zeros(cues), np.log(prior / (1 - prior)))
     squares = np.full(cues + 1, 1e-6)
-
-    def alarms(rows: SparseRows) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling the rows harmless, and its slope."""
-        scores = sigmoid(rows.dot(model) + model[-1])
-        slopes = scores * (1 - scores) / len(scores)
-        per_cue = np.bincount(rows.features, slopes[owners(rows.bounds)], cues)
-        return scores.mean(), np.append(per_cue, slopes.sum())
-
     for _ in range(STEPS if cues else 0):
-        (caught, caught_slope), (raised, raised_slope) = alarms(positives), alarms(unlabelled)
+        caught, caught_slope = _alarms(positives, model)
+        raised, raised_slope = _alarms(unlabelled, model)
         false_slope, missed_slope = raised_slope - prior * caught_slope, -prior * caught_slope
         gradient = false_slope + missed_slope if raised >= prior * caught else -false_slope
         squares += gradient**2
         model -= LEARNING_RATE * gradient / np.sqrt(squares)
         model[:-1] = np.maximum(model[:-1], 0)
     return model[:-1], model[-1]
+
+
+def _alarms(sample: SparseRows | DataFrame, model: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score, which is the sigmoid loss of calling the rows harmless, and its slope."""
+
+    def totals(rows: SparseRows) -> np.ndarray:
+        """The summed slope for each number of the model, the summed scores, and the row count."""
+        scores = sigmoid(rows.dot(model) + model[-1])
+        slopes = scores * (1 - scores)
+        per_cue = np.bincount(rows.features, slopes[owners(rows.bounds)], len(model) - 1)
+        return np.append(per_cue, [slopes.sum(), scores.sum(), len(scores)])
+
+    def task_totals(batches: Batches) -> Batches:
+        amounts = np.zeros(len(model) + 2)
+        for batch in small_batches(batches, "cues"):
+            amounts += totals(_sparse(batch["cues"]))
+        slots = np.flatnonzero(amounts)
+        yield pa.record_batch({"slot": slots, "amount": amounts[slots]})
+
+    if isinstance(sample, SparseRows):
+        sums = totals(sample)
+    else:
+        partial = sample.mapInArrow(task_totals, "slot BIGINT, amount DOUBLE")
+        slots, amounts = partial.groupBy("slot").sum("amount").toArrow().columns
+        sums = np.bincount(slots.to_numpy(), amounts.to_numpy(), len(model) + 2)
+    return sums[-2] / sums[-1], sums[:-2] / sums[-1]

@@ -4,8 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from linkloom.llm import toxicity
 from linkloom.llm.examples import is_held_out, known_labels, sample_texts
 from linkloom.llm.linear_models import SparseRows, sigmoid
 from linkloom.llm.quality import FollowTheLeader, fit_quality
@@ -71,6 +73,47 @@ def test_a_long_text_may_use_a_doubtful_word_twice(spark):
     assert predicted == [n % 5 == 0 for n, _ in unseen] + [False] * len(ODD_ROWS)
 
 
+def insulting_rows(ids: range) -> list[tuple]:
+    return [(n, prose(40, n) + (f" {INSULTS[n % 3]}" if n % 5 == 0 else "")) for n in ids]
+
+
+def test_thousands_of_copies_of_a_long_toxic_text_count_as_one(spark):
+    rant, models = f"{prose(2500, -1)} {INSULTS[0]}", []
+    for copies in (1, 2000):
+        rows = insulting_rows(range(1200)) + [(5000 + n, rant) for n in range(copies)]
+        given = [(n, int(n % 5 == 0 or n >= 5000)) for n, _ in rows if n % 2 == 0]
+        models.append(fit_toxicity(documents(spark, rows), labels(spark, given), "verdict"))
+    once, copied = models
+    unseen = insulting_rows(range(2000, 2100))
+    found = zip(unseen, scores(spark, copied, unseen + ODD_ROWS))
+    assert sum((score >= 0.5) != (n % 5 == 0) for (n, _), score in found) == 0
+    assert np.array_equal(copied.weights, once.weights) and copied.bias == once.bias
+
+
+def test_every_feature_with_enough_evidence_gets_a_weight(spark):
+    rant = prose(40_000, -1)
+    rows = [(n, f"{rant} {n}" if n < 6 else str(n)) for n in range(200)]
+    given = labels(spark, [(n, int(n < 6)) for n in range(200)])
+    model = fit_toxicity(documents(spark, rows), given, "verdict")
+    shared, harmless = (
+        toxicity.words_and_stems(pa.array(texts)).features
+        for texts in ([rant], [text for _, text in rows[6:]])
+    )
+    cues = np.setdiff1d(shared, harmless)
+    assert np.count_nonzero(model.weights[cues]) == len(cues) > 2**15
+
+
+def test_gradients_summed_in_spark_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 3)
+    docs = documents(spark, insulting_rows(range(600)) + ODD_ROWS)
+    confirmed = labels(spark, [(n, 1) for n in range(0, 600, 10)])
+    collected = fit_toxicity(docs, confirmed, "verdict", prior=0.2)
+    monkeypatch.setattr(toxicity, "MANY_CUE_USES", 0)
+    spread = fit_toxicity(docs, confirmed, "verdict", prior=0.2)
+    assert collected.weights.any() and np.allclose(spread.weights, collected.weights)
+    assert spread.bias == pytest.approx(collected.bias)
+
+
 def test_the_risk_estimate_is_kept_from_going_negative():
     """Each positive has a cue of its own, which an unbounded estimator would learn by heart."""
     positives = SparseRows(np.arange(20), np.ones(20), np.arange(21))
