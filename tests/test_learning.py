@@ -127,3 +127,46 @@ def test_every_link_to_a_hub_is_walked_at_the_same_cost(spark):
     with Scratch(spark) as scratch:
         walks = rows_of(suggestions.shared_neighbours(links, scratch).groupBy("src").count())
     assert dict(walks) == dict.fromkeys(range(1, 3001), suggestions.SECOND_STEPS)
+
+
+def scores_of_all_missing_links(links: dict, weights: dict) -> dict:
+    nodes = sorted(set(links).union(*links.values()))
+    linked = np.array([[b != a and b in links.get(a, ()) for b in nodes] for a in nodes], float)
+    near, popularity = np.maximum(linked, linked.T), np.log1p(linked.sum(axis=0))
+    signs = {
+        "two_clicks": np.log1p(linked @ linked),
+        "two_clicks_back": np.log1p(linked.T @ linked.T),
+        "shared_sources": np.log1p(linked.T @ linked),
+        "shared_targets": np.log1p(linked @ linked.T),
+        "closeness": np.log1p(near * (64 / np.maximum(near.sum(axis=0) - 1, 1)) @ near),
+        "links_back": linked.T,
+        "popularity": popularity,
+        "fame": popularity**3 / 100,
+        "activity": np.log1p([[len(links.get(node, ()))] for node in nodes]),
+    }
+    scores = sum(weight * signs[sign] for sign, weight in weights.items())
+    return {
+        src: {dst: score for dst, score in zip(nodes, row) if dst not in (src, *links[src])}
+        for src, row in zip(nodes, scores)
+        if src in links
+    }
+
+
+def test_suggestions_around_hubs_equal_scoring_every_pair(spark, monkeypatch):
+    chance, names = random.Random(0), [f"P{number}" for number in range(400)]
+    hubs = {"Hub0": 0.9, "Hub1": 0.5, "Hub2": 0.4, "Hub3": 0.3, "Hub4": 0.2}
+    links = {
+        name: chance.sample(names, chance.randrange(3))
+        + [hub for hub, share in hubs.items() if chance.random() < share]
+        for name in names
+    }
+    links |= {f"List{size}": chance.sample(names, size) for size in (65, 66, 250)}
+    links["Hub1"] = ["Hub0", *chance.sample(names, 150)]
+    weights = dict(zip(suggestions.SIGNS, (0.9, 0.4, 1.1, 2.0, 0.3, 0.5, 0.2, 0.1, 0.6)))
+    monkeypatch.setattr(suggestions, "_fit_weights", lambda *_: weights)
+    rows = sorted(rows_of(suggestions.suggest_links(graph_of(spark, links))))
+    truth = scores_of_all_missing_links(links, weights)
+    best = [it for src in sorted(truth) for it in sorted(truth[src].values(), reverse=True)[:10]]
+    assert [score for *_, score in rows] == pytest.approx(best)
+    assert [truth[src][dst] for src, _, dst, _ in rows] == pytest.approx(best)
+    assert len({(src, dst) for src, _, dst, _ in rows}) == len(rows)
