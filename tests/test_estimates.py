@@ -127,6 +127,19 @@ def test_sampled_betweenness_keeps_its_bound_and_finds_the_bridges(spark, small_
     assert all(abs(value - truth[title]) <= 4 * error for title, value, error in first)
 
 
+def test_origins_are_added_for_the_leaders_and_unseen_bridges_claim_no_error(spark):
+    pairs = [(f"In{n}", f"Gate{n % 10}") for n in range(1500)]
+    pairs += [(f"Gate{n}", "Out") for n in range(10)]
+    pairs += [(f"{a}{n}", f"{b}{n}") for n in range(30) for a, b in ("AB", "BC")]
+    rows = rows_of(paths.estimate_betweenness(table(spark, pairs, "link_pairs")))
+    gates = [error / value for title, value, error in rows if title.startswith("Gate")]
+    assert len(gates) == 10 and 0 < 1.96 * max(gates) <= 0.2
+    assert {error for title, value, error in rows if title[0] == "B" and not value} == {None}
+    truth = PlainGraph(pairs).betweenness_by_levels()
+    assert len(rows) == len(truth)
+    assert all((error == 0) == (truth[title] == 0) for title, _, error in rows)
+
+
 def test_the_sample_follows_from_the_error():
     assert paths.origins_needed(10**12, 0.05, 0.95) == 738
     assert paths.origins_needed(10**12, 0.01, 0.99) == 26_492
