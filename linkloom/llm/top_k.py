@@ -23,8 +23,11 @@ VECTOR_BLOCK = 1 << 20
 QUERY_BLOCK = 1 << 18
 # Each round reads this many times as deep into the sorted lists as the round before.
 DEEPENING = 4
-# Between vectors with squared lengths below this, no score can overflow 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+# Components and returned scores are 64-bit integers, from minus this up to just below it.
+LONG_LIMIT = 1 << 63
+# Two vectors whose lengths multiply to this or more are scored with integers of unlimited width.
+WIDE_FROM = 2.0**62
+SCORE_OVERFLOW = "query %s has a score beyond 64 bits among its best; lower the scale"
 
 
 def quantize_vectors(
@@ -32,13 +35,19 @@ def quantize_vectors(
 ) -> DataFrame:
     """Each row's ``vec_id`` and its ``vector`` of integers ``floor(scale * x)``, and nothing else.
 
-    Rows that can't be scored take no part: those with a null id or vector, with a null or
-    non-finite component, or so long that their scores might not fit 64 bits.
+    Rows with a null id or vector, or with a null or non-finite component, take no part. A finite
+    component whose integer doesn't fit 64 bits is an error, which a smaller ``scale`` avoids.
     """
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col(vec_id).isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    refusal = F.format_string("vector %s has a component beyond 64 bits; lower the scale", vec_id)
+
+    def quantize(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -float(LONG_LIMIT)) & (scaled < float(LONG_LIMIT))
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(refusal))
+
+    finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = rows.where(F.col(vec_id).isNotNull() & finite)
+    vector = F.transform(embedding, quantize)
     return usable.select(F.col(vec_id).cast("long").alias("vec_id"), vector.alias("vector"))
 
 
@@ -48,7 +57,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
     Both tables are as ``quantize_vectors`` gives them. Ties go to the smaller id, and a query never
     finds its own id. With fewer than ``k`` candidates all are returned, with none no row. A shorter
     vector counts as padded with zeros. Each repeated vector is a candidate; a repeated query counts
-    once, and different queries with one id share one ranking.
+    once, and different queries with one id share one ranking. Scores are exact for vectors of any
+    length; one that wins a place but doesn't fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -73,7 +83,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
         .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     )
     best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    refusal = F.raise_error(F.format_string(SCORE_OVERFLOW, "query_id"))
+    score = F.coalesce("score", refusal).alias("score")
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", score)
 
 
 def _blocks(rows: DataFrame, size: int) -> int:
@@ -90,16 +102,23 @@ def _each_of(blocks: int) -> Column:
 
 
 def _search_cell(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    """A score too low for 64 bits becomes null, which sorts last: other blocks may displace it."""
+    found, too_low = [np.empty((3, 0), np.int64)], [np.empty(0, bool)]
     if len(asked) and len(block):
         matrix = _padded(pa.concat_arrays([*asked["vector"].chunks, *block["vector"].chunks]))
         ids, copies = block["vec_id"].to_numpy(), np.minimum(block["copies"].to_numpy(), k)
         lists = SortedLists(ids, matrix[len(asked) :])
         for query_id, query in zip(asked["vec_id"].to_pylist(), matrix):
             rows, scores, _ = lists.search(query, k, query_id)
-            hits = np.stack([np.full(len(rows), query_id), ids[rows], scores])
-            found.append(np.repeat(hits, copies[rows], axis=1)[:, :k])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            rows, scores = (np.repeat(values, copies[rows])[:k] for values in (rows, scores))
+            if np.any(scores >= LONG_LIMIT):
+                raise OverflowError(SCORE_OVERFLOW % query_id)
+            too_low.append(scores < -LONG_LIMIT)
+            scores = np.where(too_low[-1], 0, scores).astype(np.int64)
+            found.append(np.stack([np.full(len(rows), query_id), ids[rows], scores]))
+    query_ids, vec_ids, scores = np.hstack(found)
+    scores = pa.array(scores, mask=np.concatenate(too_low))
+    return pa.table([query_ids, vec_ids, scores], ["query_id", "vec_id", "score"])
 
 
 def _padded(vectors: pa.Array) -> np.ndarray:
@@ -115,6 +134,7 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
+        self._longest = np.linalg.norm(vectors, axis=1).max(initial=0)
         ascending = np.argsort(vectors.T, axis=1)
         self._lists = np.stack([ascending, ascending[:, ::-1]])
 
@@ -126,6 +146,8 @@ class SortedLists:
         stops once that is below the ``k``-th score. An equal score could still win by its id.
         """
         dimensions, directions = np.arange(len(query)), (query > 0).astype(np.intp)
+        if np.linalg.norm(query) * self._longest >= WIDE_FROM:
+            query = query.astype(object)
         seen = self._ids == own_id
         best, scores = np.empty(0, np.intp), np.empty(0, np.int64)
         depth = scored = 0

@@ -33,7 +33,7 @@ def test_ties_and_odd_rows_over_many_blocks_equal_brute_force(spark, monkeypatch
     draw = random.Random(1)
     rows = [(n, [draw.randint(-2, 2) / 4 for _ in range(3)]) for n in range(-50, 250)]
     rows += [(300, []), (310, [0.5]), *[(320, [2.0, -(2.0**-12), 0.0, 1.0])] * 3]
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     left_out = [(None, [9.0]), *((400 + 10 * n, vector) for n, vector in enumerate(unusable))]
     embeddings = with_clashes(table(spark, rows + left_out, SCHEMA), "vector", "score", "cell")
     assert search(embeddings, 7) == brute_force(rows, 7)
@@ -45,6 +45,24 @@ def test_fewer_candidates_than_wanted(spark, ids):
     assert search(table(spark, rows, SCHEMA), 10) == brute_force(rows, 10)
 
 
+def test_long_vectors_are_candidates_and_queries(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [0.5, 0.5]), (10, [0.0, 3e6])]
+    assert search(table(spark, rows, SCHEMA), 2) == brute_force(rows, 2)
+
+
+def test_products_beyond_64_bits_may_cancel_or_lose(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VECTOR_BLOCK", 1)
+    big = 2.0**40
+    rows = [(0, [big, big]), (1, [big, -big]), (2, [-big, -big]), (3, [1.0, 2.0**-10]), (4, [-1.0])]
+    assert search(table(spark, rows, SCHEMA), 3) == brute_force(rows, 3)
+
+
+@pytest.mark.parametrize("component", [1e30, 2.0**40, -(2.0**40)])
+def test_a_result_beyond_64_bits_is_refused(spark, component):
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        search(table(spark, [(0, [2.0**40]), (1, [component])], SCHEMA), 1)
+
+
 def test_the_threshold_ends_the_search_early():
     vectors = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3))
     query = np.array([5, -3, 2])
