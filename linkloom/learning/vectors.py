@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.chance import uniform
-from linkloom.operators.network import Network, with_loops
+from linkloom.operators.network import EdgeLayout, Network, with_loops
 from linkloom.operators.ranking import check_settings
+from linkloom.runtime.scratch import freeing_shuffles
+
+# Only this many axes cross the links at a time, which bounds the shuffle files that exist at once.
+AXES_PER_PASS = 8
 
 
 def page_vectors(
@@ -23,23 +29,43 @@ def page_vectors(
     if dimensions < 1:
         raise ValueError(f"dimensions must be at least 1, got {dimensions}")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    with Network.from_pairs(pairs) as network:
+    groups = [axes[first : first + AXES_PER_PASS] for first in range(0, dimensions, AXES_PER_PASS)]
+    with freeing_shuffles(pairs.sparkSession), Network.from_pairs(pairs) as network:
+        scratch = network.scratch
         layout = network.moves(with_loops(network.neighbours(), network.nodes))
-        sums = [F.expr(f"sum(sqrt(share) * {axis}) AS {axis}") for axis in axes]
-
-        def smooth(vectors: DataFrame) -> DataFrame:
-            return _unit_length(layout.send(vectors).groupBy("id").agg(*sums), axes)
-
-        start = network.nodes.select("id", *(_draw(axis, seed) for axis in axes))
-        vectors = network.titled(network.scratch.iterate(start, smooth, iterations))
-        return network.scratch.keep(vectors.select("title", F.array(*axes).alias("embedding")))
+        parts = [network.nodes.select("id", *(_draw(x, seed) for x in group)) for group in groups]
+        sums, lengths = [None] * len(groups), None
+        for _ in range(iterations):
+            sums = [
+                scratch.save(_smoothed(layout, part), replacing=before)
+                for part, before in zip(parts, sums)
+            ]
+            lengths = scratch.save(_lengths(sums), replacing=lengths)
+            parts = [_rescaled(part, lengths) for part in sums]
+        whole = reduce(lambda left, right: left.join(right, "id"), sums)
+        vectors = network.titled(_rescaled(whole, lengths))
+        return scratch.keep(vectors.select("title", F.array(*axes).alias("embedding")))
 
 
 def _draw(axis: str, seed: int) -> Column:
     return (uniform("id", F.lit(axis), F.lit(seed)) - 0.5).alias(axis)
 
 
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    measured = vectors.withColumn("length", F.expr(f"sqrt({squares})"))
-    return measured.selectExpr("id", *(f"{axis} / length AS {axis}" for axis in axes))
+def _smoothed(layout: EdgeLayout, part: DataFrame) -> DataFrame:
+    sums = (F.expr(f"sum(sqrt(share) * {axis}) AS {axis}") for axis in part.columns[1:])
+    return layout.send(part).groupBy("id").agg(*sums)
+
+
+def _lengths(parts: list[DataFrame]) -> DataFrame:
+    """The ``length`` of each vector, whose axes are spread over these tables."""
+    squares = (
+        part.selectExpr("id", " + ".join(f"{axis} * {axis}" for axis in part.columns[1:]))
+        for part in parts
+    )
+    listed = reduce(DataFrame.union, squares).toDF("id", "squares")
+    return listed.groupBy("id").agg(F.sqrt(F.sum("squares")).alias("length"))
+
+
+def _rescaled(part: DataFrame, lengths: DataFrame) -> DataFrame:
+    axes = (f"{axis} / length AS {axis}" for axis in part.columns[1:])
+    return part.join(lengths.hint("merge"), "id").selectExpr("id", *axes)
