@@ -10,7 +10,7 @@ from linkloom.operators import sets
 from linkloom.operators.network import Network, at_both_ends, both_ways, turned_unless
 from linkloom.runtime.ordering import first_per_group
 from linkloom.runtime.scratch import materialize
-from linkloom.runtime.skew import salted_join, spread_by
+from linkloom.runtime.skew import partitions_for, salted_join
 
 # A source with more targets than this is a list page, whose targets are never paired one by one.
 LIST_PAGE_SIZE = 200
@@ -29,10 +29,10 @@ def most_cocited(pairs: DataFrame, k: int = 5, list_page_size: int = LIST_PAGE_S
         cited_twice = sets.with_count(network.links_between_pages(), "dst").where("count >= 2")
         links = materialize(sets.with_count(materialize(cited_twice.drop("count")), "src"))
         is_list = F.col("count") > list_page_size
-        counts = _count_pairs(links.where(~is_list))
-        listings = links.where(is_list).selectExpr("dst AS id", "src AS item")
+        listings = materialize(links.where(is_list).selectExpr("dst AS id", "src AS item"))
+        counts = _count_pairs(links.where(~is_list), listings)
         if listings.isEmpty():
-            related = both_ways(counts.where(_RELATED))
+            related = both_ways(counts)
         else:
             related = _add_list_pages(network, materialize(counts), listings, k)
         named = network.with_title(materialize(related), "dst", "related_title")
@@ -44,11 +44,20 @@ def most_cocited(pairs: DataFrame, k: int = 5, list_page_size: int = LIST_PAGE_S
         )
 
 
-def _count_pairs(links: DataFrame) -> DataFrame:
-    """The sources ``shared`` by each two targets, here called ``src`` and ``dst``."""
-    targets = F.sort_array(F.collect_list("dst")).alias("targets")
-    lists = spread_by(links, "src").groupBy("src").agg(targets)
-    return pair_up(lists, "targets").groupBy("a", "b").count().toDF("src", "dst", "shared")
+def _count_pairs(links: DataFrame, listings: DataFrame) -> DataFrame:
+    """The sources ``shared`` by each two targets, here called ``src`` and ``dst``.
+
+    Most pairs share a single source. They are left out unless list pages could add to it.
+    """
+    listed = listings.selectExpr("id AS dst", "true AS listed").distinct()
+    marked = salted_join(links.select("src", "dst"), listed, "dst", "left")
+    targets = F.sort_array(F.collect_list(F.struct("dst", "listed"))).alias("targets")
+    lists = marked.repartition(partitions_for(links), "src").groupBy("src").agg(targets)
+    couples = pair_up(lists, "targets").selectExpr(
+        "a.dst AS src", "b.dst AS dst", "a.listed AND b.listed AS listed"
+    )
+    counts = couples.groupBy(*couples.columns).agg(F.count("*").alias("shared"))
+    return counts.where(f"listed OR {_RELATED}").drop("listed")
 
 
 def _add_list_pages(network: Network, counts: DataFrame, listings: DataFrame, k: int) -> DataFrame:

@@ -63,8 +63,15 @@ def count_shared(couples: DataFrame, elements: DataFrame) -> DataFrame:
 
     The items of ``src`` are looked up in ``dst``, so ``src`` should be the smaller set. Both sides
     of the lookup come straight from a shuffle, which lets adaptive execution split a hot element.
+    Only a large set has its couples copied; the many couples of a small one are dealt out instead.
     """
-    hot = HotKeys.find_paired(couples.select("src").union(elements.select("id")), ["src"])
-    probes = salted_join(elements.selectExpr("id AS src", "item"), couples, "src", hot=hot)
+    items = elements.selectExpr("id AS src", "item")
+    large, busy = HotKeys.find_paired(items, ["src"]), HotKeys.find_paired(couples, ["src"])
+    # Couples of few sets compress so well that their files' size says little about their number.
+    couples, is_large = couples.hint("merge"), large.is_hot(["src"])
+    probes = salted_join(couples.where(~is_large), items.where(~is_large), "src", hot=busy)
+    if large.hashes:
+        more = salted_join(items.where(is_large), couples.where(is_large), "src", hot=large)
+        probes = probes.unionByName(more)
     found = probes.join(elements.selectExpr("id AS dst", "item"), ["dst", "item"], "semi")
     return found.groupBy(*couples.columns).agg(F.count("*").alias("shared"))

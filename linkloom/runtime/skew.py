@@ -45,6 +45,7 @@ class HotKeys:
 
     hashes: tuple[int, ...] = ()
     pieces: int = 1
+    paired: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -59,7 +60,8 @@ class HotKeys:
     @classmethod
     def find_paired(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys to spread over all partitions when their rows meet as many others."""
-        return cls(tuple(_largest_keys(rows, keys, MIN_HOT_PAIRED_ROWS)), shuffle_partitions(rows))
+        hashes = tuple(_largest_keys(rows, keys, MIN_HOT_PAIRED_ROWS))
+        return cls(hashes, shuffle_partitions(rows), paired=True)
 
     def join_columns(self, keys: Sequence[str]) -> list[str]:
         return [*keys, SALT] if self.hashes else list(keys)
@@ -74,7 +76,9 @@ class HotKeys:
         """Copy a hot key's rows once for each piece."""
         if not self.hashes:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(keys) - 1)))
+        copies = rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(keys) - 1)))
+        # Spark sizes a table without its copies, and would gather them in the driver to broadcast.
+        return copies.hint("merge") if self.paired else copies
 
     def is_hot(self, keys: Sequence[str]) -> Column:
         return F.xxhash64(*keys).isin(list(self.hashes))

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from linkloom.learning import vectors
+from linkloom.operators import sets
 from linkloom.operators.network import EdgeLayout
-from linkloom.runtime.scratch import SHUFFLE_CLEANUP
+from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
+from linkloom.runtime.skew import HotKeys, salted_join
 from tests.builders import odd_pairs, rows_of, table
 
 
@@ -28,3 +30,26 @@ def test_vectors_cross_the_links_a_few_axes_at_a_time(spark, pairs, monkeypatch)
     at_once = dict(rows_of(vectors.page_vectors(pairs, dimensions=10, iterations=2)))
     assert found.keys() == at_once.keys()
     assert all(np.allclose(found[title], at_once[title], rtol=0, atol=1e-12) for title in found)
+
+
+def test_many_couples_of_a_small_set_are_not_copied(spark, monkeypatch):
+    couples = spark.range(1, 3001).selectExpr("0L AS src", "id AS dst")
+    elements = spark.range(3001).selectExpr("id", "explode(array(1L, 2 + id % 2)) AS item")
+    copies, replicate = [], HotKeys.replicate
+
+    def recorded(*arguments):
+        copies.append(replicate(*arguments))
+        return copies[-1]
+
+    monkeypatch.setattr(HotKeys, "replicate", recorded)
+    found = sorted(rows_of(sets.count_shared(couples, elements)))
+    assert found == [(0, dst, 2 - dst % 2) for dst in range(1, 3001)]
+    assert sum(copied.count() for copied in copies) < elements.count() + 100
+
+
+def test_copies_of_paired_rows_are_never_broadcast(spark, capsys):
+    with Scratch(spark) as scratch:
+        rows = scratch.save(spark.range(3000).selectExpr("0L AS key", "id"))
+        hot = HotKeys.find_paired(rows, ["key"])
+        salted_join(rows, rows.toDF("key", "other"), "key", hot=hot).explain()
+    assert "Broadcast" not in capsys.readouterr().out
