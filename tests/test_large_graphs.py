@@ -4,18 +4,28 @@ import numpy as np
 import pytest
 
 from linkloom.learning import vectors
-from linkloom.operators import sets
+from linkloom.operators import matrix, paths, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
+from tests.brute_force import PlainGraph
 from tests.builders import odd_pairs, rows_of, table
 
+PLAIN = PlainGraph(odd_pairs())
+
 
 @pytest.fixture
 def pairs(spark):
     return table(spark, odd_pairs(), "link_pairs")
 
 
+@pytest.fixture
+def arrays_only(monkeypatch, salting):
+    """Use three blocks with a hot source, and fail if values are sent as a row per link."""
+    monkeypatch.setattr(matrix, "MAX_LINKS_PER_BLOCK", len(PLAIN.edges) // 3 + 1)
+    monkeypatch.setattr(EdgeLayout, "send", lambda *_: pytest.fail("sent a row per link"))
+
+
 def test_vectors_cross_the_links_a_few_axes_at_a_time(spark, pairs, monkeypatch):
     passes, send, setting = [], EdgeLayout.send, spark.conf.get(SHUFFLE_CLEANUP)
 
@@ -53,3 +63,21 @@ def test_copies_of_paired_rows_are_never_broadcast(spark, capsys):
         hot = HotKeys.find_paired(rows, ["key"])
         salted_join(rows, rows.toDF("key", "other"), "key", hot=hot).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_pass_moves_values_but_no_links(spark, capsys):
+    edges = spark.range(1000).selectExpr("id % 100 AS src", "id DIV 10 AS dst")
+    with Scratch(spark) as scratch:
+        links = matrix.LinkMatrix(spark.range(100), edges, scratch)
+        sums = links.run(links.constant(1.0), [matrix.Pass(lambda _, x: x, lambda _, x: x)])
+        assert dict(rows_of(links.rows(sums))) == dict.fromkeys(range(100), [10.0])
+        links.rows(sums).explain()
+    above_the_links = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert above_the_links[1] and "Exchange" not in above_the_links[0]
+
+
+def test_betweenness_searches_as_many_origins_as_fit_a_block(pairs, arrays_only, monkeypatch):
+    monkeypatch.setattr(paths, "MIN_ORIGINS_PER_SEARCH", 1)
+    monkeypatch.setattr(matrix, "MAX_CELLS_PER_BLOCK", 34 * len(PLAIN.edges))
+    rows = rows_of(paths.estimate_betweenness(pairs, error=0))
+    assert {title: value for title, value, _ in rows} == pytest.approx(PLAIN.betweenness())
