@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linkloom.learning import vectors
+from linkloom.learning import suggestions, vectors
 from linkloom.operators import matrix, paths, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
@@ -81,3 +81,12 @@ def test_betweenness_searches_as_many_origins_as_fit_a_block(pairs, arrays_only,
     monkeypatch.setattr(matrix, "MAX_CELLS_PER_BLOCK", 34 * len(PLAIN.edges))
     rows = rows_of(paths.estimate_betweenness(pairs, error=0))
     assert {title: value for title, value, _ in rows} == pytest.approx(PLAIN.betweenness())
+
+
+def test_links_to_a_very_popular_target_can_be_suggested(spark, salting):
+    nodes = spark.range(30).selectExpr("id", "id > 0 AS has_page", "int(id > 9) AS out_degree")
+    links = spark.range(10, 30).selectExpr("id AS src", "id % 10 AS dst")
+    with Scratch(spark) as scratch:
+        likely = suggestions.PairSigns(nodes, links, scratch).likely(1)
+        offered = {src for src, dst in rows_of(likely.select("src", "dst")) if dst == 0}
+    assert offered == set(range(1, 30)) - {10, 20}
