@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import suggestions, vectors
-from linkloom.operators import matrix, paths, sets
+from linkloom.operators import matrix, paths, rank_variants, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
@@ -90,3 +90,8 @@ def test_links_to_a_very_popular_target_can_be_suggested(spark, salting):
         likely = suggestions.PairSigns(nodes, links, scratch).likely(1)
         offered = {src for src, dst in rows_of(likely.select("src", "dst")) if dst == 0}
     assert offered == set(range(1, 30)) - {10, 20}
+
+
+def test_ranks_settle_without_a_row_per_link(pairs, arrays_only):
+    found = rank_variants.converged_ranks(pairs).select("title", "rank")
+    assert dict(rows_of(found)) == pytest.approx(PLAIN.limit_ranks(), rel=0.001)
