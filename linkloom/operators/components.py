@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.chains import without_loose_chains
 from linkloom.operators.flooding import Flood
+from linkloom.operators.matrix import BACKWARD, BOTH_WAYS, FORWARD, LinkMatrix, Pass
 from linkloom.operators.network import Network, at_both_ends, both_ways, relabelled, reversed_edges
 from linkloom.operators.paths import fewest_clicks
 from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch
+from linkloom.runtime.skew import salted_join
+
+# The centre takes in nodes up to this many links away. Farther ones are left to the full search.
+CENTRE_HOPS = 10
 
 # Trimming goes on while it leaves less than this share of the edges.
 WORTHWHILE_TRIM = 0.9
@@ -38,8 +46,9 @@ def label_strong_components(pairs: DataFrame) -> DataFrame:
 
 def label_bow_tie(pairs: DataFrame) -> DataFrame:
     """Each node's ``zone`` around the largest strong component (Broder and others, 2000)."""
-    with Network.from_pairs(pairs) as network:
-        labels = _strong_labels(network)
+    with Network.from_pairs(pairs) as whole:
+        network, absorbed = _contract_centre(whole)
+        labels = _strong_labels(network, absorbed)
         largest = (
             network.titled(labels)
             .groupBy("label")
@@ -48,7 +57,8 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
             .limit(1)
         )
         scratch, links = network.scratch, network.links_between_pages()
-        core = scratch.save(labels.join(largest, "label", "semi").select("id"))
+        left = labels.join(absorbed, "id", "anti")
+        core = scratch.save(left.join(largest, "label", "semi").select("id"))
         islands = scratch.save(merge_connected(links, scratch))
         attached = islands.join(islands.join(core, "id").select("label").limit(1), "label", "semi")
         zone = (
@@ -58,12 +68,46 @@ def label_bow_tie(pairs: DataFrame) -> DataFrame:
             .when(F.col("label").isNotNull(), "attached")
             .otherwise("apart")
         )
-        return scratch.keep(
-            network.titled(attached, "left")
+        zones = (
+            network.nodes.select("id")
+            .join(attached, "id", "left")
             .join(fewest_clicks(links, core).toDF("id", "clicks_out"), "id", "left")
             .join(fewest_clicks(reversed_edges(links), core).toDF("id", "clicks_in"), "id", "left")
-            .select("title", zone.alias("zone"))
+            .select("id", zone.alias("zone"))
         )
+        pages = network.titled(absorbed, "left").selectExpr("title", "coalesce(label, id) AS id")
+        return scratch.keep(salted_join(scratch.save(pages), zones, "id").select("title", "zone"))
+
+
+def _contract_centre(network: Network) -> tuple[Network, DataFrame]:
+    """Let the best-connected node stand for the nodes nearby that it reaches and is reached by.
+
+    They lie in its strong component, so this changes nothing about what reaches what, and most of
+    a wiki's links vanish in it. Also returns the absorbed ``id``, with the centre as ``label``.
+    """
+    spread = Pass(
+        lambda _, marks: marks,
+        lambda marks, reached, reaching: marks | np.stack([reached[0], reaching[1]]),
+        BOTH_WAYS,
+        kept_lanes=2,
+        combine=np.maximum,
+    )
+    edges = network.edges.select("src", "dst")
+    if edges.isEmpty():
+        return network, edges.toDF("id", "label")
+    with Scratch(edges.sparkSession) as search:
+        matrix = LinkMatrix(network.nodes, network.links_between_pages(), search)
+        passages = matrix.filled(lambda block: block.degrees(FORWARD) * block.degrees(BACKWARD))
+        centre = matrix.rows(passages).orderBy(F.desc("lanes"), "id").first().id
+        start = matrix.filled(lambda block: np.array([block.ids == centre] * 2, np.int8))
+        marks = matrix.rows(matrix.run(start, [spread] * CENTRE_HOPS), "TINYINT")
+        both = marks.where((F.array_min("lanes") == 1) & (F.col("id") != centre))
+        absorbed = search.keep(both.select("id", F.lit(centre).cast("long").alias("label")))
+    for end in ("src", "dst"):
+        joined = salted_join(edges, absorbed.toDF(end, "label"), end, "left")
+        moved = joined.withColumn(end, F.coalesce("label", end)).select("src", "dst")
+        edges = network.scratch.save(moved.distinct(), replacing=edges)
+    return replace(network, edges=edges), absorbed
 
 
 def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -84,8 +128,8 @@ def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return relabelled(merged, merge_connected(scratch.save(between.distinct()), scratch))
 
 
-def _strong_labels(network: Network) -> DataFrame:
-    """Give every node one ``label`` per strong component.
+def _strong_labels(network: Network, absorbed: DataFrame | None = None) -> DataFrame:
+    """Give every node one ``label`` per strong component; ``absorbed`` ones get their centre's.
 
     A node that is reached by, and reaches, the same lowest node lies in that node's component.
     Nodes that disagree on either can't share one, so the edges between them are dropped, and all
@@ -103,6 +147,8 @@ def _strong_labels(network: Network) -> DataFrame:
         )
         remaining = network.scratch.save(undecided.select("src", "dst"), replacing=edges)
         edges = _trim(remaining, network.scratch)
+    if absorbed is not None:
+        found = found.union(relabelled(absorbed, found))
     return network.scratch.save(_with_own_label(network, found))
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import suggestions, vectors
-from linkloom.operators import matrix, paths, rank_variants, sets
+from linkloom.operators import components, matrix, paths, rank_variants, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
@@ -13,6 +13,10 @@ from tests.builders import odd_pairs, rows_of, table
 
 PLAIN = PlainGraph(odd_pairs())
 
+# Nearly all links lie within a group of twelve pages, whose exit leads into a ring of two.
+CLIQUE = [(f"K{a}", f"K{b}") for a in range(12) for b in range(12)]
+CLIQUE += [("In", "K0"), ("In", "Side"), ("K1", "X"), ("X", "Y"), ("Y", "X"), ("Far", "Off")]
+
 
 @pytest.fixture
 def pairs(spark):
@@ -26,6 +30,19 @@ def arrays_only(monkeypatch, salting):
     monkeypatch.setattr(EdgeLayout, "send", lambda *_: pytest.fail("sent a row per link"))
 
 
+@pytest.fixture
+def laid_out(monkeypatch) -> list[int]:
+    """Gets the number of edges of every layout that is made for passes over rows."""
+    sizes, lay_out = [], EdgeLayout.__init__
+
+    def recorded(layout, edges, *arguments):
+        sizes.append(edges.count())
+        lay_out(layout, edges, *arguments)
+
+    monkeypatch.setattr(EdgeLayout, "__init__", recorded)
+    return sizes
+
+
 def test_vectors_cross_the_links_a_few_axes_at_a_time(spark, pairs, monkeypatch):
     passes, send, setting = [], EdgeLayout.send, spark.conf.get(SHUFFLE_CLEANUP)
 
@@ -95,3 +112,9 @@ def test_links_to_a_very_popular_target_can_be_suggested(spark, salting):
 def test_ranks_settle_without_a_row_per_link(pairs, arrays_only):
     found = rank_variants.converged_ranks(pairs).select("title", "rank")
     assert dict(rows_of(found)) == pytest.approx(PLAIN.limit_ranks(), rel=0.001)
+
+
+def test_bow_tie_leaves_the_links_within_the_centre_alone(spark, laid_out):
+    found = components.label_bow_tie(table(spark, CLIQUE, "link_pairs"))
+    assert sorted(rows_of(found)) == sorted(PlainGraph(CLIQUE).zones().items())
+    assert max(laid_out) < len(CLIQUE) / 4
