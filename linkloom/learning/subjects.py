@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ranks import DAMPING
+from linkloom.operators.matrix import BOTH_WAYS
 from linkloom.operators.network import Network
 from linkloom.operators.rank_variants import ranks_per_group
 from linkloom.operators.ranking import check_settings
@@ -26,11 +27,11 @@ def spread_subjects(
         scratch = network.scratch
         known = verdicts.where("NOT held_out AND subject IS NOT NULL").select("title", "subject")
         base = scratch.save(network.identify(known).withColumn("rank", F.lit(1.0)))
-        moves = network.moves(network.neighbours())
+        couples = network.couples()
         # Comparing at single precision keeps ties from depending on the order of summing.
         most_first = F.struct(-F.col("rank").cast("float"), "subject")
         best = (
-            ranks_per_group(moves, base, "subject", iterations, damping)
+            ranks_per_group(network.nodes, couples, base, "subject", iterations, damping, BOTH_WAYS)
             .groupBy("id")
             .agg(
                 F.min_by("subject", most_first).alias("subject"),

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linkloom.learning import suggestions, vectors
+from linkloom.learning import subjects, suggestions, vectors
 from linkloom.operators import components, matrix, paths, rank_variants, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
@@ -118,3 +118,25 @@ def test_bow_tie_leaves_the_links_within_the_centre_alone(spark, laid_out):
     found = components.label_bow_tie(table(spark, CLIQUE, "link_pairs"))
     assert sorted(rows_of(found)) == sorted(PlainGraph(CLIQUE).zones().items())
     assert max(laid_out) < len(CLIQUE) / 4
+
+
+def visits(base: dict, exits: dict, iterations: int) -> dict:
+    ranks = base
+    for _ in range(iterations):
+        before, ranks = ranks, {node: 0.15 * base.get(node, 0) for node in PLAIN.nodes}
+        for node, rank in before.items():
+            for target in exits[node]:
+                ranks[target] += 0.85 * rank / len(exits[node])
+    return ranks
+
+
+def test_subjects_spread_without_a_row_per_link(spark, pairs, arrays_only):
+    known = {"a": "P1", "b": "Farm2", "c": "Isle0"}
+    verdicts = [(title, subject, False, False) for subject, title in known.items()]
+    rows = rows_of(subjects.spread_subjects(pairs, table(spark, verdicts, "page_reviews")))
+    ranks = {subject: visits({title: 1}, PLAIN.neighbours, 5) for subject, title in known.items()}
+    assert sorted(title for title, *_ in rows) == PLAIN.nodes
+    for title, subject, confidence in rows:
+        seen = [ranks[other][title] for other in known]
+        assert ranks[subject][title] == pytest.approx(max(seen))
+        assert confidence == pytest.approx(max(seen) / (sum(seen) or 1), abs=1e-6)
