@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import build_link_graph
@@ -10,28 +10,52 @@ from linkloom.operators.pages import article_lines
 from linkloom.operators.ranking import pagerank
 from linkloom.operators.report import quantize_ranks, report_order
 from linkloom.runtime.ordering import first_per_group
+from linkloom.runtime.scratch import materialize
 
 # A line that was cut off has no closing tag.
 BODY_PATTERN = r"(?s)<text[^>]*>(.*?)(?:</text>|\z)"
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
+# Pages that can win no place are dropped ahead of the sort for this many of the commonest words.
+COMMON_WORDS = 100_000
+
 
 def index_words(lines: DataFrame, iterations: int = 10) -> DataFrame:
     """One row of ``word, title, rank_e5`` for each word in an article's title or in its bodies.
 
     Words are in lower case, and markup isn't interpreted. Only the distinct words of a line are
-    shuffled.
+    shuffled, as one row. They travel one by one only for a title that has several lines.
     """
     ranking = quantize_ranks(pagerank(build_link_graph(lines), iterations))
     text = F.concat_ws(" ", "title", F.regexp_extract("line", BODY_PATTERN, 1))
     words = F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
-    held = article_lines(lines).select("title", F.array_distinct(words).alias("words"))
-    postings = held.select(F.explode_outer("words").alias("word"), "title").dropna().distinct()
-    return postings.join(ranking, "title").select("word", "title", "rank_e5")
+    articles = article_lines(lines)
+    pages = materialize(ranking.join(articles.groupBy("title").count(), "title"))
+    held = articles.select("title", F.array_join(F.array_distinct(words), " ").alias("words"))
+    postings = (
+        held.join(pages.hint("merge"), "title")
+        .select(F.explode(F.split("words", " ")).alias("word"), "title", "rank_e5", "count")
+        .where("word <> ''")
+    )
+    return postings.where("count = 1").union(postings.where("count > 1").distinct()).drop("count")
 
 
 def best_pages(index: DataFrame, k: int = 10) -> DataFrame:
-    """Each word's ``k`` highest pages and its ``page_count``. Common words shrink map-side."""
-    counts = index.groupBy("word").agg(F.count("*").alias("page_count"))
-    best = first_per_group(index, ["word"], report_order(), k).join(counts, "word")
+    """Each word's ``k`` highest pages and its ``page_count``.
+
+    Pages are counted in bands of rank. Those below the band that fills a word's ``k`` places need
+    no sorting, and they are nearly all pages of a common word.
+    """
+    banded = index.withColumn("band", F.floor(F.log2(F.greatest("rank_e5", F.lit(1)))))
+    higher = F.sum("count").over(Window.partitionBy("word").orderBy(F.desc("band")))
+    bands = banded.groupBy("word", "band").count().withColumn("filled", higher >= k)
+    words = materialize(
+        bands.groupBy("word").agg(
+            F.sum("count").alias("page_count"), F.expr("max(band) FILTER (WHERE filled) AS lowest")
+        )
+    )
+    common = words.orderBy(F.desc("page_count"), "word").limit(COMMON_WORDS).drop("page_count")
+    bounded = banded.join(F.broadcast(common), "word", "left")
+    contenders = bounded.where("lowest IS NULL OR band >= lowest").select(*index.columns)
+    best = first_per_group(contenders, ["word"], report_order(), k).join(words, "word")
     return best.select("word", "position", "title", "rank_e5", "page_count")

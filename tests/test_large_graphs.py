@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import subjects, suggestions, vectors
-from linkloom.operators import components, matrix, paths, rank_variants, sets
+from linkloom.operators import components, matrix, paths, rank_variants, search, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
@@ -140,3 +140,19 @@ def test_subjects_spread_without_a_row_per_link(spark, pairs, arrays_only):
         seen = [ranks[other][title] for other in known]
         assert ranks[subject][title] == pytest.approx(max(seen))
         assert confidence == pytest.approx(max(seen) / (sum(seen) or 1), abs=1e-6)
+
+
+def test_low_pages_of_a_common_word_are_counted_but_not_sorted(spark, monkeypatch):
+    postings = [("the", f"P{n}", 15_000 + 10**7 // (n + 1)) for n in range(2000)]
+    postings += [("rare", f"P{n}", 15_000 + n) for n in range(12)]
+    sizes, first_per_group = [], search.first_per_group
+
+    def recorded(rows, *arguments):
+        sizes.append(rows.count())
+        return first_per_group(rows, *arguments)
+
+    monkeypatch.setattr(search, "first_per_group", recorded)
+    found = search.best_pages(table(spark, postings, "word STRING, title STRING, rank_e5 BIGINT"))
+    expected = [("rare", n + 1, f"P{11 - n}", 12) for n in range(10)]
+    expected += [("the", n + 1, f"P{n}", 2000) for n in range(10)]
+    assert sorted(rows_of(found.drop("rank_e5"))) == expected and sum(sizes) < 50
