@@ -33,8 +33,9 @@ def label_weak_components(pairs: DataFrame) -> DataFrame:
 
 def label_strong_components(pairs: DataFrame) -> DataFrame:
     """Each node's group of mutually reachable nodes, and whether rank can never leave it."""
-    with Network.from_pairs(pairs) as network:
-        labels = _strong_labels(network)
+    with Network.from_pairs(pairs) as whole:
+        network, absorbed = _contract_centre(whole)
+        labels = _strong_labels(network, absorbed)
         closed = (
             at_both_ends(network.edges.select("src", "dst"), labels)
             .groupBy(F.col("src_label").alias("label"))
@@ -128,7 +129,7 @@ def merge_connected(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return relabelled(merged, merge_connected(scratch.save(between.distinct()), scratch))
 
 
-def _strong_labels(network: Network, absorbed: DataFrame | None = None) -> DataFrame:
+def _strong_labels(network: Network, absorbed: DataFrame) -> DataFrame:
     """Give every node one ``label`` per strong component; ``absorbed`` ones get their centre's.
 
     A node that is reached by, and reaches, the same lowest node lies in that node's component.
@@ -147,8 +148,7 @@ def _strong_labels(network: Network, absorbed: DataFrame | None = None) -> DataF
         )
         remaining = network.scratch.save(undecided.select("src", "dst"), replacing=edges)
         edges = _trim(remaining, network.scratch)
-    if absorbed is not None:
-        found = found.union(relabelled(absorbed, found))
+    found = found.union(relabelled(absorbed, found))
     return network.scratch.save(_with_own_label(network, found))
 
 

@@ -156,3 +156,11 @@ def test_low_pages_of_a_common_word_are_counted_but_not_sorted(spark, monkeypatc
     expected = [("rare", n + 1, f"P{11 - n}", 12) for n in range(10)]
     expected += [("the", n + 1, f"P{n}", 2000) for n in range(10)]
     assert sorted(rows_of(found.drop("rank_e5"))) == expected and sum(sizes) < 50
+
+
+def test_strong_components_leave_the_links_within_the_centre_alone(spark, laid_out):
+    plain = PlainGraph(CLIQUE)
+    groups = {node: plain.strong_component(node) for node in plain.nodes}
+    found = components.label_strong_components(table(spark, CLIQUE, "link_pairs"))
+    expected = [(node, min(c), len(c), plain.traps_rank(c)) for node, c in groups.items()]
+    assert sorted(rows_of(found)) == expected and max(laid_out) < len(CLIQUE) / 4
