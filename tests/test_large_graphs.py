@@ -8,7 +8,7 @@ from linkloom.operators import components, matrix, paths, rank_variants, search,
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
-from tests.brute_force import PlainGraph
+from tests.brute_force import PlainGraph, distances
 from tests.builders import odd_pairs, rows_of, table
 
 PLAIN = PlainGraph(odd_pairs())
@@ -164,3 +164,17 @@ def test_strong_components_leave_the_links_within_the_centre_alone(spark, laid_o
     found = components.label_strong_components(table(spark, CLIQUE, "link_pairs"))
     expected = [(node, min(c), len(c), plain.traps_rank(c)) for node, c in groups.items()]
     assert sorted(rows_of(found)) == expected and max(laid_out) < len(CLIQUE) / 4
+
+
+def test_click_depths_list_only_the_links_beyond_the_wide_levels(spark, laid_out, monkeypatch):
+    monkeypatch.setattr(matrix, "GROUPS_PER_PASS", 1)
+    links = [*CLIQUE, ("Y", "C0"), *((f"C{n}", f"C{n + 1}") for n in range(9)), ("C9", "K5")]
+    plain, entries, expected = PlainGraph(links), [("a", "In"), ("b", "Far")], []
+    for topic, entry in entries:
+        depths = distances([entry], plain.targets)
+        for node, depth in depths.items():
+            before = [src for src in plain.sources[node] if depths.get(src) == depth - 1]
+            expected.append((topic, node, depth, min(before, default=None)))
+    pairs, topic_pages = table(spark, links, "link_pairs"), table(spark, entries, "topic_pages")
+    assert sorted(rows_of(paths.click_depths(pairs, topic_pages))) == sorted(expected)
+    assert max(laid_out) < len(links) / 4
