@@ -178,3 +178,17 @@ def test_click_depths_list_only_the_links_beyond_the_wide_levels(spark, laid_out
     pairs, topic_pages = table(spark, links, "link_pairs"), table(spark, entries, "topic_pages")
     assert sorted(rows_of(paths.click_depths(pairs, topic_pages))) == sorted(expected)
     assert max(laid_out) < len(links) / 4
+
+
+def test_topics_are_ranked_in_batches_without_a_row_per_link(spark, pairs, arrays_only):
+    entries = [(f"topic{n}", title) for n, title in enumerate(PLAIN.nodes[::8])]
+    assert len(entries) > matrix.GROUPS_PER_PASS
+    rows = rows_of(rank_variants.topic_ranks(pairs, table(spark, entries, "topic_pages"), 3))
+    expected = {
+        (topic, node): rank
+        for topic, title in entries
+        for node, rank in visits({title: 1}, PLAIN.targets, 3).items()
+        if rank > 0
+    }
+    assert len(rows) == len(expected)
+    assert {(topic, title): rank for topic, title, rank in rows} == pytest.approx(expected)
