@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,14 @@ from linkloom.operators.graph import (
     no_links,
     one_record_per_title,
 )
+from linkloom.operators.matrix import LinkMatrix, Pass
 from linkloom.operators.network import EdgeLayout, Network
 from linkloom.operators.report import quantize_ranks, sort_ranking, top_pages_by
 from linkloom.runtime.skew import salted_join
 
+# From this many nodes on, ranks cross the links as arrays. Fewer don't repay starting Python tasks.
+MANY_NODES = 100_000
+
 
 def check_settings(iterations: int, damping: float = DAMPING) -> None:
     """Refuse settings that no ranking can run with."""
@@ -128,12 +133,31 @@ def pagerank(
 def rank_network(network: Network, iterations: int, damping: float = DAMPING) -> DataFrame:
     """The nodes of a network made from a graph, with their ``rank`` after the updates."""
     check_settings(iterations, damping)
-    surfer = Surfer.uniform(network, damping)
     first = apply_damping(network.nodes, damping).select("id", "rank")
-    ranks = network.scratch.iterate(first, surfer.update, iterations - 1)
+    if iterations > 1 and network.nodes.count() >= MANY_NODES:
+        ranks = _update_in_blocks(network, first, iterations - 1, damping)
+    else:
+        surfer = Surfer.uniform(network, damping)
+        ranks = network.scratch.iterate(first, surfer.update, iterations - 1)
     return network.nodes.drop("rank", "inbound").join(ranks, "id")
 
 
+def _update_in_blocks(network: Network, ranks: DataFrame, times: int, damping: float) -> DataFrame:
+    """The uniform surfer's updates, on a state of each node's share per link and its rank."""
+    restart = restart_chance(damping)
+    update = Pass(
+        lambda _, state: state[:1] * state[1:],
+        lambda shares, inbound: np.vstack([shares, restart + damping * inbound]),
+        kept_lanes=1,
+    )
+    matrix = LinkMatrix(network.nodes, network.edges, network.scratch)
+    shares = network.edges.select("src", F.lit(0).alias("lane"), "share").distinct()
+    cells = shares.union(ranks.select("id", F.lit(1), "rank")).toDF("id", "lane", "value")
+    known = cells.withColumn("value", F.coalesce("value", F.lit(0.0)))
+    state = matrix.run(matrix.state(known, lanes=2), [update] * times)
+    return matrix.rows(state).selectExpr("id", "lanes[1] AS rank")
+
+
 def advance_graph(graph: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """``pagerank`` with the links put back, so that the result is a graph again."""
     if iterations == 1:

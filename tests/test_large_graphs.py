@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning import subjects, suggestions, vectors
-from linkloom.operators import components, matrix, paths, rank_variants, search, sets
+from linkloom.operators import components, matrix, paths, rank_variants, ranking, search, sets
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
@@ -192,3 +192,20 @@ def test_topics_are_ranked_in_batches_without_a_row_per_link(spark, pairs, array
     }
     assert len(rows) == len(expected)
     assert {(topic, title): rank for topic, title, rank in rows} == pytest.approx(expected)
+
+
+def test_many_nodes_get_the_same_ranks_without_a_row_per_link(spark, request, monkeypatch):
+    pages = [(title, 1.0, len(links), sorted(links)) for title, links in PLAIN.targets.items()]
+    odd = [("Twice", 2.0, 3, ["Hub", "Hub", None]), ("Twice", 1.0, 4, ["P1"])]
+    odd += [("Uncounted", None, None, ["Unranked"]), ("Unranked", 1.0, 5, ["P2"])]
+    records = [(1, *page) for page in pages] + [(2, *page) for page in pages[::2] + odd]
+    schema = "week INT, title STRING, rank DOUBLE, out_degree INT, links ARRAY<STRING>"
+
+    def ranks() -> dict:
+        ranked = ranking.pagerank(table(spark, records, schema), 4, by=["week"])
+        return {(week, title): rank for week, title, rank in rows_of(ranked)}
+
+    expected = ranks()
+    request.getfixturevalue("arrays_only")
+    monkeypatch.setattr(ranking, "MANY_NODES", 1)
+    assert ranks() == pytest.approx(expected, rel=1e-12)
