@@ -43,10 +43,14 @@ def link_features(pairs: DataFrame) -> DataFrame:
             own.selectExpr("id AS src", *TRAITS),
             "src",
         )
-        around = heard.groupBy(F.col("dst").alias("id")).agg(
-            *(F.expr(f"avg({t}) FILTER (WHERE forward) AS source_{t}") for t in TRAITS),
-            *(F.expr(f"avg({t}) FILTER (WHERE NOT forward) AS target_{t}") for t in TRAITS),
+        sides = {"source": "forward", "target": "NOT forward"}
+        # Unlike ``avg``, these means share one count per side, which keeps the shuffled rows short.
+        means = (
+            F.expr(f"try_divide(sum(if({side}, {t}, 0)), count_if({side})) AS {whose}_{t}")
+            for whose, side in sides.items()
+            for t in TRAITS
         )
+        around = heard.groupBy(F.col("dst").alias("id")).agg(*means)
         features = own.join(around, "id", "left").select("title", *FEATURES)
         return network.scratch.keep(features.fillna(0.0))
 

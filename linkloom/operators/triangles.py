@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.network import Network, at_both_ends, degrees, turned_unless
+from linkloom.operators.network import Network, at_both_ends, both_ways, degrees, turned_unless
 from linkloom.runtime.scratch import materialize
-from linkloom.runtime.skew import HotKeys
+from linkloom.runtime.skew import HotKeys, salted_join
 
 
 def count_triangles(pairs: DataFrame) -> DataFrame:
@@ -20,17 +20,27 @@ def network_triangles(network: Network) -> DataFrame:
     """Find each triangle once, from its corner with the fewest neighbours.
 
     A node lists only the neighbours that outdo it in degree. No list is then longer than the
-    square root of twice the edges, and those of the hubs are the shortest.
+    square root of twice the edges, and those of the hubs are the shortest. A list is in rising
+    order, and each of its members is asked only about the later ones.
     """
-    neighbours = network.neighbours()
-    sizes = materialize(degrees(neighbours))
-    hubs = HotKeys.find(neighbours, ["src"])
-    couples = at_both_ends(neighbours.where("src < dst"), sizes, hubs)
-    upward = materialize(turned_unless(couples, F.expr("src_degree <= dst_degree")))
-    lists = upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
+    couples = network.couples()
+    sizes = materialize(degrees(both_ways(couples)))
+    hubs = HotKeys.find(both_ways(couples), ["src"])
+    upward = turned_unless(
+        at_both_ends(couples, sizes, hubs),
+        F.expr("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"),
+        F.greatest("src_degree", "dst_degree").alias("degree"),
+    )
+    rising = F.sort_array(F.collect_list(F.struct("degree", "dst"))).getField("dst")
+    lists = materialize(upward.groupBy("src").agg(rising.alias("above")))
+    questions = (
+        lists.select("*", F.posexplode("above").alias("place", "dst"))
+        .where("place + 1 < size(above)")
+        .selectExpr("src", "dst", "slice(above, place + 2, size(above)) AS later")
+    )
     counts = (
-        at_both_ends(upward, materialize(lists), hubs)
-        .select("src", "dst", F.explode(F.array_intersect("src_above", "dst_above")).alias("apex"))
+        salted_join(questions, lists.toDF("dst", "above").hint("merge"), "dst", hot=hubs)
+        .select("src", "dst", F.explode(F.array_intersect("later", "above")).alias("apex"))
         .select(F.explode(F.array("src", "dst", "apex")).alias("id"))
         .groupBy("id")
         .count()

@@ -18,6 +18,9 @@ MIN_HOT_ROWS = 50_000
 # The same for a join that pairs a key's rows with each other, where work grows with the square.
 MIN_HOT_PAIRED_ROWS = 1_000
 
+# Keys are first counted in this many buckets, since only a large bucket can hold a large key.
+KEY_BUCKETS = 1 << 14
+
 ROWS_PER_PARTITION = 500_000
 SALT = "_salt"
 
@@ -91,7 +94,14 @@ class HotKeys:
 
 def _largest_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
     """Row counts by key hash, for two keys per partition at most; no more than that can be hot."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > above)
+    hashes, bucket = rows.select(F.xxhash64(*keys).alias("key")), F.pmod("key", F.lit(KEY_BUCKETS))
+    is_large = F.col("count") > above
+    large = [number for number, _ in hashes.groupBy(bucket).count().where(is_large).collect()]
+    if not large:
+        return {}
+    if len(large) < KEY_BUCKETS // 16:
+        hashes = hashes.where(bucket.isin(large))
+    sizes = hashes.groupBy("key").count().where(is_large)
     return dict(sizes.orderBy(F.desc("count")).take(2 * shuffle_partitions(rows)))
 
 

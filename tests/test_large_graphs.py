@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from linkloom.learning import subjects, suggestions, vectors
-from linkloom.operators import components, matrix, paths, rank_variants, ranking, search, sets
+from linkloom.operators import (
+    components,
+    matrix,
+    paths,
+    rank_variants,
+    ranking,
+    search,
+    sets,
+    triangles,
+)
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import SHUFFLE_CLEANUP, Scratch
 from linkloom.runtime.skew import HotKeys, salted_join
@@ -209,3 +218,17 @@ def test_many_nodes_get_the_same_ranks_without_a_row_per_link(spark, request, mo
     request.getfixturevalue("arrays_only")
     monkeypatch.setattr(ranking, "MANY_NODES", 1)
     assert ranks() == pytest.approx(expected, rel=1e-12)
+
+
+def test_triangles_save_each_pair_of_neighbours_once(pairs, monkeypatch):
+    sizes, save = [], Scratch.save
+
+    def measured(*arguments, **options):
+        saved = save(*arguments, **options)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    found = triangles.count_triangles(pairs).select("title", "triangles")
+    assert sorted(rows_of(found)) == [(node, PLAIN.triangles(node)) for node in PLAIN.nodes]
+    assert max(sizes) <= len(PLAIN.edges)
