@@ -232,3 +232,14 @@ def test_triangles_save_each_pair_of_neighbours_once(pairs, monkeypatch):
     found = triangles.count_triangles(pairs).select("title", "triangles")
     assert sorted(rows_of(found)) == [(node, PLAIN.triangles(node)) for node in PLAIN.nodes]
     assert max(sizes) <= len(PLAIN.edges)
+
+
+def test_hubs_and_authorities_need_no_row_per_link(pairs, arrays_only):
+    linked = np.array([[(src, dst) in PLAIN.edges for dst in PLAIN.nodes] for src in PLAIN.nodes])
+    hubs = np.ones(len(linked))
+    for _ in range(6):
+        authorities = hubs @ linked
+        hubs = linked @ authorities
+    titles, *scores = zip(*sorted(rows_of(rank_variants.hubs_and_authorities(pairs, 6))))
+    assert list(titles) == PLAIN.nodes
+    assert np.allclose(scores, [hubs / hubs.sum(), authorities / authorities.sum()], 1e-9, 0)
