@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
+import sys
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators import cells
+from linkloom.operators.cells import REPORT
 from linkloom.operators.chains import without_trees
-from linkloom.operators.network import EdgeLayout, Network, at_both_ends, degrees, with_loops
-from linkloom.runtime.scratch import Scratch
+from linkloom.operators.matrix import (
+    BOTH_WAYS,
+    OWN,
+    PASSES_PER_SAVE,
+    Block,
+    LinkMatrix,
+    Parcel,
+    Received,
+)
+from linkloom.operators.network import Network, both_ways, degrees, with_loops
+from linkloom.runtime.scratch import Scratch, freeing_shuffles
+
+# Tasks carry this module's code with them, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECOUNTS_PER_PHASE = 3
 WATCHED_LEVELS = 6
 
+# Estimates stop at this level, which stands for all nodes outside the 3-core.
+_FRINGE = 2
+
 
 def find_core_numbers(pairs: DataFrame) -> DataFrame:
     """Each node's ``core_number``: the largest k for which it lies in the k-core.
@@ -21,78 +42,109 @@ def find_core_numbers(pairs: DataFrame) -> DataFrame:
     Estimates start at the degree, and fall while a node has fewer neighbours at its level than that
     level asks for (Montresor, De Pellegrini and Miorandi, 2013). A few full recounts make the large
     falls. The many small ones that follow are tracked with counters, so only changes are sent.
-    Chains and trees, along which a fall would pass one node at a time, are cut off beforehand.
+    Chains and trees, along which a fall would pass one node at a time, are told from the 2-core
+    afterwards, on the links outside the 3-core; there are at most two of those per node.
     """
     with Network.from_pairs(pairs) as network:
-        scratch, all_neighbours = network.scratch, network.neighbours()
-        neighbours = without_trees(all_neighbours, scratch)
-        recount = partial(_recount, network.layout(neighbours))
-        cores = degrees(neighbours).toDF("id", "core")
-        while True:
-            ceilings = scratch.iterate(cores.select("id", "core"), recount, RECOUNTS_PER_PHASE)
-            cores = _follow_small_falls(neighbours, scratch.save(ceilings))
-            if cores.where(F.col("core") <= F.col("ceiling") - WATCHED_LEVELS).isEmpty():
-                break
-        nodes = network.titled(cores, "left").join(degrees(all_neighbours), "id", "left")
-        core_number = "int(coalesce(core, int(degree IS NOT NULL))) AS core_number"
+        scratch = network.scratch
+        matrix = LinkMatrix.of_neighbours(network.nodes, network.links_between_pages(), scratch)
+        state = matrix.apply(_settle(matrix, scratch), _ids_and_cores)
+        cores = matrix.rows(state, "BIGINT").selectExpr("id", "lanes[1] AS core")
+        outer = matrix.links(state, _outer_links, "src BIGINT, dst BIGINT, anchored BOOLEAN")
+        fringe = _fringe_cores(scratch.save(outer), scratch)
+        nodes = network.titled(cores.hint("merge")).join(fringe, "id", "left")
+        core_number = f"int(if(core > {_FRINGE}, core, coalesce(fringe_core, 0))) AS core_number"
         return scratch.keep(nodes.selectExpr("title", core_number))
 
 
-def _recount(layout: EdgeLayout, cores: DataFrame) -> DataFrame:
-    """The h-index of each node's neighbours. Its window has a row per level, not per neighbour."""
-    levels = layout.send(cores).groupBy("id", "core").count()
-    at_or_above = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    supported = levels.select("id", F.least("core", at_or_above).alias("core"))
-    return supported.groupBy("id").agg(F.max("core").alias("core"))
+def _settle(matrix: LinkMatrix, scratch: Scratch) -> DataFrame:
+    """Lower estimates until none moves. A fall past all watched levels calls for another phase."""
+    tile, state, steps = F.col("tile"), matrix.constant(_FRINGE), [_begin]
+    with freeing_shuffles(scratch.spark):
+        while True:
+            if steps:
+                steps += [_recount] * RECOUNTS_PER_PHASE
+            steps += [_follow_falls] * max(PASSES_PER_SAVE - len(steps), 1)
+            state = scratch.save(reduce(matrix.apply, steps, state), replacing=state)
+            if not state.where(tile > OWN).isEmpty():
+                steps = []
+            elif not state.where(tile == REPORT).isEmpty():
+                steps = [_resume]
+            else:
+                return state
+
+
+def _begin(block: Block, received: Received) -> Iterator[Parcel]:
+    ((lowest,),) = received[OWN]
+    return _announce(block, np.maximum(block.degrees(*BOTH_WAYS).astype(np.int64), lowest))
+
+
+def _resume(block: Block, received: Received) -> Iterator[Parcel]:
+    return _announce(block, _estimates(received))
+
+
+def _announce(block: Block, cores: np.ndarray) -> Iterator[Parcel]:
+    """Make the estimates ceilings, with no falls and empty counts, and tell all neighbours."""
+    counts = np.zeros((WATCHED_LEVELS, len(cores)), np.int64)
+    yield block.number, OWN, cells.compress(cores, np.zeros_like(cores), *counts)
+    inner = np.flatnonzero(cores > _FRINGE)
+    yield from cells.send(block, (inner, cores[inner], np.ones_like(inner)), BOTH_WAYS)
+
+
+def _recount(block: Block, received: Received) -> Iterator[Parcel]:
+    """The h-index of each node's neighbours, from a cell per level and not per neighbour."""
+    cores = np.full(len(block.ids), _FRINGE)
+    for nodes, levels, counts in cells.receive(block, received, BOTH_WAYS):
+        so_far = np.cumsum(counts)
+        at_or_above = so_far[np.searchsorted(nodes, nodes, "right") - 1] - so_far + counts
+        np.maximum.at(cores, nodes, np.minimum(levels, at_or_above))
+    return _announce(block, cores)
 
 
-def _follow_small_falls(neighbours: DataFrame, ceilings: DataFrame) -> DataFrame:
-    """Lower estimates until none moves, but by no more than ``WATCHED_LEVELS`` below ``ceiling``.
+def _follow_falls(block: Block, received: Received) -> Iterator[Parcel]:
+    """Lower estimates, but by no more than ``WATCHED_LEVELS`` below their ceilings.
 
-    A node counts its neighbours at or above each watched level. A neighbour that falls reports its
-    old and new estimate, and is taken out of the counts in between.
+    A node counts its neighbours at each watched level, and those above with the highest. A
+    neighbour that falls reports its old and new estimate, and is moved between the counts.
     """
-    moved = F.col("core") != F.col("reported")
-    with Scratch(neighbours.sparkSession) as scratch:
-        watched = (
-            at_both_ends(neighbours, ceilings.toDF("id", "ceiling"))
-            .where(F.col("src_ceiling") > F.col("dst_ceiling") - WATCHED_LEVELS)
-            .drop("src_ceiling")
-        )
-        layout = EdgeLayout(scratch.save(with_loops(watched, ceilings)), scratch)
-        tallies, supported_core = _tallies(), _supported_core()
-
-        def report(state: DataFrame) -> DataFrame:
-            heard = layout.send(state).where(moved | F.expr("src = id"))
-            return heard.groupBy("id").agg(*tallies).withColumn("core", supported_core)
-
-        # The first report is a rise from below every watched level, which fills the counts.
-        start = ceilings.selectExpr(
-            "id",
-            "core",
-            "core AS ceiling",
-            f"bigint(-{WATCHED_LEVELS}) AS reported",
-            *(f"bigint(0) AS support_{fall}" for fall in range(WATCHED_LEVELS)),
-        )
-        return scratch.keep(scratch.settle(start, report, moved).select("id", "core", "ceiling"))
-
-
-def _tallies() -> list[Column]:
-    """Aggregates that carry a node's own row on and apply its neighbours' reports to it."""
-    is_own = F.col("src") == F.col("id")
-    tallies = [
-        F.max(F.when(is_own, F.col("ceiling"))).alias("ceiling"),
-        F.max(F.when(is_own, F.col("core"))).alias("reported"),
-    ]
-    for fall in range(WATCHED_LEVELS):
-        support, level = f"support_{fall}", F.col("dst_ceiling") - fall
-        change = (F.col("core") >= level).cast("int") - (F.col("reported") >= level).cast("int")
-        tallies.append(F.sum(F.when(is_own, F.col(support)).otherwise(change)).alias(support))
-    return tallies
-
-
-def _supported_core() -> Column:
-    """The highest watched level with enough support, or else the level below them all."""
-    levels = [F.col("ceiling") - fall for fall in range(WATCHED_LEVELS)]
-    held = [F.when(F.col(f"support_{fall}") >= level, level) for fall, level in enumerate(levels)]
-    return F.coalesce(*held, F.col("ceiling") - WATCHED_LEVELS)
+    ceilings, fallen, *counts = cells.decompress(received[OWN])
+    counts = np.array(counts)
+    for nodes, levels, changes in cells.receive(block, received, BOTH_WAYS):
+        below = np.maximum(ceilings[nodes] - levels, 0)
+        watched = below < WATCHED_LEVELS
+        np.add.at(counts, (below[watched], nodes[watched]), changes[watched])
+    unsupported = np.cumsum(counts, axis=0) < ceilings - np.arange(WATCHED_LEVELS)[:, None]
+    falls = np.minimum(unsupported.sum(axis=0), ceilings - _FRINGE)
+    yield block.number, OWN, cells.compress(ceilings, falls, *counts)
+    if np.any(falls == WATCHED_LEVELS):
+        yield block.number, REPORT, []
+    moved = np.flatnonzero(falls != fallen)
+    new_and_old = np.column_stack([ceilings - falls, ceilings - fallen])[moved].ravel()
+    reports = np.repeat(moved, 2), new_and_old, np.tile([1, -1], len(moved))
+    yield from cells.send(block, reports, BOTH_WAYS)
+
+
+def _estimates(received: Received) -> np.ndarray:
+    ceilings, falls, *_ = cells.decompress(received[OWN])
+    return ceilings - falls
+
+
+def _ids_and_cores(block: Block, received: Received) -> Iterator[Parcel]:
+    yield block.number, OWN, [np.vstack([block.ids, _estimates(received)])]
+
+
+def _outer_links(near: np.ndarray, far: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+    """The links that have an end in the fringe, from there, and whether they lead out of it."""
+    turned = near[1] > _FRINGE
+    (src, src_core), (dst, dst_core) = np.where(turned, far, near), np.where(turned, near, far)
+    return [column[src_core == _FRINGE] for column in (src, dst, dst_core > _FRINGE)]
+
+
+def _fringe_cores(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each end of these links, a ``fringe_core`` of 1 if it lies in a tree, and else of 2."""
+    # A loop stands for the rest of the 3-core, so that none of its nodes becomes a leaf.
+    anchors = links.where("anchored").selectExpr("dst AS id").distinct()
+    neighbours = scratch.save(both_ways(with_loops(links.select("src", "dst"), anchors)))
+    kept = degrees(without_trees(neighbours, scratch)).selectExpr("id", "2 AS kept")
+    ends = degrees(neighbours).join(kept, "id", "left")
+    return ends.selectExpr("id", "coalesce(kept, 1) AS fringe_core")

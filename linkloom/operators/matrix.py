@@ -37,6 +37,8 @@ MAX_LINKS_PER_BLOCK = 4_000_000
 MAX_CELLS_PER_BLOCK = 24_000_000
 PASSES_PER_SAVE = 10
 GROUPS_PER_PASS = 8
+# The numbers that a task holds per link while neighbours tell each other a key and its value.
+NEIGHBOUR_WIDTH = 16
 
 FORWARD, BACKWARD = 1, 0
 BOTH_WAYS = (FORWARD, BACKWARD)
@@ -87,7 +89,7 @@ class Block:
         for tile in self._sending(*ways):
             if among is None or tile in among:
                 nodes, slots = self._wiring(tile)
-                weights = np.ones(len(nodes), np.uint8)
+                (weights,) = self._tiles[tile][2:] or [np.ones(len(nodes), np.uint8)]
                 yield Side(tile, _opposite(self.number, tile), nodes, slots, weights)
 
     def degrees(self, *ways: int) -> np.ndarray:
@@ -102,7 +104,7 @@ class Block:
         return sorted(tile for tile in self._tiles if tile % 2 in ways)
 
     def _wiring(self, tile: int) -> tuple[np.ndarray, np.ndarray]:
-        members, counts = self._tiles[tile]
+        members, counts = self._tiles[tile][:2]
         slots = np.arange(len(counts))
         if tile & _HOLDS_LINKS:
             return members.astype(np.int64), np.repeat(slots, counts)
@@ -131,28 +133,46 @@ class LinkMatrix:
     A link is kept by its source's block, which combines all that it has for the same target. The
     links of a source with very many are kept by their targets' blocks, and the slot stands for the
     source. So no node loads one task, however many links lead to it or from it.
+
+    If ``merge`` is given, edges have a whole ``weight``, and it combines those of repeated edges.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame, scratch: Scratch, width: int = 1):
+    def __init__(
+        self,
+        nodes: DataFrame,
+        edges: DataFrame,
+        scratch: Scratch,
+        width: int = 1,
+        merge: np.ufunc | None = None,
+    ):
         size, cores = max(edges.count(), 1), scratch.spark.sparkContext.defaultParallelism
         needed = math.ceil(max(size / MAX_LINKS_PER_BLOCK, size * width / MAX_CELLS_PER_BLOCK))
         self._blocks = max(2, needed, min(cores, size // MIN_LINKS_PER_BLOCK))
         self._scratch = scratch
         self.max_width = MAX_CELLS_PER_BLOCK * self._blocks // size
         is_hot = HotKeys.find(edges, ["src"]).is_hot(["src"])
+        weight = ["weight"] if merge else []
         links = edges.select(
             F.when(is_hot, F.col("dst")).otherwise(F.col("src")).alias("near"),
             F.when(is_hot, F.col("src")).otherwise(F.col("dst")).alias("far"),
             F.when(is_hot, BACKWARD).otherwise(FORWARD).alias("way"),
+            *weight,
         )
         tile = 4 * self._block_of("far") + _HOLDS_LINKS + F.col("way")
-        ends = links.select("near", "far", tile.alias("tile")).union(
-            nodes.select("id", "id", F.lit(OWN))
+        ends = links.select("near", "far", tile.alias("tile"), *weight).union(
+            nodes.select("id", "id", F.lit(OWN), *(F.lit(0) for _ in weight))
         )
         blocks = self._placed(ends.withColumn("block", self._block_of("near"))).groupBy("block")
-        tiles = scratch.save(blocks.applyInArrow(lambda rows: _packed(_cut(rows)), _PARCELS))
+        tiles = scratch.save(blocks.applyInArrow(lambda rows: _packed(_cut(rows, merge)), _PARCELS))
         self._tiles = scratch.cache(self._placed(tiles).sortWithinPartitions("block"))
 
+    @classmethod
+    def of_neighbours(cls, nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> LinkMatrix:
+        """One link of weight 1 for each two nodes that ``edges`` join in either direction."""
+        ends = "least(src, dst) AS src", "greatest(src, dst) AS dst"
+        couples = edges.selectExpr(*ends, "1 AS weight")
+        return cls(nodes, couples, scratch, NEIGHBOUR_WIDTH, merge=np.maximum)
+
     def filled(self, make: Callable[[Block], np.ndarray]) -> DataFrame:
         """The state that ``make`` gives for each block."""
         count = self._blocks
@@ -189,6 +209,14 @@ class LinkMatrix:
 
         return self._beside(state, listed, f"id BIGINT, lanes ARRAY<{kind}>")
 
+    def links(self, state: DataFrame, make: Callable[..., Sequence], schema: str) -> DataFrame:
+        """The rows whose columns ``make`` gives for each block's links.
+
+        It is given the state's lanes at one end of each link and at the other, and the weights.
+        """
+        sent = self.apply(state, _to_links)
+        return self.listed(sent, lambda *arrived: make(*_at_links(*arrived)), schema)
+
     def merged(self, make: Callable[..., np.ndarray], *states: DataFrame) -> DataFrame:
         """The state that ``make`` gives for each block's arrays of these states."""
 
@@ -271,22 +299,46 @@ def _opposite(block: int, tile: int) -> tuple[int, int]:
     return tile // 4, 4 * block + 3 - tile % 4
 
 
-def _cut(ends: pa.Table) -> Iterator[Parcel]:
+def _cut(ends: pa.Table, merge: np.ufunc | None) -> Iterator[Parcel]:
     """Turn one block's nodes and links into its tiles and those opposite to them."""
     block = ends["block"][0].as_py()
     tiles, near, far = (ends[name].to_numpy() for name in ("tile", "near", "far"))
+    weights = ends["weight"].to_numpy() if merge else None
     order = np.argsort(tiles)
     own, *others = np.split(order, np.flatnonzero(np.diff(tiles[order])) + 1)
     ids = np.sort(near[own])
     yield block, OWN, [ids]
     for links in others:
         tile, links = int(tiles[links[0]]), links[np.lexsort((near[links], far[links]))]
+        weighted = []
+        if merge:
+            is_new = (np.diff(near[links]) != 0) | (np.diff(far[links]) != 0)
+            firsts = np.flatnonzero(np.r_[True, is_new])
+            merged, links = merge.reduceat(weights[links], firsts), links[firsts]
+            weighted = [merged.astype(np.min_scalar_type(-merged.max() - 1))]
         slots, counts = np.unique(far[links], return_counts=True)
         counts = counts.astype(np.min_scalar_type(counts.max()))
-        yield block, tile, [np.searchsorted(ids, near[links]).astype(np.int32), counts]
+        yield block, tile, [np.searchsorted(ids, near[links]).astype(np.int32), counts, *weighted]
         yield *_opposite(block, tile), [slots, counts]
 
 
+def _to_links(block: Block, received: Received) -> Iterator[Parcel]:
+    """Send each node's lanes to the blocks that keep links of it."""
+    (state,) = received[OWN]
+    yield block.number, OWN, [state]
+    for side in block.sides(*BOTH_WAYS):
+        if not side.tile & _HOLDS_LINKS:
+            yield *side.address, [state[:, side.nodes]]
+
+
+def _at_links(block: Block, received: Received) -> list[np.ndarray]:
+    (state,) = received[OWN]
+    parts = [(state[:, :0], state[:, :0], np.zeros(0, np.int64))]
+    for side in block.sides(*BOTH_WAYS, among=received):
+        parts.append((state[:, side.nodes], received[side.tile][0][:, side.slots], side.weights))
+    return [np.concatenate(arrays, axis=-1) for arrays in zip(*parts)]
+
+
 def _between(
     before: Pass | None, after: Pass | None, block: Block, received: Received
 ) -> Iterator[Parcel]:

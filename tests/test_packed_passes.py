@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linkloom.operators import cells, matrix, surfing
+from linkloom.operators import cells, cores, matrix, surfing
 from linkloom.operators.network import EdgeLayout
 from tests.brute_force import PlainGraph
 from tests.builders import odd_pairs, rows_of, table
@@ -48,3 +48,15 @@ def test_personal_ranks_equal_those_of_whole_passes(pairs, blocks_only):
     rows = rows_of(surfing.personal_ranks(pairs))
     assert len(rows) == len(expected)
     assert {(src, dst): score for src, dst, score in rows} == pytest.approx(expected, abs=1e-12)
+
+
+def test_core_numbers_around_a_dense_centre(spark, blocks_only):
+    links = [*odd_pairs(), ("Farm1", "Fork"), ("Fork", "Farm2"), ("Fork", "Twig"), ("Twig", "Leaf")]
+    links += [("Farm3", "Stem"), ("Stem", "A"), ("A", "B"), ("B", "C"), ("C", "A"), ("A", "C")]
+    found = cores.find_core_numbers(table(spark, links, "link_pairs"))
+    assert sorted(rows_of(found)) == sorted(PlainGraph(links).core_numbers().items())
+
+
+def test_core_numbers_without_neighbours(spark, blocks_only):
+    found = cores.find_core_numbers(table(spark, [("Alone", "Alone")], "link_pairs"))
+    assert rows_of(found) == [("Alone", 0)]
