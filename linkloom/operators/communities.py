@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.chance import uniform
-from linkloom.operators.network import EdgeLayout, Network, at_both_ends, relabelled, with_loops
-from linkloom.runtime.scratch import Scratch
-from linkloom.runtime.skew import salted_join
+from linkloom.operators import cells
+from linkloom.operators.cells import Cells
+from linkloom.operators.matrix import (
+    BOTH_WAYS,
+    NEIGHBOUR_WIDTH,
+    OWN,
+    Block,
+    LinkMatrix,
+    Parcel,
+    Received,
+)
+from linkloom.operators.network import Network, relabelled
+from linkloom.runtime.ordering import with_position
+from linkloom.runtime.scratch import STEPS_PER_SAVE, Scratch, freeing_shuffles
+
+# Tasks carry this module's code with them, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # If all nodes moved at once, neighbours would keep trading places.
 MOVING_SHARE = 0.6
 
+# Whether a node may move is one bit per sweep, and this many share a lane.
+_SWEEPS_PER_LANE = 32
+
 
 def find_communities(pairs: DataFrame, sweeps: int = 5, min_gain: float = 0.03) -> DataFrame:
     """Each node's ``community``, named by its first title, by a parallel Louvain method.
@@ -23,58 +46,122 @@ def find_communities(pairs: DataFrame, sweeps: int = 5, min_gain: float = 0.03)
     """
     with Network.from_pairs(pairs) as network:
         scratch = network.scratch
-        ties = network.neighbours().withColumn("weight", F.lit(1).cast("long"))
-        total_weight = ties.count()
-        members = network.nodes.selectExpr("id", "id AS label")
-        quality, gain = _modularity(ties, total_weight), float("inf")
+        matrix = LinkMatrix.of_neighbours(network.nodes, network.links_between_pages(), scratch)
+        volumes = matrix.rows(matrix.filled(lambda block: block.degrees(*BOTH_WAYS)))
+        volumes = scratch.save(volumes.selectExpr("id", "bigint(lanes[0]) AS volume"))
+        # A label is a node's position among the ids, which sorts like its id but is far shorter.
+        pages = with_position(volumes, ["id"])
+        nodes = pages.selectExpr("id", "id AS seed", "position AS label", "volume")
+        total_weight = volumes.agg(F.sum("volume")).first()[0]
+        quality, gain, levels, ties = _modularity(nodes, 0, total_weight), float("inf"), [], None
         while total_weight and gain >= min_gain:
-            labels = _move_nodes(ties, total_weight, sweeps)
-            merged = at_both_ends(ties, labels).groupBy("src_label", "dst_label").sum("weight")
-            ties = scratch.save(merged.toDF("src", "dst", "weight"), replacing=ties)
-            gain = _modularity(ties, total_weight) - quality
+            if levels:
+                matrix = LinkMatrix(nodes, ties, scratch, NEIGHBOUR_WIDTH, merge=np.add)
+            state = _move_nodes(matrix, nodes, total_weight, sweeps, scratch)
+            between = matrix.links(state, _merged_ties, "src BIGINT, dst BIGINT, weight BIGINT")
+            ties = scratch.save(between, replacing=ties)
+            labels = matrix.rows(state, "BIGINT").selectExpr("id", "lanes[0] AS label")
+            labels = scratch.save(labels, replacing=state)
+            nodes = scratch.save(_merged_nodes(nodes, labels), replacing=nodes)
+            inside = total_weight - 2 * (ties.agg(F.sum("weight")).first()[0] or 0)
+            gain = _modularity(nodes, inside, total_weight) - quality
             if gain <= 0:
                 break
             quality += gain
-            members = scratch.save(relabelled(members, labels), replacing=members)
+            levels.append(labels)
+        members = levels.pop() if levels else network.nodes.selectExpr("id", "id AS label")
+        for labels in reversed(levels):
+            members = scratch.save(relabelled(labels, members), replacing=members)
         return scratch.keep(network.name_groups(members, "community"))
 
 
-def _modularity(ties: DataFrame, total_weight: int) -> float:
-    """The modularity if every node of this graph is one community."""
+def _modularity(nodes: DataFrame, inside: int, total_weight: int | None) -> float:
+    """The modularity if each of the ``nodes`` is one community, with this weight ``inside`` all."""
     if not total_weight:
         return 0.0
-    nodes = ties.groupBy("src").agg(
-        F.expr("sum(if(src = dst, weight, 0)) AS inside"),
-        F.sum("weight").cast("decimal(18, 0)").alias("volume"),
-    )
-    inside, squares = nodes.selectExpr("sum(inside)", "sum(volume * volume)").first()
+    volume = F.col("volume").cast("decimal(18, 0)")
+    (squares,) = nodes.agg(F.sum(volume * volume)).first()
     return inside / total_weight - int(squares) / total_weight**2
 
 
-def _move_nodes(ties: DataFrame, total_weight: int, sweeps: int) -> DataFrame:
-    """Start every node alone and let it move ``sweeps`` times; returns ``id, label``."""
-    with Scratch(ties.sparkSession) as scratch:
-        nodes = scratch.save(ties.groupBy("src").sum("weight").toDF("id", "volume"))
-        heard = with_loops(ties.where("src <> dst"), nodes)
-        layout = EdgeLayout(salted_join(heard, nodes.toDF("dst", "volume"), "dst"), scratch)
-        state = nodes.withColumn("label", F.col("id"))
+def _merged_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """One node for each community, with the ``seed`` of the node whose label it bears."""
+    members = nodes.select("id", "volume").join(labels, "id")
+    merged = members.groupBy("label").agg(F.sum("volume").alias("volume"))
+    return merged.join(nodes.select("label", "seed"), "label").withColumn("id", F.col("label"))
+
+
+def _merged_ties(near: np.ndarray, far: np.ndarray, weights: np.ndarray) -> Cells:
+    """The weight that a block's ties have between each two different labels."""
+    (low,), (high,) = np.minimum(near, far), np.maximum(near, far)
+    return cells.summed(cells.taken((low, high, weights), low != high))
+
+
+def _move_nodes(
+    matrix: LinkMatrix, nodes: DataFrame, total_weight: int, sweeps: int, scratch: Scratch
+) -> DataFrame:
+    """Start every node alone and let it move ``sweeps`` times; returns the state of the labels."""
+    lanes = [F.col("label"), F.col("volume"), *_turns(sweeps)]
+    state = matrix.state(nodes.select("id", F.posexplode(F.array(*lanes))), len(lanes))
+    state, saved = matrix.apply(state, _begin), None
+    with freeing_shuffles(scratch.spark):
         for sweep in range(sweeps):
-            state = scratch.save(_sweep(layout, state, total_weight, sweep), replacing=state)
-        return scratch.keep(state.select("id", "label"))
-
-
-def _sweep(layout: EdgeLayout, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Offer each node its own and its neighbours' communities, and take the best if it may move."""
-    totals = state.groupBy("label").agg(F.sum("volume").alias("total"))
-    offers = salted_join(state.select("id", "label"), totals, "label")
-    may_move = uniform("id", F.lit(sweep)) < MOVING_SHARE
-    options = (
-        layout.send(offers)
-        .where(F.expr("src = id") | may_move)
-        .groupBy("id", "volume", "label", "total")
-        .agg(F.expr("coalesce(sum(weight), 0) AS weight"), F.expr("bool_or(src = id) AS is_own"))
-    )
-    others = F.expr("total - if(is_own, volume, 0)")
-    gain = F.col("weight") - F.col("volume") / total_weight * others
-    best = F.max_by("label", F.struct(gain, "is_own", "label"))
-    return options.groupBy("id", "volume").agg(best.alias("label"))
+            if sweep and sweep % STEPS_PER_SAVE == 0:
+                state = saved = scratch.save(state, replacing=saved)
+            offers = matrix.apply(matrix.relay(state, cells.add_totals), _offer)
+            state = matrix.apply(offers, partial(_choose, total_weight, sweep))
+        labels = matrix.relay(state.where(F.col("tile") == OWN), _labels)
+        return scratch.save(labels, replacing=saved)
+
+
+def _turns(sweeps: int) -> Iterator[Column]:
+    """Numbers whose bits tell in which sweeps a node may move."""
+    for first in range(0, sweeps, _SWEEPS_PER_LANE):
+        yield sum(
+            (uniform("seed", F.lit(first + bit)) < MOVING_SHARE).cast("long") * (1 << bit)
+            for bit in range(min(_SWEEPS_PER_LANE, sweeps - first))
+        )
+
+
+def _begin(block: Block, received: Received) -> Iterator[Parcel]:
+    (state,) = received[OWN]
+    return _seated(block, *state)
+
+
+def _seated(
+    block: Block, labels: np.ndarray, volumes: np.ndarray, *turns: np.ndarray
+) -> Iterator[Parcel]:
+    """Keep the nodes' state, and ask for the total volumes of their communities."""
+    yield block.number, OWN, cells.compress(labels, volumes, *turns)
+    yield from cells.ask_totals(block, labels, volumes)
+
+
+def _offer(block: Block, received: Received) -> Iterator[Parcel]:
+    """Offer each node's community, with its total volume, to the node's neighbours."""
+    labels, *_ = cells.decompress(received[OWN])
+    totals = cells.read_totals(block, received, labels)
+    yield block.number, OWN, cells.compress(totals) + received[OWN]
+    offers = np.arange(len(labels)), labels, np.ones_like(labels), totals
+    yield from cells.send(block, offers, BOTH_WAYS)
+
+
+def _choose(total_weight: int, sweep: int, block: Block, received: Received) -> Iterator[Parcel]:
+    """A node that may move takes the best offer: of equal ones its own, then the highest label."""
+    own_totals, labels, volumes, *turns = cells.decompress(received[OWN])
+    shares, chosen = volumes / total_weight, np.full(len(labels), -1)
+    staying, best = -shares * (own_totals - volumes), np.full(len(labels), -np.inf)
+    for nodes, offered, weights, totals in cells.receive(block, received, BOTH_WAYS):
+        is_own = offered == labels[nodes]
+        gains = weights - shares[nodes] * (totals - is_own * volumes[nodes])
+        staying[nodes[is_own]] = gains[is_own]
+        np.maximum.at(best, nodes, gains)
+        wins = (gains == best[nodes]) & (gains > staying[nodes])
+        np.maximum.at(chosen, nodes[wins], offered[wins])
+    lane, bit = divmod(sweep, _SWEEPS_PER_LANE)
+    moves = (chosen >= 0) & (turns[lane] & (1 << bit) > 0)
+    return _seated(block, np.where(moves, chosen, labels), volumes, *turns)
+
+
+def _labels(number: int, received: Received) -> Iterator[Parcel]:
+    labels, *_ = cells.decompress(received[OWN])
+    yield number, OWN, [np.atleast_2d(labels)]

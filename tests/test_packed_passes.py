@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from linkloom.operators import cells, cores, matrix, surfing
+from linkloom.operators.communities import find_communities
 from linkloom.operators.network import EdgeLayout
+from linkloom.runtime.scratch import Scratch
 from tests.brute_force import PlainGraph
 from tests.builders import odd_pairs, rows_of, table
 
@@ -60,3 +62,23 @@ def test_core_numbers_around_a_dense_centre(spark, blocks_only):
 def test_core_numbers_without_neighbours(spark, blocks_only):
     found = cores.find_core_numbers(table(spark, [("Alone", "Alone")], "link_pairs"))
     assert rows_of(found) == [("Alone", 0)]
+
+
+def test_communities_do_not_depend_on_the_blocks(pairs, request):
+    expected = sorted(rows_of(find_communities(pairs)))
+    request.getfixturevalue("blocks_only")
+    assert sorted(rows_of(find_communities(pairs))) == expected
+    assert PLAIN.modularity({title: name for title, name, _ in expected}) >= 0.25
+
+
+def test_repeated_ties_add_their_weights(spark):
+    ties = [(0, 1, 100), (0, 1, 28), (1, 2, 1 << 40), (1, 2, 1), (0, 2, 1)]
+    edges = table(spark, ties, "src BIGINT, dst BIGINT, weight BIGINT")
+    with Scratch(spark) as scratch:
+        links = matrix.LinkMatrix(spark.range(3), edges, scratch, merge=np.add)
+        found = links.links(
+            links.filled(lambda block: block.ids),
+            lambda near, far, weights: (near[0], far[0], weights),
+            "src BIGINT, dst BIGINT, weight BIGINT",
+        )
+        assert sorted(rows_of(found)) == [(0, 1, 128), (0, 2, 1), (1, 2, (1 << 40) + 1)]
