@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from linkloom.operators import cells, cores, matrix, surfing
+from linkloom.operators import cells, cores, matrix, paths, reach, surfing
 from linkloom.operators.communities import find_communities
 from linkloom.operators.network import EdgeLayout
 from linkloom.runtime.scratch import Scratch
-from tests.brute_force import PlainGraph
+from tests.brute_force import PlainGraph, distances
 from tests.builders import odd_pairs, rows_of, table
 
 PLAIN = PlainGraph(odd_pairs())
@@ -82,3 +82,34 @@ def test_repeated_ties_add_their_weights(spark):
             "src BIGINT, dst BIGINT, weight BIGINT",
         )
         assert sorted(rows_of(found)) == [(0, 1, 128), (0, 2, 1), (1, 2, (1 << 40) + 1)]
+
+
+def test_packed_sketches_count_small_sets_and_estimate_large_ones(spark, blocks_only, monkeypatch):
+    links = [*odd_pairs(), ("P7", "Index"), *(("Index", f"Entry{n}") for n in range(1500))]
+    links += [(f"Entry{n}", f"Note{n // 2}" if n % 9 else f"P{n % 40}") for n in range(1500)]
+    monkeypatch.setattr(matrix, "MAX_LINKS_PER_BLOCK", len(links) // 3)
+    monkeypatch.setattr(paths, "MIN_NODES_FOR_PACKED_SKETCHES", 0)
+    monkeypatch.setattr(reach, "SKETCHES_PER_MERGE", 7)
+    plain, pairs = PlainGraph(links), table(spark, links, "link_pairs")
+    rows = sorted(rows_of(paths.estimate_reach(pairs)))
+    assert [row[:2] for row in rows] == [(n, hops) for n in plain.nodes for hops in range(1, 5)]
+    assert rows == sorted(rows, key=lambda row: (row[0], row[2]))
+    for title, hops, found in rows:
+        count = sum(depth <= hops for depth in distances([title], plain.targets).values())
+        is_exact = hops == 1 or count <= reach.MAX_LISTED_MARKS
+        assert found == (count if is_exact else pytest.approx(count, rel=0.2))
+    monkeypatch.setattr(matrix, "MAX_LINKS_PER_BLOCK", len(links))
+    monkeypatch.setattr(reach, "HOPS_PER_SAVE", 2)
+    assert sorted(rows_of(paths.estimate_reach(pairs))) == rows
+
+
+def test_packed_sketches_give_the_estimates_of_rows(spark, monkeypatch, request):
+    links = [("Home", f"List{n}") for n in range(3)]
+    links += [(f"List{n % 3}", f"Entry{n}") for n in range(900)]
+    links += [(f"Entry{n % 900}", f"Note{n}") for n in range(3000)]
+    pairs = table(spark, links, "link_pairs")
+    expected = sorted(rows_of(paths.estimate_reach(pairs).where("title = 'Home'")))
+    request.getfixturevalue("blocks_only")
+    monkeypatch.setattr(matrix, "MAX_LINKS_PER_BLOCK", len(links) // 3)
+    monkeypatch.setattr(paths, "MIN_NODES_FOR_PACKED_SKETCHES", 0)
+    assert sorted(rows_of(paths.estimate_reach(pairs).where("title = 'Home'"))) == expected
