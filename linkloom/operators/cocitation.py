related_pages_cocited: count links once and reuse the counts

Symptom: Finding related pages read twenty times as many rows as the link table has.
Evidence: On 3.2 M links it read 63.6 M rows. 34.6 M of them only served to find hot keys and a partition count, and three link-sized tables were saved to be searched that way.
Fix: Count each page's links and partners once, and take hot keys, list pages and the partition count from those counts. Only the links of long pages are saved again, and partners found through list pages keep the title they already have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1443 s, shuffle 9.06 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.13 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 612 MB; at 6 GB of input CPU 7236 -> 6356 s, shuffle 63.76 -> 56.09 GB, spill 0.00 -> 0.00 GB, read 39.17 -> 18.71 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1296 -> 1248 s, shuffle 7.51 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 411 -> 445 MB.

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import pair_up
 from linkloom.operators import sets
-from linkloom.operators.network import Network, at_both_ends, both_ways, turned_unless
+from linkloom.operators.network import Network, at_both_ends, both_ways, degrees, turned_unless
 from linkloom.runtime.ordering import first_per_group
 from linkloom.runtime.scratch import materialize
-from linkloom.runtime.skew import partitions_for, salted_join
+from linkloom.runtime.skew import HotKeys, partitions_for, salted_join
 
 # A source with more targets than this is a list page, whose targets are never paired one by one.
 LIST_PAGE_SIZE = 200
@@ -18,6 +20,14 @@ LIST_PAGE_SIZE = 200
 _RELATED = "shared >= 2"
 
 
+@dataclass(frozen=True)
+class _Hubs:
+    """The pages with very many links. They serve to salt the joins of any part of the links."""
+
+    sources: HotKeys
+    targets: HotKeys
+
+
 def most_cocited(pairs: DataFrame, k: int = 5, list_page_size: int = LIST_PAGE_SIZE) -> DataFrame:
     """For each page, the ``k`` pages that most other pages, and at least two, link to with it.
 
@@ -26,17 +36,23 @@ def most_cocited(pairs: DataFrame, k: int = 5, list_page_size: int = LIST_PAGE_S
     are found between whole classes of targets.
     """
     with Network.from_pairs(pairs) as network:
-        cited_twice = sets.with_count(network.links_between_pages(), "dst").where("count >= 2")
-        links = materialize(sets.with_count(materialize(cited_twice.drop("count")), "src"))
-        is_list = F.col("count") > list_page_size
-        listings = materialize(links.where(is_list).selectExpr("dst AS id", "src AS item"))
-        counts = _count_pairs(links.where(~is_list), listings)
+        links = network.links_between_pages()
+        pages = materialize(_count_links(links))
+        cited_twice = pages.where("in_degree >= 2").selectExpr("id AS dst")
+        long_pages = materialize(pages.where(F.col("out_degree") > list_page_size))
+        hubs = _Hubs(
+            sources=HotKeys.find(long_pages, ["id"], size="out_degree"),
+            targets=HotKeys.find(pages, ["id"], size="in_degree"),
+        )
+        ordinary, listings = _set_lists_apart(links, long_pages, cited_twice, list_page_size, hubs)
+        partitions = partitions_for(pages, size="out_degree")
+        counts = materialize(_count_pairs(ordinary, cited_twice, listings, partitions, hubs))
+        much_paired = HotKeys.find(degrees(both_ways(counts)), ["id"], size="degree")
         if listings.isEmpty():
-            related = both_ways(counts)
+            related = _name_partners(network, counts, much_paired)
         else:
-            related = _add_list_pages(network, materialize(counts), listings, k)
-        named = network.with_title(materialize(related), "dst", "related_title")
-        best = first_per_group(named, ["src"], [F.desc("shared"), "related_title"], k)
+            related = _add_list_pages(network, counts, listings, k, hubs, much_paired)
+        best = first_per_group(related, ["src"], [F.desc("shared"), "related_title"], k)
         return network.scratch.keep(
             network.titled(best.withColumnRenamed("src", "id")).selectExpr(
                 "title", "position", "related_title", "shared AS shared_sources"
@@ -44,53 +60,103 @@ def most_cocited(pairs: DataFrame, k: int = 5, list_page_size: int = LIST_PAGE_S
         )
 
 
-def _count_pairs(links: DataFrame, listings: DataFrame) -> DataFrame:
+def _count_links(links: DataFrame) -> DataFrame:
+    """The ``out_degree`` and ``in_degree`` of each ``id``, in one pass."""
+    ends = both_ways(links, "outgoing").groupBy(F.col("src").alias("id"))
+    return ends.agg(
+        F.count_if("outgoing").alias("out_degree"),
+        F.count_if(~F.col("outgoing")).alias("in_degree"),
+    )
+
+
+def _set_lists_apart(
+    links: DataFrame, long_pages: DataFrame, cited_twice: DataFrame, size: int, hubs: _Hubs
+) -> tuple[DataFrame, DataFrame]:
+    """The links of ordinary sources, and each target ``id`` with each list page as an ``item``.
+
+    A long page is a list page only if more than ``size`` of its targets are cited twice.
+    """
+    sources = long_pages.selectExpr("id AS src")
+    short = salted_join(links, sources, "src", "anti", hubs.sources)
+    long = salted_join(links, sources, "src", "semi", hubs.sources)
+    long = materialize(salted_join(long, cited_twice, "dst", "semi", hubs.targets))
+    long = materialize(sets.with_count(long, "src", hubs.sources))
+    is_list = F.col("count") > size
+    return (
+        short.unionByName(long.where(~is_list).drop("count")),
+        long.where(is_list).selectExpr("dst AS id", "src AS item"),
+    )
+
+
+def _count_pairs(
+    links: DataFrame, cited_twice: DataFrame, listings: DataFrame, partitions: int, hubs: _Hubs
+) -> DataFrame:
     """The sources ``shared`` by each two targets, here called ``src`` and ``dst``.
 
-    Most pairs share a single source. They are left out unless list pages could add to it.
+    Most pairs share a single source. They are left out unless both targets are ``listed``, so that
+    list pages could add to it.
     """
     listed = listings.selectExpr("id AS dst", "true AS listed").distinct()
-    marked = salted_join(links.select("src", "dst"), listed, "dst", "left")
+    marked = salted_join(links, cited_twice.join(listed, "dst", "left"), "dst", hot=hubs.targets)
     targets = F.sort_array(F.collect_list(F.struct("dst", "listed"))).alias("targets")
-    lists = marked.repartition(partitions_for(links), "src").groupBy("src").agg(targets)
+    lists = marked.repartition(partitions, "src").groupBy("src").agg(targets)
     couples = pair_up(lists, "targets").selectExpr(
         "a.dst AS src", "b.dst AS dst", "a.listed AND b.listed AS listed"
     )
     counts = couples.groupBy(*couples.columns).agg(F.count("*").alias("shared"))
-    return counts.where(f"listed OR {_RELATED}").drop("listed")
+    return counts.where(f"listed OR {_RELATED}")
 
 
-def _add_list_pages(network: Network, counts: DataFrame, listings: DataFrame, k: int) -> DataFrame:
-    """Complete the ordinary sources' counts, giving enough partners for each ``src``."""
+def _name_partners(network: Network, counts: DataFrame, much_paired: HotKeys) -> DataFrame:
+    """Each pair both ways round, with the ``related_title`` of its ``dst``."""
+    related = both_ways(counts.select("src", "dst", "shared"))
+    return network.with_title(related, "dst", "related_title", much_paired)
+
+
+def _add_list_pages(
+    network: Network,
+    counts: DataFrame,
+    listings: DataFrame,
+    k: int,
+    hubs: _Hubs,
+    much_paired: HotKeys,
+) -> DataFrame:
+    """Complete the ordinary sources' counts, giving enough named partners for each ``src``."""
     classes = sets.equal_sets(listings)
-    both_listed = at_both_ends(counts.select("src", "dst"), classes.select("id", "size"))
+    both_listed = at_both_ends(
+        counts.where("listed").select("src", "dst"), classes.select("id", "size"), much_paired
+    )
     to_look_up = materialize(turned_unless(both_listed, F.expr("src_size <= dst_size")))
     totals = (
-        counts.union(sets.count_shared(to_look_up, listings))
+        counts.drop("listed")
+        .union(sets.count_shared(to_look_up, listings))
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.sum("shared").alias("shared"))
         .where(_RELATED)
     )
     members = materialize(network.titled(classes.where("size >= 2")))
-    candidates = both_ways(totals).union(_best_by_lists_alone(members, listings, k))
-    return candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    # A pair that was looked up is among the totals already, with its ordinary sources.
+    others = _best_by_lists_alone(members, listings, k, hubs).join(
+        both_ways(to_look_up).hint("merge"), ["src", "dst"], "anti"
+    )
+    return _name_partners(network, totals, much_paired).unionByName(others)
 
 
-def _best_by_lists_alone(members: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+def _best_by_lists_alone(members: DataFrame, listings: DataFrame, k: int, hubs: _Hubs) -> DataFrame:
     """Each target's best ``k`` partners if only list pages counted.
 
     Targets on the same lists form a class and have the same partners. The class's best ``k + 1``
     serve every member, even one that is among them.
     """
     within = members.where("id = label").select("id", "label", "size")
-    overlaps = both_ways(_class_overlaps(members, listings)).union(within)
+    overlaps = both_ways(_class_overlaps(members, listings, hubs)).union(within)
     leading = first_per_group(members, ["label"], ["title"], k + 1).select("label", "id", "title")
     contenders = _contenders(overlaps.toDF("owner", "label", "shared"), k + 1)
     partners = salted_join(materialize(contenders), leading, "label")
     best = first_per_group(partners, ["owner"], [F.desc("shared"), "title"], k + 1)
-    offers = best.selectExpr("owner AS label", "id AS dst", "shared")
+    offers = best.selectExpr("owner AS label", "id AS dst", "shared", "title AS related_title")
     served = salted_join(members.selectExpr("label", "id AS src"), offers, "label")
-    return served.where("src <> dst").select("src", "dst", "shared")
+    return served.where("src <> dst").drop("label")
 
 
 def _contenders(overlaps: DataFrame, places: int) -> DataFrame:
@@ -104,15 +170,16 @@ def _contenders(overlaps: DataFrame, places: int) -> DataFrame:
     return ranked.where(F.col("standing") <= places).drop("standing")
 
 
-def _class_overlaps(members: DataFrame, listings: DataFrame) -> DataFrame:
+def _class_overlaps(members: DataFrame, listings: DataFrame, hubs: _Hubs) -> DataFrame:
     """The pairs of classes that have two or more lists ``shared``.
 
     Such classes share a list that is the longest of neither, so each one's longest stays out of
     the search. Only the shorter of the two left out can be shared as well, which takes one lookup.
     """
-    ordered = sets.rarest_first(listings, members)
+    ordered = sets.rarest_first(listings, members, hubs.targets, hubs.sources)
     last = ordered.where("position = size").selectExpr("id", "struct(count, item) AS longest")
-    searched = materialize(salted_join(ordered.where("position < size"), last, "id"))
+    earlier = ordered.where("position < size")
+    searched = materialize(salted_join(earlier, last, "id", hot=hubs.targets))
     return (
         sets.sharing_an_item(searched, searched)
         .groupBy(

@@ -169,10 +169,12 @@ class Network:
         """Add ``title`` to rows with an ``id``; a left join also lists the nodes without one."""
         return self.nodes.select("id", "title").join(values, "id", how)
 
-    def with_title(self, rows: DataFrame, id_column: str, title_column: str) -> DataFrame:
+    def with_title(
+        self, rows: DataFrame, id_column: str, title_column: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add the title of an id that may fill a large share of the rows."""
         names = self.nodes.select(F.col("id").alias(id_column), F.col("title").alias(title_column))
-        return salted_join(rows, names, id_column)
+        return salted_join(rows, names, id_column, hot=hot)
 
     def name_groups(
         self, members: DataFrame, name: str, facts: DataFrame | None = None

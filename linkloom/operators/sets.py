@@ -10,9 +10,9 @@ from linkloom.runtime.scratch import materialize
 from linkloom.runtime.skew import HotKeys, salted_join
 
 
-def with_count(rows: DataFrame, key: str) -> DataFrame:
+def with_count(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the ``count`` of the rows that have the same key."""
-    return salted_join(rows, rows.groupBy(key).count(), key)
+    return salted_join(rows, rows.groupBy(key).count(), key, hot=hot)
 
 
 def equal_sets(elements: DataFrame) -> DataFrame:
@@ -32,14 +32,20 @@ def equal_sets(elements: DataFrame) -> DataFrame:
     return materialize(salted_join(sets, labels, content).select("id", "size", "label"))
 
 
-def rarest_first(elements: DataFrame, sets: DataFrame) -> DataFrame:
+def rarest_first(
+    elements: DataFrame,
+    sets: DataFrame,
+    hot_ids: HotKeys | None = None,
+    hot_items: HotKeys | None = None,
+) -> DataFrame:
     """The items of one set per label, with their ``position`` in it when the rarest come first.
 
     Rows also have the set's ``size`` and the item's ``count``. An item that only one set has takes
     up a position but gets no row, since it can't be shared.
     """
-    chosen = materialize(salted_join(elements, sets.where("id = label"), "id", "semi"))
-    ordered = with_position(with_count(chosen, "item"), ["count", "item"], ["id"], size="size")
+    chosen = materialize(salted_join(elements, sets.where("id = label"), "id", "semi", hot_ids))
+    counted = with_count(chosen, "item", hot_items)
+    ordered = with_position(counted, ["count", "item"], ["id"], size="size")
     return materialize(ordered.where("count > 1"))
 
 

@@ -29,12 +29,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a small table, but enough for every core."""
+def partitions_for(rows: DataFrame, size: str | None = None) -> int:
+    """The session's shuffle partitions, or fewer for a small table, but enough for every core.
+
+    If the table has been counted by some key, give those counts and name their column as ``size``.
+    """
     most, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
     if most <= cores:
         return most
-    return min(most, max(cores, math.ceil(rows.count() / ROWS_PER_PARTITION)))
+    total = (rows.agg(F.sum(size)).first()[0] or 0) if size else rows.count()
+    return min(most, max(cores, math.ceil(total / ROWS_PER_PARTITION)))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,12 +55,19 @@ class HotKeys:
     paired: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the keys that hold over half of an even partition's rows."""
-        sizes = _largest_keys(rows, keys, MIN_HOT_ROWS)
+    def find(cls, rows: DataFrame, keys: Sequence[str], size: str | None = None) -> HotKeys:
+        """Find the keys that hold over half of an even partition's rows.
+
+        That takes up to three passes over a table. If it has been counted by key, give those counts
+        and name their column as ``size``; they are read once.
+        """
+        if size:
+            sizes, total = _largest_counts(rows, keys, size)
+        else:
+            sizes, total = _largest_keys(rows, keys, MIN_HOT_ROWS), None
         if not sizes:
             return cls()
-        fair_size = max(MIN_HOT_ROWS, rows.count() / (2 * shuffle_partitions(rows)))
+        fair_size = max(MIN_HOT_ROWS, (total or rows.count()) / (2 * shuffle_partitions(rows)))
         hashes = tuple(key for key, size in sizes.items() if size > fair_size)
         return cls(hashes, math.ceil(max(sizes.values()) / fair_size))
 
@@ -105,6 +116,18 @@ def _largest_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int,
     return dict(sizes.orderBy(F.desc("count")).take(2 * shuffle_partitions(rows)))
 
 
+def _largest_counts(
+    counts: DataFrame, keys: Sequence[str], size: str
+) -> tuple[dict[int, int], int]:
+    """Like ``_largest_keys`` for a table of one count per key, and the sum of all its counts."""
+    large_key = F.when(F.col(size) > MIN_HOT_ROWS, F.xxhash64(*keys)).alias("key")
+    sums = counts.select(large_key, size).rollup("key").agg(F.sum(size).alias("rows"))
+    # Two sums have no key: that of the small keys, and the total, which no other exceeds.
+    largest = sums.orderBy(F.desc("rows")).take(2 * shuffle_partitions(counts) + 2)
+    sizes = {key: rows for key, rows in largest if key is not None}
+    return sizes, largest[0].rows if largest else 0
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,

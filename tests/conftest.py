@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.runtime import skew
 from linkloom.runtime.scratch import Scratch
@@ -61,6 +62,19 @@ def saved_tables(monkeypatch) -> list:
     return saved
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Its ``value`` counts the rows that are read back from working tables."""
+    total, save = spark.sparkContext.accumulator(0), Scratch.save
+    tally = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+
+    def tallied(*arguments, **options):
+        return save(*arguments, **options).where(tally())
+
+    monkeypatch.setattr(Scratch, "save", tallied)
+    return total
+
+
 @pytest.fixture
 def salting(monkeypatch):
     """Let keys count as hot in tables of a few rows, so that the salted paths are taken."""

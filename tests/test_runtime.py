@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators.network import EdgeLayout
+from linkloom.runtime import skew
 from linkloom.runtime.ordering import first_per_group, with_position
 from linkloom.runtime.scratch import Scratch, materialize, shared_folder
-from linkloom.runtime.skew import HotKeys, salted_join
+from linkloom.runtime.skew import HotKeys, partitions_for, salted_join
 from linkloom.sources.upserts import REMOVED, UpsertTable
 from linkloom.sources.versions import Versions
 from tests.builders import rows_of, table
@@ -64,6 +65,20 @@ def test_salted_join_equals_a_plain_join(spark, salting, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[], [1], [1] * 9, [1] * 90 + [None] * 40 + [*range(2, 40)] * 3 + [*range(40, 90)]],
+    ids=["empty", "cold", "one key", "mixed"],
+)
+def test_counts_per_key_stand_in_for_their_table(spark, salting, monkeypatch, keys):
+    rows = table(spark, enumerate(keys), "n INT, key BIGINT")
+    counts = rows.groupBy("key").count()
+    assert HotKeys.find(counts, ["key"], size="count") == HotKeys.find(rows, ["key"])
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 10_000)
+    assert partitions_for(counts, size="count") == partitions_for(rows)
+
+
 def test_source_with_a_third_of_the_edges_is_spread_over_the_tasks(spark):
     edges = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS src", "id AS dst")
     with Scratch(spark) as scratch:

@@ -155,3 +155,33 @@ def test_cocitation_through_many_overlapping_lists(spark, monkeypatch):
     assert_same_rows(rows_of(found), expected)
     # Nearly all 6,320 ordered pairs of targets are related, but no table ever lists them.
     assert max(sizes) <= len(links)
+
+
+def assert_cocited_like_brute_force(spark, links, list_page_size):
+    plain = PlainGraph(links)
+    expected = [
+        (node, place, *related)
+        for node in plain.nodes
+        for place, related in enumerate(plain.most_cocited(node), 1)
+    ]
+    found = most_cocited(table(spark, links, "link_pairs"), list_page_size=list_page_size)
+    assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_cocitation_passes_over_the_links_three_times(spark, rows_read):
+    links = [(f"S{src}", f"T{dst}") for src in range(300) for dst in range(12)]
+    assert_cocited_like_brute_force(spark, links, list_page_size=20)
+    # The tables of pages and of pairs together come to less than a fourth pass.
+    assert rows_read.value < 4 * len(links)
+
+
+def test_cocitation_of_long_pages_among_odd_rows(spark):
+    links = [(src, f"T{dst}") for src in ("List1", "List2") for dst in range(9)] * 2
+    # This page is long only by targets that nothing else cites.
+    links += [("Long", dst) for dst in ("T7", "T8", "X", "Only1", "Only2", "Only3", "Long")]
+    links += [("", "T8"), ("", "X"), ("X", "X"), ("X", "T8"), (None, "T7"), (None, "X"), ("", None)]
+    assert_cocited_like_brute_force(spark, links, list_page_size=4)
+
+
+def test_cocitation_without_links_between_pages(spark):
+    assert_cocited_like_brute_force(spark, [("A", "A"), ("A", None), (None, None)], 4)
