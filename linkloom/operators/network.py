triangle_clustering: drop the repeated passes over the links

Symptom: Counting triangles read seven times as many rows as the link table has.
Evidence: On 3.2 M links it read 23.3 M rows. Three passes over the neighbour pairs (7.4 M rows) looked for hubs that the saved degrees already show, and the distinct links (2.6 M rows) were shuffled and saved only to be grouped again.
Fix: Take the hubs from the degree table, and group the links into neighbour pairs without saving them first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 889 -> 923 s, shuffle 5.01 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.95 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3742 -> 3564 s, shuffle 31.07 -> 27.93 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 11.70 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 845 -> 843 s, shuffle 4.51 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -96,15 +96,20 @@ class Network:
 
     @classmethod
     @contextmanager
-    def from_pairs(cls, pairs: DataFrame) -> Iterator[Network]:
-        """The distinct links of a link table, each with its number of ``mentions``."""
+    def from_pairs(cls, pairs: DataFrame, save_edges: bool = True) -> Iterator[Network]:
+        """The distinct links of a link table, each with its number of ``mentions``.
+
+        A job that reads the edges only once has no need to ``save_edges``.
+        """
         pairs = complete_pairs(pairs)
         with Scratch(pairs.sparkSession) as scratch:
             ends = pairs.select(F.explode(F.array("src", "dst")).alias("title"))
             nodes = scratch.save(ends.distinct())
             ids = NodeIds.assign(nodes)
             links = pairs.groupBy(ids.of("src").alias("src"), ids.of("dst").alias("dst"))
-            edges = scratch.save(links.agg(F.count("*").alias("mentions")))
+            edges = links.agg(F.count("*").alias("mentions"))
+            if save_edges:
+                edges = scratch.save(edges)
             yield cls(nodes.withColumn("id", ids.of("title")), edges, scratch)
 
     @classmethod

@@ -12,7 +12,7 @@ from linkloom.runtime.skew import HotKeys, salted_join
 
 def count_triangles(pairs: DataFrame) -> DataFrame:
     """Each node's ``neighbours``, ``triangles`` and local ``clustering`` coefficient."""
-    with Network.from_pairs(pairs) as network:
+    with Network.from_pairs(pairs, save_edges=False) as network:
         return network.scratch.keep(network_triangles(network).drop("id"))
 
 
@@ -25,7 +25,7 @@ def network_triangles(network: Network) -> DataFrame:
     """
     couples = network.couples()
     sizes = materialize(degrees(both_ways(couples)))
-    hubs = HotKeys.find(both_ways(couples), ["src"])
+    hubs = HotKeys.find(sizes, ["id"], size="degree")
     upward = turned_unless(
         at_both_ends(couples, sizes, hubs),
         F.expr("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"),

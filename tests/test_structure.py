@@ -77,6 +77,22 @@ def test_triangles(pairs):
     assert_same_rows(rows_of(triangles.count_triangles(pairs).drop("clustering")), expected)
 
 
+def test_triangles_pass_over_the_neighbours_twice(spark, rows_read):
+    links = [(f"K{src}", f"K{dst}") for src in range(60) for dst in range(src)]
+    found = triangles.count_triangles(table(spark, links, "link_pairs"))
+    assert_same_rows(rows_of(found), [(f"K{n}", 59, 59 * 58 // 2, 1.0) for n in range(60)])
+    # The tables with a row per page together come to less than a third pass.
+    assert rows_read.value < 3 * len(links)
+
+
+def test_triangles_among_odd_rows(spark):
+    links = [("A", "B"), ("A", "B"), ("B", "A"), ("B", ""), ("", "A"), ("A", "A"), ("Tail", "A")]
+    links += [("Alone", "Alone"), ("A", None), (None, "Nowhere"), (None, None)]
+    found = triangles.count_triangles(table(spark, links, "link_pairs"))
+    expected = [("A", 3, 1, 1 / 3), ("B", 2, 1, 1.0), ("", 2, 1, 1.0)]
+    assert_same_rows(rows_of(found), [*expected, ("Tail", 1, 0, 0.0), ("Alone", 0, 0, 0.0)])
+
+
 @pytest.mark.parametrize("list_page_size", [1, 9, 100])
 def test_cocitation_is_exact_however_the_work_is_divided(pairs, list_page_size):
     expected = [
