decontamination: verify benchmark windows without shuffling the texts

Symptom: Finding benchmark passages in documents (benchmark_overlap) shuffled 1.26 GB per GB of input.
Evidence: Of 644 MB shuffled on 0.51 GB, 566 MB were all 256,410 texts, moved to meet the candidates of 6,863 of them. Another 64 MB were rows that carried a window's words.
Fix: Keep the few words around each shingle that the scan finds and verify against those, still word for word, and pass window ids on in place of their words. Nothing that grows with the corpus gets a broadcast hint; a benchmark too large to broadcast joins the texts as before.
Effect: at 0.6 GB of input CPU 901 -> 841 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.22 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 101 -> 36 MB; at 6 GB of input CPU 7110 -> 6750 s, shuffle 8.04 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 12.22 GB, longest task 83 -> 78 s, peak JVM execution memory of a task 109 -> 76 MB; with hot keys, at 0.6 GB of input CPU 444 -> 393 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -82,21 +82,22 @@ def _hits(docs: DataFrame, items: DataFrame, width: int, doc_id: str, text: str)
         windows = item_windows.select("window").distinct()
         windows = scratch.save(windows.withColumn("window_id", F.monotonically_increasing_id()))
         shingles = scratch.save(_window_shingles(windows))
-        occurrences = scratch.save(_occurrences(texts, shingles))
+        occurrences = scratch.save(_occurrences(texts, shingles, width))
         prefixes = scratch.save(_rarest_shingles(shingles, occurrences))
-        candidates = scratch.save(_candidates(occurrences, prefixes, windows))
-        matches = scratch.save(_verified(texts, candidates))
+        candidates = _with_passages(_candidates(occurrences, prefixes), texts, width)
+        matches = scratch.save(_verified(candidates, windows))
+        owners = scratch.save(item_windows.join(windows, "window").drop("window"))
 
-        covered = F.sequence("start", F.expr("start + size(window) - 1"))
+        covered = F.sequence("start", F.expr("start + length - 1"))
         words = (
             matches.select(*ROW_KEY, "n_words", F.explode(covered).alias("word"))
             .groupBy(*ROW_KEY, "n_words")
             .agg(F.sort_array(F.collect_set("word")).alias("hit_words"))
         )
         named = (
-            matches.select(*ROW_KEY, "window")
+            matches.select(*ROW_KEY, "window_id")
             .distinct()
-            .join(item_windows, "window")
+            .join(owners, "window_id")
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
@@ -124,20 +125,34 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     return runs.withColumns({"shingle": F.xxhash64("run"), "words": F.size("run")}).drop("run")
 
 
-def _occurrences(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every ``position`` in every document at which one of the benchmark's shingles starts."""
+def _occurrences(texts: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+    """Every ``position`` in every document at which one of the benchmark's shingles starts.
+
+    If the shingles are broadcast, a document's words are still at hand when one is found. The row
+    then keeps the ``nearby`` words that a window could cover, from ``nearby_start`` on.
+    """
     lengths = [row.words for row in shingles.select("words").distinct().collect()]
     names = [f"word{number}" for number in range(SHINGLE_WORDS)]
     shifted = (F.slice("words", at + 1, F.size("words")).alias(n) for at, n in enumerate(names))
     runs = texts.select(*ROW_KEY, _words("text")).select(
         *ROW_KEY,
+        "words",
         F.size("words").alias("n_words"),
         F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"),
     )
     # Hashing words one after another equals hashing their array.
     hashes = [F.xxhash64(*(f"run.{name}" for name in names[:length])) for length in lengths or [1]]
     hashed = runs.withColumn("shingle", F.explode(F.array(*hashes))).drop("run")
-    return hashed.join(_broadcast_if_small(shingles.select("shingle")), "shingle", "semi")
+    known = shingles.select("shingle")
+    if not _is_small(known):
+        return hashed.drop("words").join(known, "shingle", "semi")
+    last_offset = max(width - SHINGLE_WORDS, 0)
+    return (
+        hashed.join(F.broadcast(known), "shingle", "semi")
+        .withColumn("nearby_start", F.greatest(F.col("position") - last_offset, F.lit(0)))
+        .withColumn("nearby", F.slice("words", F.col("nearby_start") + 1, last_offset + width))
+        .drop("words")
+    )
 
 
 def _rarest_shingles(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -149,26 +164,44 @@ def _rarest_shingles(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     return prefixes.select("window_id", "length", "rarest.shingle", "rarest.offset")
 
 
-def _candidates(occurrences: DataFrame, prefixes: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document, the windows whose prefix it has at a place where the whole window would fit."""
-    placed = (
+def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``start`` at which a document has a window's prefix and the whole window would fit."""
+    return (
         occurrences.join(_broadcast_if_small(prefixes), "shingle")
         .where("length <= n_words")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("start BETWEEN 0 AND n_words - length")
     )
-    candidates = F.collect_set(F.struct("start", "window")).alias("candidates")
-    return placed.join(windows, "window_id").groupBy(*ROW_KEY).agg(candidates)
 
 
-def _verified(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per ``start`` at which a document has a candidate ``window``, word for word."""
-    found = F.filter(
-        "candidates", lambda it: F.slice("words", it.start + 1, F.size(it.window)) == it.window
+def _with_passages(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the ``passage`` of up to ``width`` words that the document has at each ``start``.
+
+    Only candidates without their ``nearby`` words need the texts, which are then shuffled once.
+    """
+    if "nearby" in candidates.columns:
+        # Spark may take the slice before it has dropped the starts that lie before the text.
+        first = F.greatest(F.col("start") - F.col("nearby_start"), F.lit(0))
+        return candidates.withColumn("passage", F.slice("nearby", first + 1, width))
+    places = candidates.groupBy(*ROW_KEY, "n_words").agg(
+        F.collect_set(F.struct("start", "length", "window_id")).alias("places")
     )
-    worded = texts.join(candidates, ROW_KEY).select(*ROW_KEY, "candidates", _words("text"))
-    return worded.select(*ROW_KEY, F.size("words").cast("long").alias("n_words"), F.inline(found))
+    passages = F.transform(
+        "places", lambda it: it.withField("passage", F.slice("words", it.start + 1, width))
+    )
+    worded = texts.join(places, ROW_KEY).select(*places.columns, _words("text"))
+    return worded.select(*ROW_KEY, "n_words", F.inline(passages))
+
+
+def _verified(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per ``start`` at which a document has a candidate window, word for word."""
+    found = candidates.join(windows, "window_id").where("slice(passage, 1, size(window)) = window")
+    return found.select(*ROW_KEY, F.col("n_words").cast("long"), "start", "length", "window_id")
+
+
+def _is_small(numbers: DataFrame) -> bool:
+    return numbers.count() <= MAX_BROADCAST_ROWS
 
 
 def _broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+    return F.broadcast(numbers) if _is_small(numbers) else numbers

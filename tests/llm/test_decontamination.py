@@ -1,9 +1,13 @@
 """Finding benchmark passages in documents."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
+
 from linkloom.llm import decontamination
+from linkloom.runtime.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.samples import documents, keeps_clashes, prose, table, with_clashes
 
@@ -51,6 +55,51 @@ def test_common_shingles_equal_brute_force_without_a_broadcast(spark, monkeypatc
     assert_equals_brute_force(spark, rows, items, width=8)
 
 
+def test_odd_rows_equal_brute_force_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
+    test_odd_rows_equal_brute_force(spark)
+
+
+@pytest.mark.parametrize("width", [2, 13])
+def test_window_is_verified_wherever_its_rarest_shingle_lies(spark, width):
+    # Made-up texts. Their fragments leave one item's first shingle the rarest, and another's last.
+    first, second = prose(13, 1).split(), prose(13, 2).split()
+    texts = [" ".join(first[1:]), " ".join(second[:-1])] * 3
+    texts += [" ".join([*first[:-1], "other"]), " ".join(["other", *second[1:]])]
+    texts += [
+        " ".join([prose(before, 3), *item, prose(after, 4)])
+        for item in (first, second)
+        for before, after in [(0, 0), (1, 20), (20, 0), (20, 20)]
+    ]
+    items = [(1, " ".join(first)), (2, " ".join(second))]
+    assert_equals_brute_force(spark, list(enumerate(texts)), items, width)
+
+
+def test_window_that_would_start_before_the_text_is_no_hit(spark):
+    # Made-up texts. The item's last shingle is the rarest, and some texts have it too early.
+    item = prose(13, 1).split()
+    texts = [" ".join(item[:-1])] * 9 + [" ".join([*item[cut:], prose(20, 2)]) for cut in range(4)]
+    assert_equals_brute_force(spark, list(enumerate(texts)), [(1, " ".join(item))])
+
+
+def test_texts_reach_no_shuffle(spark, monkeypatch, capsys):
+    save = Scratch.save
+
+    def explained(scratch, rows):
+        rows.explain("formatted")
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", explained)
+    rows = [(n, f"{prose(30, n)} {prose(20, n % 2)}") for n in range(2, 8)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_equals_brute_force(spark, rows, [(1, prose(20, 1))])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out)
+    assert moved and not re.search(r"\b(text|words)#", " ".join(moved))
+
+
 def test_nothing_is_hit_without_items(spark):
     assert_equals_brute_force(spark, [(1, "some words"), (2, None)], [])
 
